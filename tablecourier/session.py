@@ -86,3 +86,44 @@ def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of a path, as Spark reports it in ``_metadata.file_path``."""
     fs, p = _fs(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one small binary file, replacing it."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per application).
+
+    The package is zipped into the checkpoint folder and added with ``addPyFile``,
+    which suits clusters where the package is not installed on the workers.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for d, _dirs, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(d, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    target = scratch_path(spark, "pkg") + "/tablecourier.zip"
+    write_bytes(spark, target, buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
