@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tablecourier.plans import change_log as CL
+from tablecourier.plans import feed_jobs as FJ
 from tablecourier.plans import shelf_reads as R
 
 from .compare import assert_same
@@ -21,6 +22,7 @@ CASES = [
     (R.delete_with_cascade_job, R.DELETE_WITH_CASCADE_SQL),
     (CL.upsert_job, CL.UPSERT_ORACLE_SQL),
     (CL.insert_job, CL.INSERT_SQL),
+    (FJ.word_count_job, FJ.WORD_COUNT_SQL),
 ]
 
 
