@@ -29,10 +29,11 @@ from tablecourier.spec import ColumnSpec
 
 
 def convert_cell(raw: Column, col: ColumnSpec, date_pattern: str | None = None,
-                 timestamp_pattern: str | None = None) -> tuple[Column, Column]:
+                 timestamp_pattern: str | None = None, trimmed: Column | None = None
+                 ) -> tuple[Column, Column]:
     """(typed value, conversion ok) for one text cell; a null cell is ok and null."""
     t = col.base_type
-    s = java_trim(raw)
+    s = java_trim(raw) if trimmed is None else trimmed
     if col.is_array:
         return F.lit(None).cast(col.spark_type()), raw.isNull()
     if t == "STRING":
@@ -54,13 +55,13 @@ def convert_cell(raw: Column, col: ColumnSpec, date_pattern: str | None = None,
                    F.try_to_binary(s, F.lit("base64")))
     elif t == "DATE":
         if date_pattern:
-            v = F.try_to_date(s, F.lit(date_pattern))
+            v = F.try_to_date(s, date_pattern)
         else:
             ymd = r"\A(\d{1,4})-(\d{1,2})-(\d{1,2})( 00:00:00)?\z"
             iso = F.concat_ws("-", F.lpad(F.regexp_extract(s, ymd, 1), 4, "0"),
                               F.lpad(F.regexp_extract(s, ymd, 2), 2, "0"),
                               F.lpad(F.regexp_extract(s, ymd, 3), 2, "0"))
-            v = F.when(s.rlike(ymd), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+            v = F.when(s.rlike(ymd), F.try_to_date(iso, "yyyy-MM-dd"))
     elif t == "TIMESTAMP":
         micros = F.when(s.rlike(r"\A[+-]?\d+\z"), F.timestamp_micros(s.try_cast("bigint")))
         if timestamp_pattern:
@@ -78,28 +79,36 @@ def parse_text_rows(lines: DataFrame, line: str, columns: list[ColumnSpec], deli
                     quote: str = '"', trailing_delimiter: bool = True, null_string: str | None = None,
                     keep: list[str] | None = None, date_pattern: str | None = None,
                     timestamp_pattern: str | None = None) -> DataFrame:
-    """Parse every non-blank line into ``fields``, ``error`` and one typed column per spec."""
+    """Parse every non-blank line into ``fields``, ``error`` and one typed column per spec.
+
+    The work is staged in projections (cells, cell texts, typed values, error) so each
+    step reads the previous step's columns instead of repeating its expressions.
+    """
     keep = keep or []
     cells, well_formed = split_csv(F.col(line), delimiter, quote, trailing_delimiter)
     df = lines.where(F.col(line) != "").select(*keep, cells.alias("_cells"), well_formed.alias("_ok"))
-    n = F.size("_cells")
-    typed, oks = [], []
+    texts = []
     for i, col in enumerate(columns, 1):
-        raw = F.try_element_at(F.col("_cells"), F.lit(i))
-        text = unquote(raw, quote)
+        text = unquote(F.try_element_at(F.col("_cells"), F.lit(i)), quote)
         if null_string is not None:
             text = F.when(text == F.lit(null_string), F.lit(None)).otherwise(text)
         if col.base_type != "STRING" or col.is_array:
             text = F.when(text == "", F.lit(None)).otherwise(text)
-        val, ok = convert_cell(text, col, date_pattern, timestamp_pattern)
-        typed.append((col.name, val))
-        oks.append(ok)
+        texts.append(text.alias(f"_t{i}"))
+    df = df.select(*keep, F.size("_cells").alias("_n"), "_ok", *texts)
+    df = df.select("*", *[java_trim(F.col(f"_t{i}")).alias(f"_s{i}") for i in range(1, len(columns) + 1)])
+    typed = []
+    for i, col in enumerate(columns, 1):
+        val, _ = convert_cell(F.col(f"_t{i}"), col, date_pattern, timestamp_pattern, F.col(f"_s{i}"))
+        typed.append(val.alias(f"_v{i}"))
+    df = df.select(*keep, "_n", "_ok", *[f"_t{i}" for i in range(1, len(columns) + 1)], *typed)
     all_ok = F.lit(True)
-    for ok in oks:
-        all_ok = all_ok & ok
-    error = (F.when(~F.col("_ok"), "bad_value").when(n > len(columns), "too_many_fields")
+    for i in range(1, len(columns) + 1):
+        all_ok = all_ok & (F.col(f"_t{i}").isNull() | F.col(f"_v{i}").isNotNull())
+    error = (F.when(~F.col("_ok"), "bad_value").when(F.col("_n") > len(columns), "too_many_fields")
              .when(~all_ok, "bad_value"))
-    df = df.select(*keep, n.cast("int").alias("fields"), error.alias("error"),
-                   *[v.alias(name) for name, v in typed])
+    df = df.select(*keep, *[f"_v{i}" for i in range(1, len(columns) + 1)],
+                   F.col("_n").cast("int").alias("fields"), error.alias("error"))
     return df.select(*keep, "fields", "error",
-                     *[F.when(F.col("error").isNull(), F.col(c.name)).alias(c.name) for c in columns])
+                     *[F.when(F.col("error").isNull(), F.col(f"_v{i}")).alias(c.name)
+                       for i, c in enumerate(columns, 1)])

@@ -127,3 +127,15 @@ def ship_package(spark: SparkSession) -> None:
     write_bytes(spark, target, buf.getvalue())
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def read_head(spark: SparkSession, path: str, nbytes: int) -> bytes:
+    """The first ``nbytes`` bytes of a file (fewer if it is shorter)."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        bounded = jvm.org.apache.commons.io.input.BoundedInputStream(stream, nbytes)
+        return bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(bounded))
+    finally:
+        stream.close()
