@@ -123,7 +123,7 @@ def write_windowed(df: DataFrame, time_col: str, duration: str, base_dir: str,
             folder = f"{root}/{directory}"
             fs.create_dir(folder, recursive=True)
             tmp = f"{folder}/.{name}.{_uuid.uuid4().hex}.tmp"
-            with fs.open_output_stream(tmp) as fh:
+            with fs.open_output_stream(tmp, compression=None) as fh:
                 fh.write(data)
             fs.move(tmp, f"{folder}/{name}")
             out.append((directory, name, len(group)))
@@ -170,7 +170,7 @@ def read_windowed(spark, base_dir: str, manifest: DataFrame, file_format: str,
         for b in batches:
             rows = []
             for d, n in zip(b["directory"], b["file_name"]):
-                with fs.open_input_stream(f"{root}/{d}/{n}") as fh:
+                with fs.open_input_stream(f"{root}/{d}/{n}", compression=None) as fh:
                     data = fh.read()
                 if file_format == "text":
                     text = data.decode("utf-8")
