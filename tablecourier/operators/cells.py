@@ -21,7 +21,10 @@ CELL = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
-EMPTY = F.lit(bytearray())
+
+
+def _empty() -> Column:
+    return F.lit(bytearray())
 
 
 @F.pandas_udf(T.BinaryType())
@@ -44,7 +47,7 @@ def value_bytes(c: Column, dtype: T.DataType) -> Column:
         v = c
     else:
         raise ValueError(f"no cell encoding for {dtype}")
-    return F.coalesce(v, EMPTY)
+    return F.coalesce(v, _empty())
 
 
 def rows_to_cells(rows: DataFrame, key_columns: list[str], family: str = "default",
