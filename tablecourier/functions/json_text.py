@@ -45,8 +45,7 @@ def kind(v: Column) -> Column:
 
 def one_object(text: Column) -> Column:
     """The text's value as ``map<string,variant>`` when it is exactly one JSON object."""
-    v = one_value(text)
-    return F.when(kind(v) == "object", F.try_variant_get(v, "$", "map<string,variant>"))
+    return F.try_variant_get(one_value(text), "$", "map<string,variant>")
 
 
 def json_failure(text: Column) -> Column:
@@ -55,7 +54,8 @@ def json_failure(text: Column) -> Column:
     return (F.when(text.rlike(r"\A[ \t\r\n]*\z"), "empty payload")
             .when(vals.isNull(), "payload is not valid JSON")
             .when(F.size(vals) > 1, "payload holds several JSON values")
-            .when(kind(F.element_at(vals, 1)) != "object", "payload is not a JSON object"))
+            .when(F.try_variant_get(F.element_at(vals, 1), "$", "map<string,variant>").isNull(),
+                  "payload is not a JSON object"))
 
 
 def flatten_members(obj: Column) -> Column:

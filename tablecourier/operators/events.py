@@ -130,35 +130,36 @@ def json_to_rows(messages: DataFrame, schema: T.StructType = EVENT_ROW_SCHEMA,
     Members match columns by exact name; missing or null gives null. Text columns need
     JSON strings, integer columns JSON integers in range, double columns any number;
     any other value rejects the row, which is returned as JSON with the failing columns.
+    The object, each member and each member's JSON kind are computed once, in stages.
     """
+    attrs = ["attributes"] if "attributes" in messages.columns else []
     m = distinct_messages(messages).select("message_id", "publish_time", F.col(payload).alias("payload"),
-                                           *(["attributes"] if "attributes" in messages.columns else []),
-                                           one_object(F.col(payload)).alias("_o"))
+                                           *attrs, one_object(F.col(payload)).alias("_o"))
     parse_fail = m.where(F.col("_o").isNull()).select(
-        "message_id", "publish_time", "payload",
-        *(["attributes"] if "attributes" in messages.columns else []),
-        json_failure(F.col("payload")).alias("error"))
-    obj = m.where(F.col("_o").isNotNull())
+        "message_id", "publish_time", "payload", *attrs, json_failure(F.col("payload")).alias("error"))
+    names = [f.name for f in schema.fields]
+    obj = m.where(F.col("_o").isNotNull()).select(
+        "message_id", "payload", *[member(F.col("_o"), n).alias(f"_m{i}") for i, n in enumerate(names)])
+    obj = obj.select("*", *[F.schema_of_variant(f"_m{i}").alias(f"_k{i}") for i in range(len(names))])
     vals, bad = [], []
-    for f in schema.fields:
-        v = member(F.col("_o"), f.name)
-        k = kind(v)
-        present = v.isNotNull() & (k != "null")
+    for i, f in enumerate(schema.fields):
+        v, k = F.col(f"_m{i}"), F.col(f"_k{i}")
+        present = v.isNotNull() & (k != "VOID")
         if isinstance(f.dataType, T.StringType):
-            ok = k == "string"
+            ok = k == "STRING"
             val = F.try_variant_get(v, "$", "string")
         elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            ok = is_json_integer(v)
+            ok = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
             val = F.try_variant_get(v, "$", f.dataType.simpleString())
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            ok = k == "number"
+            ok = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
             val = F.try_variant_get(v, "$", "double")
         else:
             raise ValueError(f"unsupported target type {f.dataType}")
         vals.append(F.when(present & ok, val).alias(f.name))
         bad.append(F.when(present & ~ok, F.lit(f.name)))
     typed = obj.select("message_id", "payload", *vals, F.array_compact(F.array(*bad)).alias("_bad"))
-    rows = typed.where(F.size("_bad") == 0).select(*[f.name for f in schema.fields])
+    rows = typed.where(F.size("_bad") == 0).select(*names)
     rejected = typed.where(F.size("_bad") > 0).select(
         "message_id", F.col("payload").alias("row_json"),
         F.concat(F.lit("value does not fit column: "), F.array_join("_bad", ", ")).alias("error"))
