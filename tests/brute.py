@@ -1,7 +1,10 @@
-"""Brute-force Python versions of the lenient feed rules, used to check the Spark jobs."""
+"""Plain-Python versions of the loading rules, used to check the Spark jobs row by row."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import re
 import unicodedata
 
 INT_POS = {1, 2, 3, 4, 7, 8, 10}
@@ -152,3 +155,71 @@ def csv_cells(line: str):
         if i == n:
             cells.append(("u", ""))
             return cells
+
+
+# JSON event rules
+
+
+
+def _bad(x):
+    raise ValueError(x)
+
+
+def values(p):
+    try:
+        return json.loads("[" + p + "]", parse_constant=_bad)
+    except ValueError:
+        return None
+
+
+def one_object(p):
+    v = values(p)
+    if v is not None and len(v) == 1 and isinstance(v[0], dict):
+        return v[0]
+    return None
+
+
+def distinct(rows):
+    seen, out = set(), []
+    for r in rows:
+        if r["message_id"] not in seen:
+            seen.add(r["message_id"])
+            out.append(r)
+    return out
+
+
+def flatten(o):
+    return {k: json.dumps(v) if isinstance(v, (dict, list)) else v for k, v in o.items()}
+
+
+ISO = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|z|[+-]\d{2}:?\d{2})")
+
+
+def iso_ms(s):
+    if not isinstance(s, str) or not ISO.fullmatch(s):
+        return None
+    t = s.replace("z", "Z")
+    if t.endswith("Z"):
+        t = t[:-1] + "+00:00"
+    m = re.match(r"(.*T\d{2}:\d{2}(?::\d{2})?)(\.\d+)?([+-]\d{2}):?(\d{2})$", t)
+    base, frac, hh, mm = m.groups()
+    if len(base.split("T")[1]) == 5:
+        base += ":00"
+    d = dt.datetime.fromisoformat(base + hh + ":" + mm)
+    us = int(((frac or ".0")[1:] + "000000")[:6])
+    epoch = int(d.timestamp()) * 1_000_000 + us
+    return epoch // 1000
+
+
+def log_event(p):
+    o = one_object(p)
+    if o is None:
+        return (p, None, None, None, None, None)
+    meta = o.get("_metadata") if isinstance(o.get("_metadata"), dict) else None
+    ev = {k: v for k, v in o.items() if k != "_metadata"}
+    t = iso_ms(meta.get("time")) if meta else None
+    if t is None:
+        t = iso_ms(o.get("timestamp"))
+    s = lambda k: meta.get(k) if meta and isinstance(meta.get(k), str) else None
+    f = json.dumps(meta["fields"]) if meta and isinstance(meta.get("fields"), dict) else None
+    return (ev, t, s("host"), s("source"), s("index"), f)
