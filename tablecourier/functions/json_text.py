@@ -14,21 +14,34 @@ from pyspark.sql import functions as F
 END_MARKER = '"\\u0000tablecourier-end\\u0000"'
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a function of one Column).
+
+    Spark does not share a subexpression between the branches of a conditional, so
+    an expensive value used several times in one expression is bound through a
+    one-element ``transform``.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def json_values(text: Column) -> Column:
     """The values of ``[`` + text + ``]`` as ``array<variant>``; null if that does not parse."""
     body = F.when(text.rlike(r"\A[ \t\r\n]*\z"), text).otherwise(F.concat(text, F.lit(",")))
     arr = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(END_MARKER), F.lit("]"))),
                             "$", "array<variant>")
-    n = F.size(arr)
-    last_ok = F.try_variant_get(F.element_at(arr, -1), "$", "string") == F.lit("\u0000tablecourier-end\u0000")
-    return F.when(arr.isNotNull() & (n >= 1) & F.coalesce(last_ok, F.lit(False)),
-                  F.slice(arr, 1, n - 1))
+
+    def check(a: Column) -> Column:
+        n = F.size(a)
+        last_ok = F.try_variant_get(F.element_at(a, -1), "$", "string") == \
+            F.lit("\u0000tablecourier-end\u0000")
+        return F.when(a.isNotNull() & (n >= 1) & F.coalesce(last_ok, F.lit(False)), F.slice(a, 1, n - 1))
+
+    return let(arr, check)
 
 
 def one_value(text: Column) -> Column:
     """The single JSON value the whole text holds (white space around allowed), else null."""
-    vals = json_values(text)
-    return F.when(F.size(vals) == 1, F.element_at(vals, 1))
+    return let(json_values(text), lambda v: F.when(F.size(v) == 1, F.element_at(v, 1)))
 
 
 def kind(v: Column) -> Column:
@@ -50,12 +63,14 @@ def one_object(text: Column) -> Column:
 
 def json_failure(text: Column) -> Column:
     """Why a text is not exactly one JSON object, or null when it is."""
-    vals = json_values(text)
-    return (F.when(text.rlike(r"\A[ \t\r\n]*\z"), "empty payload")
-            .when(vals.isNull(), "payload is not valid JSON")
-            .when(F.size(vals) > 1, "payload holds several JSON values")
-            .when(F.try_variant_get(F.element_at(vals, 1), "$", "map<string,variant>").isNull(),
-                  "payload is not a JSON object"))
+    def why(vals: Column) -> Column:
+        return (F.when(vals.isNull(), "payload is not valid JSON")
+                .when(F.size(vals) == 0, "empty payload")
+                .when(F.size(vals) > 1, "payload holds several JSON values")
+                .when(F.try_variant_get(F.element_at(vals, 1), "$", "map<string,variant>").isNull(),
+                      "payload is not a JSON object"))
+
+    return let(json_values(text), why)
 
 
 def flatten_members(obj: Column) -> Column:

@@ -7,13 +7,12 @@ All work on DataFrames of messages (``message_id``, ``publish_time``, ``payload`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecourier.functions.json_text import (
-    flatten_members, is_json_integer, json_failure, json_values, kind, member, member_string,
-    one_object,
+    flatten_members, json_failure, json_values, kind, let, member, member_string, one_object,
 )
 from tablecourier.sources.messages import distinct_messages
 
@@ -21,9 +20,9 @@ from tablecourier.sources.messages import distinct_messages
 def flatten_json(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """One row per distinct message holding exactly one JSON object: member values that
     are objects or arrays become their JSON text, scalars stay as they are."""
-    m = distinct_messages(messages).select("message_id", one_object(F.col(payload)).alias("_o"))
-    return m.where(F.col("_o").isNotNull()).select(
-        "message_id", F.to_json(flatten_members(F.col("_o"))).alias("flat"))
+    flat = let(one_object(F.col(payload)), lambda o: F.when(o.isNotNull(), F.to_json(flatten_members(o))))
+    m = distinct_messages(messages, {"flat": flat})
+    return m.where(F.col("flat").isNotNull()).select("message_id", "flat")
 
 
 def explode_json_batch(messages: DataFrame, payload: str = "payload"
@@ -32,8 +31,8 @@ def explode_json_batch(messages: DataFrame, payload: str = "payload"
 
     Returns (elements, unparsable messages with a reason).
     """
-    m = distinct_messages(messages).select("message_id", F.col(payload).alias("payload"),
-                                           json_values(F.col(payload)).alias("_v"))
+    m = distinct_messages(messages, {"_v": json_values(F.col(payload))}).select(
+        "message_id", F.col(payload).alias("payload"), "_v")
     rows = m.where(F.col("_v").isNotNull()).select(
         "message_id", F.posexplode("_v").alias("position", "_e")).select(
         "message_id", F.col("position").cast("int"), F.to_json("_e").alias("element"))
@@ -49,7 +48,7 @@ def combine_json_lines(messages: DataFrame, duration: str = "5 minutes",
     Lines are the payloads of distinct messages holding exactly one JSON object; they
     are joined in message-id order so results repeat.
     """
-    m = distinct_messages(messages).where(one_object(F.col(payload)).isNotNull())
+    m = distinct_messages(messages, {"_is_obj": one_object(F.col(payload)).isNotNull()}).where("_is_obj")
     g = m.groupBy(F.window(time_col, duration).alias("w")).agg(
         F.count("*").alias("line_count"),
         F.array_sort(F.collect_list(F.struct("message_id", F.col(payload).alias("p")))).alias("_l"))
@@ -93,8 +92,8 @@ def log_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
 
 def error_records(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """One JSON error record per distinct message that is not exactly one JSON object."""
-    m = distinct_messages(messages).select(F.col(payload).alias("data"),
-                                           json_failure(F.col(payload)).alias("_err"))
+    m = distinct_messages(messages, {"_err": json_failure(F.col(payload))}).select(
+        F.col(payload).alias("data"), "_err")
     bad = m.where(F.col("_err").isNotNull())
     return bad.select("data", F.to_json(F.struct(
         F.col("_err").alias("message"),
@@ -123,31 +122,12 @@ EVENT_ROW_SCHEMA = T.StructType([
 ])
 
 
-def json_to_rows(messages: DataFrame, schema: T.StructType = EVENT_ROW_SCHEMA,
-                 payload: str = "payload") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Typed rows from JSON-object messages: (rows, parse failures, rejected inserts).
-
-    Members match columns by exact name; missing or null gives null. Text columns need
-    JSON strings, integer columns JSON integers in range, double columns any number;
-    any other value rejects the row, which is returned as JSON with the failing columns.
-    The object, each member and each member's JSON kind are computed once, in stages.
-    """
-    attrs = ["attributes"] if "attributes" in messages.columns else []
-    m = distinct_messages(messages).select("message_id", "publish_time", F.col(payload).alias("payload"),
-                                           *attrs, one_object(F.col(payload)).alias("_o"))
-    parse_fail = m.where(F.col("_o").isNull()).select(
-        "message_id", "publish_time", "payload", *attrs, json_failure(F.col("payload")).alias("error"))
-    names = [f.name for f in schema.fields]
-    obj = m.where(F.col("_o").isNotNull()).select(
-        "message_id", "payload", *[member(F.col("_o"), n).alias(f"_m{i}") for i, n in enumerate(names)])
-    obj = obj.select("*", *[F.schema_of_variant(f"_m{i}").alias(f"_k{i}") for i in range(len(names))])
-    vals, bad = [], []
-    for i, f in enumerate(schema.fields):
-        v, k = F.col(f"_m{i}"), F.col(f"_k{i}")
+def _typed_member(obj: Column, f: T.StructField) -> Column:
+    """struct(value, bad) for one target column from a JSON object's member."""
+    def by_kind(v: Column, k: Column) -> Column:
         present = v.isNotNull() & (k != "VOID")
         if isinstance(f.dataType, T.StringType):
-            ok = k == "STRING"
-            val = F.try_variant_get(v, "$", "string")
+            ok, val = k == "STRING", F.try_variant_get(v, "$", "string")
         elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
             ok = k.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
             val = F.try_variant_get(v, "$", f.dataType.simpleString())
@@ -156,10 +136,34 @@ def json_to_rows(messages: DataFrame, schema: T.StructType = EVENT_ROW_SCHEMA,
             val = F.try_variant_get(v, "$", "double")
         else:
             raise ValueError(f"unsupported target type {f.dataType}")
-        vals.append(F.when(present & ok, val).alias(f.name))
-        bad.append(F.when(present & ~ok, F.lit(f.name)))
-    typed = obj.select("message_id", "payload", *vals, F.array_compact(F.array(*bad)).alias("_bad"))
-    rows = typed.where(F.size("_bad") == 0).select(*names)
+        return F.struct(F.when(present & ok, val).alias("v"), (present & ~ok).alias("bad"))
+
+    return let(member(obj, f.name), lambda v: let(F.schema_of_variant(v), lambda k: by_kind(v, k)))
+
+
+def json_to_rows(messages: DataFrame, schema: T.StructType = EVENT_ROW_SCHEMA,
+                 payload: str = "payload") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Typed rows from JSON-object messages: (rows, parse failures, rejected inserts).
+
+    Members match columns by exact name; missing or null gives null. Text columns need
+    JSON strings, integer columns JSON integers in range, double columns any number;
+    any other value rejects the row, which is returned as JSON with the failing columns.
+    Each payload is parsed once into one struct holding every typed value.
+    """
+    attrs = ["attributes"] if "attributes" in messages.columns else []
+    names = [f.name for f in schema.fields]
+
+    def convert(obj: Column) -> Column:
+        parts = [_typed_member(obj, f).alias(f.name) for f in schema.fields]
+        return F.when(obj.isNotNull(), F.struct(*parts))
+
+    m = distinct_messages(messages, {"_r": let(one_object(F.col(payload)), convert)}).select(
+        "message_id", "publish_time", F.col(payload).alias("payload"), *attrs, "_r")
+    parse_fail = m.where(F.col("_r").isNull()).select(
+        "message_id", "publish_time", "payload", *attrs, json_failure(F.col("payload")).alias("error"))
+    bad = F.array_compact(F.array(*[F.when(F.col(f"_r.{n}.bad"), F.lit(n)) for n in names]))
+    typed = m.where(F.col("_r").isNotNull()).select("message_id", "payload", "_r", bad.alias("_bad"))
+    rows = typed.where(F.size("_bad") == 0).select(*[F.col(f"_r.{n}.v").alias(n) for n in names])
     rejected = typed.where(F.size("_bad") > 0).select(
         "message_id", F.col("payload").alias("row_json"),
         F.concat(F.lit("value does not fit column: "), F.array_join("_bad", ", ")).alias("error"))
@@ -172,10 +176,10 @@ def json_schema_signatures(messages: DataFrame, payload: str = "payload") -> Dat
     Arrays whose elements share a type collapse to ``ARRAY<type>``; differing element
     types give ``ARRAY<VARIANT>``. Numbers with a fraction show as DECIMAL.
     """
-    v = F.element_at(json_values(F.col(payload)), 1)
-    m = distinct_messages(messages).select("message_id", F.size(json_values(F.col(payload))).alias("_n"),
-                                           v.alias("_v"))
-    return m.where(F.col("_n") == 1).select("message_id", F.schema_of_variant("_v").alias("signature"))
+    sig = let(json_values(F.col(payload)),
+              lambda vs: F.when(F.size(vs) == 1, F.schema_of_variant(F.element_at(vs, 1))))
+    m = distinct_messages(messages, {"signature": sig})
+    return m.where(F.col("signature").isNotNull()).select("message_id", "signature")
 
 
 def signature_counts(messages: DataFrame, payload: str = "payload") -> DataFrame:

@@ -298,12 +298,15 @@ def import_csv(spark: SparkSession, manifest_path: str, target: FolderDatabase,
         lines = spark.read.text(patterns).withColumnRenamed("value", "line")
         parsed = parse_text_rows(lines, "line", cols, delimiter, quote, trailing_delimiter, null_string,
                                  date_pattern=date_pattern, timestamp_pattern=timestamp_pattern)
-        checked = parsed.withColumn("_guard", F.when(F.col("error").isNotNull(), F.raise_error(
-            F.concat(F.lit(f"cannot import a line into {name}: "), F.col("error")))))
         listed = {c.name for c in cols}
-        rows = checked.select(*[F.col(c.name) if c.name in listed else F.lit(None).cast(c.spark_type()).alias(c.name)
-                                for c in spec.columns if c.generated is None],
-                              F.col("_guard"))
-        load_rows(target, spec, rows.where(F.col("_guard").isNull()).drop("_guard"))
+        stored = [c for c in spec.columns if c.generated is None]
+        failure = F.raise_error(F.concat(F.lit(f"cannot import a line into {name}: "), F.col("error")))
+        out = []
+        for i, c in enumerate(stored):
+            v = F.col(c.name) if c.name in listed else F.lit(None).cast(c.spark_type())
+            if i == 0:
+                v = F.when(F.col("error").isNotNull(), failure).otherwise(v)
+            out.append(v.alias(c.name))
+        load_rows(target, spec, parsed.select(*out))
         counts.append((name, target.read(name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

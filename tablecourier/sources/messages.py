@@ -7,6 +7,7 @@ folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ATTRIBUTES = T.MapType(T.StringType(), T.StringType(), True)
@@ -39,6 +40,16 @@ def message_scan(spark: SparkSession, subscription: str, source_format: str = "p
     return spark.read.format(source_format).load(subscription)
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message id (redelivered copies are identical rows)."""
-    return messages.dropDuplicates(["message_id"])
+def distinct_messages(messages: DataFrame, computed: dict | None = None) -> DataFrame:
+    """One row per message id (redelivered copies are identical rows).
+
+    ``computed`` columns (name -> Column over the message columns) are evaluated inside
+    the de-duplicating aggregation. Filters on them then stay above it, so an
+    expensive value such as a parsed payload is computed once per row and not again
+    in a pushed-down filter.
+    """
+    if not computed:
+        return messages.dropDuplicates(["message_id"])
+    cols = [c for c in messages.columns if c != "message_id"]
+    return messages.groupBy("message_id").agg(
+        *[F.first(c).alias(c) for c in cols], *[F.first(e).alias(n) for n, e in computed.items()])

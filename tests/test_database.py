@@ -134,3 +134,21 @@ def test_generated_columns_recomputed(spark, sf0001):
         "columns": [{"column_name": "aisle_ref", "type_name": "INT64"}]}]}))
     with pytest.raises(ValueError, match="generated"):
         import_csv(spark, f"{root}/m.json", target)
+
+
+def test_bad_cell_fails_csv_import(spark):
+    from tablecourier.spec import ColumnSpec, TableSpec
+
+    root = session.scratch_path(spark, "t-badcsv")
+    spec = TableSpec("t", (ColumnSpec("id", "INT64", True), ColumnSpec("name", "STRING(MAX)")), (("id", False),))
+    target = FolderDatabase(spark, f"{root}/db")
+    target.create(spec)
+    # Made-up CSV lines: the second has a non-numeric id.
+    session.write_text(spark, f"{root}/in/a.csv", '"1","a"\n"x","b"\n')
+    session.write_text(spark, f"{root}/m.json", json.dumps({"tables": [
+        {"table_name": "t", "file_patterns": [f"{root}/in/*.csv"]}]}))
+    with pytest.raises(Exception, match="cannot import a line"):
+        import_csv(spark, f"{root}/m.json", target)
+    session.write_text(spark, f"{root}/in/a.csv", '"1","a"\n"2",""\n"3",\n')
+    import_csv(spark, f"{root}/m.json", target)
+    assert sorted((r.id, r.name) for r in target.read("t").collect()) == [(1, "a"), (2, ""), (3, "")]
