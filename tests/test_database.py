@@ -149,6 +149,9 @@ def test_bad_cell_fails_csv_import(spark):
         {"table_name": "t", "file_patterns": [f"{root}/in/*.csv"]}]}))
     with pytest.raises(Exception, match="cannot import a line"):
         import_csv(spark, f"{root}/m.json", target)
-    session.write_text(spark, f"{root}/in/a.csv", '"1","a"\n"2",""\n"3",\n')
+    # With the trailing delimiter on, '"3",' holds one field, so name is absent (null);
+    # '"4",,' holds an empty second field, which is empty text.
+    session.write_text(spark, f"{root}/in/a.csv", '"1","a"\n"2",""\n"3",\n"4",,\n')
     import_csv(spark, f"{root}/m.json", target)
-    assert sorted((r.id, r.name) for r in target.read("t").collect()) == [(1, "a"), (2, ""), (3, "")]
+    assert sorted((r.id, r.name) for r in target.read("t").collect()) == [
+        (1, "a"), (2, ""), (3, None), (4, "")]
