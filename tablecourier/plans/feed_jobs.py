@@ -108,3 +108,11 @@ def stream_files_to_topic(spark: SparkSession, input_pattern: str, topic: str, c
     w = msgs.writeStream.format("parquet").option("path", topic).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=poll_interval)
     return w.start()
+
+
+def reject_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Dropped feed lines per file and failing field: where feeds break, and how often."""
+    rejects = feed_parse_rejects_job(spark, folder)
+    names = F.array(*[F.lit(c) for c in FEED_COLUMNS])
+    return rejects.groupBy("file_path", "field").agg(F.count("*").alias("lines")).select(
+        "file_path", "field", F.element_at(names, F.col("field")).alias("column"), "lines")
