@@ -17,10 +17,11 @@ after as many rounds as the longest chain of flipped decisions.
 The per-key scan is split into time buckets so one very hot key does not land in a
 single task: a scan inside each (key, bucket) plus a carry-in from earlier buckets.
 
-Final rows are folded with one aggregation per key: every accepted change offers, per
-column, a candidate (order, value); a change that sets the column offers its value,
-an insert, replace or delete offers null, and the base row offers its value at the
-lowest order. The latest candidate wins, so no join back is needed.
+Final rows are folded with one aggregation per touched key: every accepted change
+offers, per column, a candidate (order, value); a change that sets the column offers
+its value, an insert, replace or delete offers null, and the base row offers its value
+at the lowest order. The latest candidate wins, so no join back is needed. Base rows
+of untouched keys pass through an anti-join and are never aggregated.
 """
 
 from __future__ import annotations
@@ -81,12 +82,14 @@ def upsert(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = SHELF_CHAN
     wins, explicit nulls included; ``t`` is the latest commit_ts on the key. Unknown
     column names are ignored and nothing fails. One aggregation, no join.
     """
+    live = changes.where(F.col(spec.op) != "delete")
+    touched, untouched = split_by_touched(base, live, spec.key)
     order_base = F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("ts"),
                           F.lit(None).cast("bigint").alias("cid"))
-    b = base.select(
+    b = touched.select(
         spec.key, *spec.data_columns, F.col(spec.time_column).alias("_tv"),
         *[F.lit(True).alias(f"_s_{c}") for c in spec.data_columns], order_base.alias("_o"))
-    ch = changes.where(F.col(spec.op) != "delete").select(
+    ch = live.select(
         spec.key, *spec.data_columns, F.col(spec.commit_ts).alias("_tv"),
         *[_sets(spec, c).alias(f"_s_{c}") for c in spec.data_columns],
         F.struct(F.lit(1).alias("src"), F.col(spec.commit_ts).alias("ts"),
@@ -95,8 +98,9 @@ def upsert(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = SHELF_CHAN
     aggs = [F.max_by(F.struct(F.col(c).alias("v")), F.when(F.col(f"_s_{c}"), F.col("_o"))).alias(c)
             for c in spec.data_columns]
     out = u.groupBy(spec.key).agg(*aggs, F.max_by("_tv", "_o").alias(spec.time_column))
-    return out.select(spec.key, *[F.col(f"{c}.v").alias(c) for c in spec.data_columns],
-                      spec.time_column)
+    folded = out.select(spec.key, *[F.col(f"{c}.v").alias(c) for c in spec.data_columns],
+                        spec.time_column)
+    return untouched.select(*folded.columns).unionByName(folded)
 
 
 def _base_keys(base: DataFrame, spec: ChangeLogSpec) -> DataFrame:
@@ -231,9 +235,10 @@ def decide(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = SHELF_CHAN
 def fold_accepted(base: DataFrame, accepted: DataFrame, spec: ChangeLogSpec = SHELF_CHANGES
                   ) -> DataFrame:
     """The table after applying ``accepted`` changes (already in order) over ``base``."""
+    touched, untouched = split_by_touched(base, accepted, spec.key)
     zero = F.struct(F.lit(0).alias("src"), F.lit(None).cast(accepted.schema["_seq"].dataType)
                     .alias("seq"))
-    b = base.select(
+    b = touched.select(
         spec.key, *spec.data_columns, F.col(spec.time_column).alias("_tv"), F.lit(True).alias("_post"),
         F.lit(True).alias("_reset"), *[F.lit(True).alias(f"_s_{c}") for c in spec.data_columns],
         zero.alias("_o"))
@@ -251,8 +256,9 @@ def fold_accepted(base: DataFrame, accepted: DataFrame, spec: ChangeLogSpec = SH
                              F.when(cand, F.col("_o"))).alias(c))
     out = u.groupBy(spec.key).agg(*aggs, F.max_by("_post", "_o").alias("_alive"),
                                   F.max_by("_tv", "_o").alias(spec.time_column))
-    return out.where("_alive").select(
+    folded = out.where("_alive").select(
         spec.key, *[F.col(f"{c}.v").alias(c) for c in spec.data_columns], spec.time_column)
+    return untouched.select(*folded.columns).unionByName(folded)
 
 
 def apply_change_log(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = SHELF_CHANGES,
@@ -313,3 +319,15 @@ def snapshot(base: DataFrame, changes: DataFrame, instant: str | None,
             raise ValueError(f"snapshot instant {instant!r} is after the last commit {last}")
         changes = changes.where(F.col(spec.commit_ts) <= F.lit(instant).cast("timestamp"))
     return apply_change_log(base, changes, spec)
+
+
+def split_by_touched(base: DataFrame, touched_keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(base rows whose key is touched, base rows whose key is not), null keys included.
+
+    Only touched rows need to be folded with changes; the rest pass through. The
+    touched-key side is usually far smaller than the base, so adaptive execution can
+    broadcast it at run time instead of shuffling the base.
+    """
+    keys = touched_keys.select(F.col(key).alias("_tk")).distinct()
+    cond = F.col(key).eqNullSafe(F.col("_tk"))
+    return base.join(keys, cond, "left_semi"), base.join(keys, cond, "left_anti")
