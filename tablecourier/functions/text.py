@@ -35,13 +35,21 @@ PY_SPACE_CLASS = "[" + "".join(
 
 
 def ascii_digits(c: Column) -> Column:
-    """Replace decimal digits of any script by their ASCII digits."""
-    return F.translate(c, NON_ASCII_DIGITS, ASCII_VALUES)
+    """Replace decimal digits of any script by their ASCII digits.
+
+    Text that is all ASCII (almost every field) skips the table lookup.
+    """
+    return F.when(F.octet_length(c) != F.length(c), F.translate(c, NON_ASCII_DIGITS, ASCII_VALUES)) \
+        .otherwise(c)
+
+
+# Characters U+0000 to U+0020, which Java's String.trim removes.
+CONTROL_AND_SPACE = "".join(chr(cp) for cp in range(0x21))
 
 
 def java_trim(c: Column) -> Column:
     """Strip leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(c, r"\A[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.trim(c, F.lit(CONTROL_AND_SPACE))
 
 
 def py_strip(c: Column) -> Column:
