@@ -112,6 +112,15 @@ def quarantine_bad_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     return E.quarantine_bad_keys(_messages(spark, folder))
 
 
+def run_quarantine(spark: SparkSession, messages: DataFrame, kept_dir: str, quarantine_dir: str) -> None:
+    """Write kept rows and quarantined rows (no key, repeated key) to separate outputs."""
+    judged = E.quarantine_bad_keys(messages).join(
+        messages.select("message_id", "publish_time", "payload").dropDuplicates(["message_id"]), "message_id")
+    judged = judged.checkpoint()
+    judged.where("outcome = 'ok'").write.mode("append").parquet(kept_dir)
+    judged.where("outcome <> 'ok'").write.mode("append").parquet(quarantine_dir)
+
+
 def json_schema_signatures_job(spark: SparkSession, folder: str) -> DataFrame:
     """Nested type signature of each event document."""
     return E.json_schema_signatures(_messages(spark, folder))
