@@ -8,11 +8,12 @@ txn_id.
 Transactional apply must give exactly the result of applying transactions one by one,
 where a transaction with any failing change has no effect. A transaction's outcome
 depends only on the outcomes of earlier transactions touching the same keys, so the
-decisions are computed by iterating ``decide`` until no decision changes: each round
-re-derives every change's key state from the previous round's decisions with one
-per-key ordered scan. Any fixed point is the sequential answer, and a round can only
-change a decision whose predecessors changed in the round before, so the loop stops
-after as many rounds as the longest chain of flipped decisions.
+decisions are computed by iterating until no decision changes: each round re-derives
+change outcomes from the previous round's decisions with one per-key ordered scan,
+and only for the keys of transactions whose decision just flipped. Any fixed point is
+the sequential answer, and a round can only change a decision whose predecessors
+changed in the round before, so the loop stops after as many rounds as the longest
+chain of flipped decisions.
 
 The per-key scan is split into time buckets so one very hot key does not land in a
 single task: a scan inside each (key, bucket) plus a carry-in from earlier buckets.
@@ -31,6 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecourier import session
 from tablecourier.shelf import SHELF_DATA_COLUMNS, SHELF_KEY
 
 OPS = ("insert", "update", "insert_or_update", "replace", "delete")
@@ -165,14 +167,17 @@ def prepare_changes(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = S
     return _with_base_presence(ch, base, spec)
 
 
-def _scan(prep: DataFrame, decisions: DataFrame, spec: ChangeLogSpec) -> DataFrame:
-    """Key state before each change under ``decisions``, and whether the change succeeds.
+def _scan(rows: DataFrame, rejected: DataFrame, spec: ChangeLogSpec) -> DataFrame:
+    """Key state before each change, and its failure reason, given the rejected transactions.
 
-    The state is the outcome of the closest earlier change of the same transaction on
-    the key, else of the last accepted earlier change (inside the bucket, then carried
-    in from earlier buckets), else presence in the base table.
+    ``rows`` must hold every change of each key it contains. The state is the outcome
+    of the closest earlier change of the same transaction on the key, else of the last
+    accepted earlier change (inside the time bucket, then carried in from earlier
+    buckets), else presence in the base table.
     """
-    x = prep.join(decisions, spec.txn)
+    rej = rejected.select(F.col(spec.txn).alias("_rt")).withColumn("_rej", F.lit(True))
+    x = rows.join(rej, F.col(spec.txn) == F.col("_rt"), "left") \
+        .withColumn("_acc", F.col("_rej").isNull()).drop("_rt", "_rej")
     w = Window.partitionBy(spec.key, "_bucket").orderBy("_seq")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     x = x.select(
@@ -180,7 +185,7 @@ def _scan(prep: DataFrame, decisions: DataFrame, spec: ChangeLogSpec) -> DataFra
         F.when(F.lag(spec.txn).over(w) == F.col(spec.txn), F.lag("_post").over(w)).alias("_own"),
         F.last(F.when(F.col("_acc"), F.col("_post")), ignorenulls=True).over(before).alias("_local"),
     )
-    summary = prep.join(decisions, spec.txn).groupBy(spec.key, "_bucket").agg(
+    summary = x.groupBy(spec.key, "_bucket").agg(
         F.max_by("_post", F.when(F.col("_acc"), F.col("_seq"))).alias("_blast"))
     wk = Window.partitionBy(spec.key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
@@ -196,40 +201,64 @@ def _scan(prep: DataFrame, decisions: DataFrame, spec: ChangeLogSpec) -> DataFra
     return x.withColumn("_state", state).withColumn("_reason", reason)
 
 
+def _failures(rows: DataFrame, rejected: DataFrame, spec: ChangeLogSpec) -> DataFrame:
+    """Changes of ``rows`` that fail under ``rejected``: change id, transaction, reason."""
+    return _scan(rows, rejected, spec).where(F.col("_reason").isNotNull()).select(
+        spec.change_id, spec.txn, F.col("_reason").alias("reason"))
+
+
 @dataclass
 class ChangeLogOutcome:
-    """Decisions and per-change detail of one transactional apply."""
+    """Decisions of one transactional apply: the failing changes and rejected transactions."""
 
     prepared: DataFrame
-    decisions: DataFrame  # txn_id, _acc
+    failures: DataFrame  # change_id, txn_id, reason (every failing change under the final decisions)
+    rejected: DataFrame  # txn_id of every rejected transaction
     rounds: int
     spec: ChangeLogSpec
 
-    def scanned(self) -> DataFrame:
-        return _scan(self.prepared, self.decisions, self.spec)
+    @property
+    def decisions(self) -> DataFrame:
+        """txn_id, _acc for every transaction."""
+        rej = self.rejected.withColumn("_rej", F.lit(True))
+        return self.prepared.select(self.spec.txn).distinct().join(rej, self.spec.txn, "left") \
+            .select(self.spec.txn, F.col("_rej").isNull().alias("_acc"))
 
     def accepted_changes(self) -> DataFrame:
-        return self.prepared.join(self.decisions.where("_acc"), self.spec.txn)
+        return self.prepared.join(self.rejected, self.spec.txn, "left_anti")
 
 
 def decide(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = SHELF_CHANGES,
            max_rounds: int = 500) -> ChangeLogOutcome:
     """Accept or reject every transaction exactly as a one-by-one apply would.
 
-    Each round is checkpointed (``spark.checkpoint.dir``) so lineage stays short. The
-    loop ends when no decision changes; it raises if ``max_rounds`` pass without that.
+    Round one scans every key assuming all transactions are accepted. After that, only
+    the keys touched by transactions whose decision flipped are scanned again: a
+    change's outcome depends only on decisions of transactions on its own key, so all
+    other outcomes stay valid. The failing changes (a small set) are written to the
+    checkpoint folder each round, which cuts lineage. The loop ends when no
+    decision flips; it raises if ``max_rounds`` pass without that.
     """
-    prep = prepare_changes(base, changes, spec).checkpoint()
-    decisions = prep.groupBy(spec.txn).agg(F.lit(True).alias("_acc")).checkpoint()
-    for rounds in range(1, max_rounds + 1):
-        new = _scan(prep, decisions, spec).groupBy(spec.txn).agg(
-            F.bool_and(F.col("_reason").isNull()).alias("_acc")).checkpoint()
-        flipped = new.alias("n").join(decisions.alias("o"), spec.txn).where(
-            F.col("n._acc") != F.col("o._acc")).count()
-        decisions = new
-        if flipped == 0:
-            return ChangeLogOutcome(prep, decisions, rounds, spec)
-    raise RuntimeError(f"transaction decisions did not settle within {max_rounds} rounds")
+    prep = session.materialize(prepare_changes(base, changes, spec), "changes")
+    none = prep.select(spec.txn).limit(0)
+    failures = session.materialize(_failures(prep, none, spec), "failures")
+    rejected = session.materialize(failures.select(spec.txn).distinct(), "rejected")
+    flipped = rejected
+    rounds = 1
+    while not flipped.isEmpty():
+        rounds += 1
+        if rounds > max_rounds:
+            raise RuntimeError(f"transaction decisions did not settle within {max_rounds} rounds")
+        keys = prep.join(flipped, spec.txn, "left_semi").select(F.col(spec.key).alias("_fk")).distinct()
+        part = prep.join(keys, F.col(spec.key).eqNullSafe(F.col("_fk")), "left_semi")
+        failures = session.materialize(
+            failures.join(part.select(spec.change_id), spec.change_id, "left_anti")
+            .unionByName(_failures(part, rejected, spec)), "failures")
+        now = session.materialize(failures.select(spec.txn).distinct(), "rejected")
+        flipped = now.join(rejected, spec.txn, "left_anti").unionByName(
+            rejected.join(now, spec.txn, "left_anti"))
+        rejected = now
+    return ChangeLogOutcome(prep, failures, rejected, rounds, spec)
 
 
 def fold_accepted(base: DataFrame, accepted: DataFrame, spec: ChangeLogSpec = SHELF_CHANGES
@@ -279,9 +308,8 @@ def transaction_decisions(outcome: ChangeLogOutcome) -> DataFrame:
 def rejected_transactions(outcome: ChangeLogOutcome) -> DataFrame:
     """One row per rejected transaction with its first failing change and reason."""
     spec = outcome.spec
-    bad = outcome.scanned().where(~F.col("_acc") & F.col("_reason").isNotNull())
-    first = bad.groupBy(spec.txn).agg(
-        F.min_by(F.struct(F.col(spec.change_id).alias("c"), F.col("_reason").alias("r")),
+    first = outcome.failures.groupBy(spec.txn).agg(
+        F.min_by(F.struct(F.col(spec.change_id).alias("c"), F.col("reason").alias("r")),
                  F.col(spec.change_id)).alias("_f"))
     return first.select(spec.txn, F.col("_f.c").alias(spec.change_id), F.col("_f.r").alias("reason"))
 

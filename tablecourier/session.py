@@ -139,3 +139,15 @@ def read_head(spark: SparkSession, path: str, nbytes: int) -> bytes:
         return bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(bounded))
     finally:
         stream.close()
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once to a fresh table under the checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but runs the plan once; the table survives
+    the loss of executors because it lives in the shared checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
