@@ -107,7 +107,7 @@ def batched_write(changes: DataFrame, writer: Writer = _no_writer, caps: BatchCa
     """Pack changes into batches, hand each batch (changes in key order) to ``writer``
     and return one result row per batch."""
     session.ship_package(changes.sparkSession)
-    assigned = assign_batches(changes, caps, spec).checkpoint()
+    assigned = session.materialize(assign_batches(changes, caps, spec), "batches")
     costed = change_costs(changes, spec).join(assigned, spec.txn)
     cols = [c for c in changes.columns] + ["_rows", "_cells", "_bytes", "batch_id"]
     grouped = costed.select(*cols).repartition("batch_id").sortWithinPartitions(

@@ -34,7 +34,7 @@ def feature_kinds(schema: T.StructType) -> dict[str, str]:
 
 
 def write_examples(rows: DataFrame, output_dir: str) -> DataFrame:
-    """Write one record file per partition; returns (file, records), checkpointed."""
+    """Write one record file per partition; returns (file, records), materialized once."""
     kinds = feature_kinds(rows.schema)
     spark = rows.sparkSession
     session.ship_package(spark)
@@ -72,7 +72,7 @@ def write_examples(rows: DataFrame, output_dir: str) -> DataFrame:
         yield pd.DataFrame({"file": [name], "records": [n]})
 
     flagged = rows.select(*kinds, *[F.col(c).isNull().alias(f"_null_{c}") for c in kinds])
-    return flagged.mapInPandas(write, FILES).checkpoint()
+    return session.materialize(flagged.mapInPandas(write, FILES), "record-files")
 
 
 DECODED = T.StructType([

@@ -98,7 +98,7 @@ def bulk_compress(spark: SparkSession, pattern: str, output_dir: str, codec: str
             yield pd.DataFrame(rows, columns=["input_path", "output_file", "original_bytes", "error"]) \
                 .astype({"original_bytes": "Int64"})
 
-    return files.select("path", "output_file").mapInPandas(run, COMPRESSED).checkpoint()
+    return session.materialize(files.select("path", "output_file").mapInPandas(run, COMPRESSED), "compressed")
 
 
 def bulk_decompress(spark: SparkSession, pattern: str, output_dir: str, chunk_bytes: int = 1 << 22
@@ -168,4 +168,4 @@ def bulk_decompress(spark: SparkSession, pattern: str, output_dir: str, chunk_by
                     rows.append((path, None, False, f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=["input_file", "output_file", "ok", "error"])
 
-    return files.select("path").mapInPandas(run, DECOMPRESSED).checkpoint()
+    return session.materialize(files.select("path").mapInPandas(run, DECOMPRESSED), "decompressed")

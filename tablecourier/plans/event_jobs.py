@@ -116,7 +116,7 @@ def run_quarantine(spark: SparkSession, messages: DataFrame, kept_dir: str, quar
     """Write kept rows and quarantined rows (no key, repeated key) to separate outputs."""
     judged = E.quarantine_bad_keys(messages).join(
         messages.select("message_id", "publish_time", "payload").dropDuplicates(["message_id"]), "message_id")
-    judged = judged.checkpoint()
+    judged = session.materialize(judged, "quarantine")
     judged.where("outcome = 'ok'").write.mode("append").parquet(kept_dir)
     judged.where("outcome <> 'ok'").write.mode("append").parquet(quarantine_dir)
 

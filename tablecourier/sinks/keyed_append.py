@@ -79,8 +79,8 @@ def insert_new(target, rows: DataFrame, key: list[str], columns: list[str],
                attempts: int = 5, backoff_seconds: float = 5.0) -> DataFrame:
     """Append rows whose key the target lacks; returns the rows whose key it already held.
 
-    The already-present rows are pinned with a reliable checkpoint before anything is
-    written. Each attempt re-reads the target's keys, so rows a failed attempt did
+    The already-present rows are written to the checkpoint folder before anything
+    is appended. Each attempt re-reads the target's keys, so rows a failed attempt did
     write are not written again. Raises the last error after ``attempts`` failures.
     """
 
@@ -89,7 +89,7 @@ def insert_new(target, rows: DataFrame, key: list[str], columns: list[str],
         cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(have[k]) for k in key])
         return rows.join(have, cond, how)
 
-    present = against_target("left_semi").checkpoint()
+    present = session.materialize(against_target("left_semi"), "present")
     last = None
     for i in range(attempts):
         try:

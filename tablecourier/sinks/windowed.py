@@ -81,8 +81,8 @@ def write_windowed(df: DataFrame, time_col: str, duration: str, base_dir: str,
     ``text`` writes ``text_column`` as UTF-8 lines; ``avro`` writes every other column
     as a record of ``avro_schema`` (deflate). One task writes each (window, shard)
     file, first under a temporary name, then moves it into place, so a retried task
-    leaves exactly one complete file. The manifest is checkpointed, so files are
-    written once.
+    leaves exactly one complete file. The manifest is written to the checkpoint folder, so
+    files are written once.
     """
     secs = parse_duration(duration)
     if num_shards < 1:
@@ -131,7 +131,7 @@ def write_windowed(df: DataFrame, time_col: str, duration: str, base_dir: str,
 
     manifest = staged.repartition("_wend", "_shard").sortWithinPartitions("_wend", "_shard") \
         .mapInPandas(write, MANIFEST)
-    return manifest.checkpoint()
+    return session.materialize(manifest, "window-files")
 
 
 def _arrow_fs(uri: str):

@@ -45,7 +45,7 @@ def stream_messages_to_log_collector(
             passed = batch
         events = log_events(passed)
         rendered = render_log_event(events).persist()
-        sent = deliver_batches(rendered, batch_count, parallelism, sender).checkpoint()
+        sent = session.materialize(deliver_batches(rendered, batch_count, parallelism, sender), "sent")
         rejected_events(sent, rendered).write.mode("overwrite").parquet(f"{dead}/rejected")
         ok_ids = sent.where((F.col("status") >= 200) & (F.col("status") < 300)) \
             .select(F.explode("event_ids").alias("message_id"))

@@ -104,3 +104,37 @@ def test_person_inserts_reject_repeats_and_replays(spark):
                              available_now=True, backoff_seconds=0)
     q.awaitTermination()
     assert target.read().count() == 2
+
+
+def test_log_collector_sends_each_event_once(spark, sf0001, tmp_path):
+    import json
+    import uuid
+
+    from tablecourier.streaming.log_collector import stream_messages_to_log_collector
+
+    from .brute import distinct
+    from .helpers import rows
+
+    out = str(tmp_path)
+
+    def sender(body):
+        with open(os.path.join(out, uuid.uuid4().hex), "w", encoding="utf-8") as f:
+            f.write(body)
+        return 200
+
+    root = session.scratch_path(spark, "t-collector")
+    q = stream_messages_to_log_collector(spark, f"{sf0001}/json_messages*.parquet", f"{root}/got",
+                                         f"{root}/dead", f"{root}/ckpt", sender=sender, available_now=True)
+    q.awaitTermination()
+    dec = json.JSONDecoder()
+    sent = 0
+    for name in os.listdir(out):
+        body = open(os.path.join(out, name), encoding="utf-8").read()
+        i, n = 0, 0
+        while i < len(body):
+            _, i = dec.raw_decode(body, i)
+            n += 1
+        assert 1 <= n <= 10
+        sent += n
+    assert sent == len(distinct(rows(sf0001, "json_messages")))
+    assert spark.read.parquet(f"{root}/got").count() == sent
