@@ -20,18 +20,16 @@ def data_root() -> str:
 def spark():
     from pyspark.sql import SparkSession
 
-    ckpt = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s = (
         SparkSession.builder.master("local[4]")
         .appName("tablecourier-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", ckpt)
         .getOrCreate()
     )
     if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(ckpt)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
