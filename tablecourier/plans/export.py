@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablecourier import session
+from tablecourier.functions import timestamps
 from tablecourier.spec import ColumnSpec, TableSpec, find_table, related_closure
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -87,8 +88,7 @@ def avro_schema(spec: TableSpec, timestamp_mode: str = "string") -> dict:
 
 def utc_text(spark: SparkSession, ts: Column, pattern: str) -> Column:
     """Render a timestamp in UTC whatever the session time zone."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.date_format(F.to_utc_timestamp(ts, tz), pattern)
+    return timestamps.utc_text(ts, pattern, spark)
 
 
 def _encode(spark: SparkSession, c: ColumnSpec, timestamp_mode: str, table: str) -> Column:
