@@ -52,12 +52,15 @@ def test_file_stream_resumes_without_reapplying(spark):
     assert first["K1"].cas_dsc_tx == "second" and first["K0"].cas_dsc_tx == "x"
     assert spark.read.parquet(root + "/rej").count() == 2
     _land(root + "/in", "d2/c.csv", ["1,2,3,4,third,5,6,7,L,8,K2"], dt.datetime(2026, 1, 4, tzinfo=dt.timezone.utc))
-    q = stream_files_to_table(spark, pattern, store, root + "/ckpt", clock=clock, available_now=True)
+    q = stream_files_to_table(spark, pattern, store, root + "/ckpt", clock=clock, available_now=True,
+                              compact_every=1)
     q.awaitTermination()
     second = {r.ail_loc_cd: r for r in store.read("shelf_slots", SHELF_KEY).collect()}
     assert second["K1"].t == first["K1"].t and second["K2"].cas_dsc_tx == "third"
     batches = [n for n in session.list_names(spark, root + "/db/shelf_slots/changes") if n.startswith("batch=")]
     assert len(batches) == 2
+    bases = session.list_names(spark, root + "/db/shelf_slots/base")
+    assert "v=000000000001" in bases
     store.compact("shelf_slots", SHELF_KEY)
     assert {r.ail_loc_cd for r in store.read("shelf_slots", SHELF_KEY).collect()} == {"K0", "K1", "K2"}
 
