@@ -94,7 +94,3 @@ def member_string(obj: Column, name: str) -> Column:
 def is_json_integer(v: Column) -> Column:
     """A JSON number written without fraction or exponent that fits 64 bits."""
     return F.schema_of_variant(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-
-
-def to_json_text(obj: Column) -> Column:
-    return F.to_json(obj)

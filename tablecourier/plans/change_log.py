@@ -9,7 +9,6 @@ and the write metrics.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablecourier.operators import changes as C
 from tablecourier.shelf import SHELF_COLUMNS
