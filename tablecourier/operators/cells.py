@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecourier import session
+
 CELL = T.StructType([
     T.StructField("family", T.StringType()),
     T.StructField("qualifier", T.BinaryType()),
@@ -55,6 +57,7 @@ def rows_to_cells(rows: DataFrame, key_columns: list[str], family: str = "defaul
     """One row per cell: ``row_key`` (key values joined by '#'), ``chunk``, family,
     qualifier (column name) and value. With ``cells_per_mutation`` n > 0, the cells of a
     row are numbered in column order and chunk = position div n; else chunk is 0."""
+    session.ship_package(rows.sparkSession)
     others = [c for c in rows.columns if c not in key_columns]
     cells = F.array(*[F.struct(F.lit(c).alias("qualifier"), value_bytes(F.col(c), rows.schema[c].dataType)
                                .alias("value")) for c in others])
