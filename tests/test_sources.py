@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecourier import session
 from tablecourier.plans.change_log import run_change_log
@@ -58,3 +59,23 @@ def test_change_log_runner_modes(spark, sf0001):
     if m.transactions_failed:
         with pytest.raises(RuntimeError, match="failed at change"):
             run_change_log(spark, base, log, session.scratch_path(spark, "t-runner"), fail_fast=True)
+
+
+def test_line_order_across_file_splits(spark):
+    root = session.scratch_path(spark, "t-splits")
+    lines = [f"line-{i:05d}," + "x" * (i % 37) for i in range(3000)]
+    _write(root, "big.txt", ("\n".join(lines) + "\n").encode("utf-8"))
+    _write(root, "small.txt", b"head\nbody\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        scanned = text_scan(spark, root + "/*.txt")
+        big = [r.line for r in scanned.where(F.col("file_path").endswith("big.txt"))
+               .orderBy("_block", "_row").collect()]
+        assert big == lines
+        assert scanned.select("_block").distinct().count() > 10
+        rest = skip_first_line(scanned)
+        assert rest.count() == len(lines) - 1 + 1
+        assert rest.where(F.col("line").isin("line-00000,", "head")).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
