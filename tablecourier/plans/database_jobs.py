@@ -83,3 +83,20 @@ def export_table_csv_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 GENERATED_COLUMNS_SQL = "SELECT ail_loc_cd, store_no * 100 + ail_no AS aisle_ref FROM shelf_slots"
+
+
+# Reference SQL: rows exported per table.
+EXPORT_DATABASE_SQL = """
+SELECT 'stores' AS table_name, count(*) AS row_count FROM stores
+UNION ALL SELECT 'aisles', count(*) FROM aisles
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'shelf_slots', count(*) FROM shelf_slots
+"""
+
+# Reference SQL: choosing aisles exports aisles and its parent stores; the rest schema-only.
+EXPORT_TABLE_SUBSET_SQL = """
+SELECT 'stores' AS table_name, 'data' AS mode, count(*) AS row_count FROM stores
+UNION ALL SELECT 'aisles', 'data', count(*) FROM aisles
+UNION ALL SELECT 'products', 'schema_only', 0::BIGINT
+UNION ALL SELECT 'shelf_slots', 'schema_only', 0::BIGINT
+"""

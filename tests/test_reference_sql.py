@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tablecourier.plans import change_log as CL
+from tablecourier.plans import database_jobs as DJ
 from tablecourier.plans import feed_jobs as FJ
+from tablecourier.plans import message_jobs as MJ
 from tablecourier.plans import shelf_reads as R
 
 from .compare import assert_same
@@ -23,6 +25,11 @@ CASES = [
     (CL.upsert_job, CL.UPSERT_ORACLE_SQL),
     (CL.insert_job, CL.INSERT_SQL),
     (FJ.word_count_job, FJ.WORD_COUNT_SQL),
+    (MJ.archive_messages_job, MJ.ARCHIVE_MESSAGES_SQL),
+    (MJ.filter_by_attribute_job, MJ.FILTER_BY_ATTRIBUTE_SQL),
+    (DJ.export_database_job, DJ.EXPORT_DATABASE_SQL),
+    (DJ.export_table_subset_job, DJ.EXPORT_TABLE_SUBSET_SQL),
+    (DJ.generated_columns_job, DJ.GENERATED_COLUMNS_SQL),
 ]
 
 
