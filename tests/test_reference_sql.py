@@ -27,6 +27,7 @@ CASES = [
     (FJ.word_count_job, FJ.WORD_COUNT_SQL),
     (MJ.archive_messages_job, MJ.ARCHIVE_MESSAGES_SQL),
     (MJ.filter_by_attribute_job, MJ.FILTER_BY_ATTRIBUTE_SQL),
+    (MJ.stream_text_to_jdbc_job, MJ.STREAM_TEXT_TO_JDBC_SQL),
     (DJ.export_database_job, DJ.EXPORT_DATABASE_SQL),
     (DJ.export_table_subset_job, DJ.EXPORT_TABLE_SUBSET_SQL),
     (DJ.generated_columns_job, DJ.GENERATED_COLUMNS_SQL),
