@@ -96,3 +96,20 @@ def test_filter_by_attribute_full_match(spark):
                                              T.StructField("attributes", T.MapType(T.StringType(), T.StringType()))]))
     assert [r.message_id for r in M.filter_by_attribute(df, "schema", r"slot\.v2").collect()] == ["1"]
     assert M.filter_by_attribute(df, None, None).count() == 5
+
+
+def test_avro_inserts_first_record_per_uuid(spark, sf001):
+    msgs = {}
+    for r in rows(sf001, "avro_messages"):
+        msgs.setdefault(r["message_id"], r)
+    want = {}
+    for r in sorted(msgs.values(), key=lambda r: (r["publish_time"], r["message_id"])):
+        try:
+            _, recs = read_container(r["payload"])
+        except (AvroError, UnicodeDecodeError):
+            continue
+        for rec in recs:
+            if rec.get("uuid") is not None and rec["uuid"] not in want:
+                want[rec["uuid"]] = rec.get("CommitTimestamp")
+    got = {r.uuid: r.commit_timestamp for r in M.stream_avro_to_jdbc_job(spark, sf001).collect()}
+    assert got == want
