@@ -116,3 +116,38 @@ def reject_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array(*[F.lit(c) for c in FEED_COLUMNS])
     return rejects.groupBy("file_path", "field").agg(F.count("*").alias("lines")).select(
         "file_path", "field", F.element_at(names, F.col("field")).alias("column"), "lines")
+
+
+def _feed_parse_rejects_sql() -> str:
+    from tablecourier.functions.text import ASCII_VALUES, NON_ASCII_DIGITS
+
+    checks = []
+    for i in range(1, 12):
+        missing = f"{i} > n"
+        if i in (1, 2, 3, 4, 7, 8, 10):
+            bad = (f"{missing} OR NOT coalesce(regexp_full_match(tr[{i}], '[+-]?[0-9]+') "
+                   f"AND TRY_CAST(tr[{i}] AS BIGINT) IS NOT NULL, false)")
+        else:
+            bad = missing
+        checks.append(f"CASE WHEN {bad} THEN {i} END")
+    return f"""
+WITH l AS (
+  SELECT file_path, line_no, line,
+         CASE WHEN line_no = 1 AND starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS t
+  FROM feed_lines
+), p AS (
+  SELECT file_path, line_no, line, string_split(regexp_replace(t, ',+$', ''), ',') AS parts FROM l
+), f AS (
+  SELECT file_path, line_no, line, len(parts) AS n,
+         list_transform(parts, lambda x: translate(regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'),
+                                                    '{NON_ASCII_DIGITS}', '{ASCII_VALUES}')) AS tr
+  FROM p
+), v AS (
+  SELECT file_path, line_no, line, coalesce({", ".join(checks)}) AS field FROM f
+)
+SELECT file_path, line_no, line, field::INTEGER AS field FROM v WHERE field IS NOT NULL
+"""
+
+
+# Reference SQL for the lenient feed rules: lines dropped and their first failing field.
+FEED_PARSE_REJECTS_SQL = _feed_parse_rejects_sql()
