@@ -151,3 +151,10 @@ SELECT file_path, line_no, line, field::INTEGER AS field FROM v WHERE field IS N
 
 # Reference SQL for the lenient feed rules: lines dropped and their first failing field.
 FEED_PARSE_REJECTS_SQL = _feed_parse_rejects_sql()
+
+# Reference SQL: dropped lines per file and failing field.
+REJECT_SUMMARY_SQL = f"""
+WITH r AS ({FEED_PARSE_REJECTS_SQL})
+SELECT file_path, field, {[c for c in FEED_COLUMNS]}[field] AS "column", count(*) AS lines
+FROM r GROUP BY file_path, field
+"""

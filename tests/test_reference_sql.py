@@ -26,6 +26,7 @@ CASES = [
     (CL.insert_job, CL.INSERT_SQL),
     (FJ.word_count_job, FJ.WORD_COUNT_SQL),
     (FJ.feed_parse_rejects_job, FJ.FEED_PARSE_REJECTS_SQL),
+    (FJ.reject_summary_job, FJ.REJECT_SUMMARY_SQL),
     (MJ.archive_messages_job, MJ.ARCHIVE_MESSAGES_SQL),
     (MJ.filter_by_attribute_job, MJ.FILTER_BY_ATTRIBUTE_SQL),
     (MJ.stream_text_to_jdbc_job, MJ.STREAM_TEXT_TO_JDBC_SQL),
