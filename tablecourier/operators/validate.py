@@ -153,3 +153,25 @@ def _union(parts: list[DataFrame], schema: str, db: dict[str, DataFrame]) -> Dat
         spark = next(iter(db.values())).sparkSession
         return spark.createDataFrame([], schema)
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def diff_details(one: DataFrame, two: DataFrame, key: list[str]) -> DataFrame:
+    """Per mismatched key: ``kind`` (missing_in_two, missing_in_one, repeated, differs) and,
+    for ``differs``, the sorted names of the columns whose values differ. One aggregation
+    over both copies; nulls equal nulls."""
+    cols = [c for c in one.columns if c not in key]
+    both = one.select(*key, *cols, F.lit(1).alias("_side")).unionByName(
+        two.select(*key, *cols, F.lit(2).alias("_side")))
+    row = F.struct(*[F.col(c) for c in cols])
+    g = both.groupBy(*key).agg(
+        F.count_if(F.col("_side") == 1).alias("_n1"), F.count_if(F.col("_side") == 2).alias("_n2"),
+        F.first(F.when(F.col("_side") == 1, row), ignorenulls=True).alias("_a"),
+        F.first(F.when(F.col("_side") == 2, row), ignorenulls=True).alias("_b"))
+    changed = F.array_sort(F.array_compact(F.array(*[
+        F.when(~F.col(f"_a.{c}").eqNullSafe(F.col(f"_b.{c}")), F.lit(c)) for c in cols])))
+    kind = (F.when(F.col("_n2") == 0, "missing_in_two").when(F.col("_n1") == 0, "missing_in_one")
+            .when((F.col("_n1") > 1) | (F.col("_n2") > 1), "repeated")
+            .when(F.size(changed) > 0, "differs"))
+    out = g.select(*key, kind.alias("kind"),
+                   F.when(kind == "differs", changed).otherwise(F.array().cast("array<string>")).alias("columns"))
+    return out.where(F.col("kind").isNotNull())

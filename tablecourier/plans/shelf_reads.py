@@ -193,3 +193,33 @@ WHERE store_no NOT IN (SELECT store_no FROM doomed)
 UNION ALL
 SELECT 'aisles', store_no, ail_no FROM aisles WHERE store_no NOT IN (SELECT store_no FROM doomed)
 """
+
+
+def diff_details_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each key of the shelf table and its replica mismatches: missing, repeated or
+    which columns differ."""
+    from tablecourier.operators.validate import diff_details
+
+    return diff_details(_t(spark, folder, "shelf_slots"), _t(spark, folder, "slot_replica"), [SHELF_KEY])
+
+
+_DIFF_COLS = ["store_no", "com_cd_y", "con_upc_no_y", "cas_upc_no", "cas_dsc_tx", "shf_alc_qy", "shf_no",
+              "shf_min_qy", "ail_orn_cd", "ail_no", "t"]
+
+# Reference SQL: per mismatched key, how it mismatches and which columns differ.
+DIFF_DETAILS_SQL = """
+WITH a AS (SELECT ail_loc_cd, count(*) AS n, any_value(row({cols})) AS r FROM shelf_slots GROUP BY 1),
+b AS (SELECT ail_loc_cd, count(*) AS n, any_value(row({cols})) AS r FROM slot_replica GROUP BY 1),
+j AS (SELECT coalesce(a.ail_loc_cd, b.ail_loc_cd) AS ail_loc_cd, coalesce(a.n, 0) AS n1, coalesce(b.n, 0) AS n2,
+             a.r AS ra, b.r AS rb
+      FROM a FULL OUTER JOIN b ON a.ail_loc_cd IS NOT DISTINCT FROM b.ail_loc_cd),
+k AS (SELECT ail_loc_cd, CASE WHEN n2 = 0 THEN 'missing_in_two' WHEN n1 = 0 THEN 'missing_in_one'
+                              WHEN n1 > 1 OR n2 > 1 THEN 'repeated'
+                              WHEN ra IS DISTINCT FROM rb THEN 'differs' END AS kind,
+             list_sort(list_filter([{diffs}], lambda x: x IS NOT NULL)) AS changed
+      FROM j)
+SELECT ail_loc_cd, kind, CASE WHEN kind = 'differs' THEN changed ELSE []::VARCHAR[] END AS columns
+FROM k WHERE kind IS NOT NULL
+""".format(cols=", ".join(_DIFF_COLS),
+           diffs=", ".join(f"CASE WHEN struct_extract(ra, {i + 1}) IS DISTINCT FROM struct_extract(rb, {i + 1}) "
+                           f"THEN '{c}' END" for i, c in enumerate(_DIFF_COLS)))

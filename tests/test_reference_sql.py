@@ -18,6 +18,7 @@ CASES = [
     (R.sql_query_scan_job, R.SLOTS_PER_STORE_SQL),
     (R.multi_table_scan_job, R.MULTI_TABLE_SCAN_SQL),
     (R.diff_databases_job, R.DIFF_DATABASES_SQL),
+    (R.diff_details_job, R.DIFF_DETAILS_SQL),
     (R.check_references_job, R.CHECK_REFERENCES_SQL),
     (R.check_unique_job, R.CHECK_UNIQUE_SQL),
     (R.check_rows_job, R.CHECK_ROWS_SQL),
@@ -41,3 +42,8 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), path, sql)
+
+
+def test_diff_details_count_matches_mismatches(spark, sf001):
+    n = R.diff_databases_job(spark, sf001).first().mismatches
+    assert R.diff_details_job(spark, sf001).count() == n
