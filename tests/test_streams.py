@@ -141,3 +141,20 @@ def test_log_collector_sends_each_event_once(spark, sf0001, tmp_path):
         sent += n
     assert sent == len(distinct(rows(sf0001, "json_messages")))
     assert spark.read.parquet(f"{root}/got").count() == sent
+
+
+def test_file_stream_result_does_not_depend_on_batches(spark):
+    root = session.scratch_path(spark, "t-batches")
+    # Made-up feed files landing one minute apart, all updating the same key.
+    for i in range(5):
+        _land(root + "/in", f"d/f{i}.csv", [f"1,2,3,4,v{i},5,6,7,L,8,K", f"1,2,3,4,w{i},5,6,7,L,8,K{i}"],
+              dt.datetime(2026, 1, 2, 0, i, tzinfo=dt.timezone.utc))
+    out = {}
+    for per in (1, None):
+        store = KeyedStore(spark, f"{root}/db{per}")
+        store.create("shelf_slots", spark.createDataFrame([], SHELF_SCHEMA))
+        q = stream_files_to_table(spark, root + "/in/*/*.csv", store, f"{root}/ckpt{per}", clock=clock,
+                                  available_now=True, max_files_per_trigger=per)
+        q.awaitTermination()
+        out[per] = {r.ail_loc_cd: r.cas_dsc_tx for r in store.read("shelf_slots", SHELF_KEY).collect()}
+    assert out[1] == out[None] and out[1]["K"] == "v4"
