@@ -54,7 +54,7 @@ def deliver_batches(rendered: DataFrame, batch_count: int = 10, parallelism: int
         raise ValueError("batch count and parallelism must be positive")
     session.ship_package(rendered.sparkSession)
     spread = rendered.select(F.col(id_column).cast("string").alias("_id"), "json") \
-        .repartition(parallelism, "_id").sortWithinPartitions("_id")
+        .repartition(parallelism, "_id")
 
     def send(batches):
         from pyspark import TaskContext
