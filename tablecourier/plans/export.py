@@ -229,5 +229,5 @@ def export_table_csv(spark: SparkSession, rows: DataFrame, spec: TableSpec, outp
     lines.write.mode("overwrite").text(f"{output_prefix}csv")
     schema = {c.name: c.base_type if not c.is_array else f"ARRAY<{c.base_type}>"
               for c in spec.columns if c.generated is None}
-    session.write_text(spark, f"{output_prefix}schema", json.dumps(schema))
+    session.write_text(spark, f"{output_prefix}schema", json.dumps(schema, separators=(",", ":")))
     return spark.read.text(f"{output_prefix}csv").select(F.col("value").alias("line"))
