@@ -63,13 +63,14 @@ def unpack_containers(messages: DataFrame, payload: str = "payload") -> DataFram
 
 def explode_avro_messages(messages: DataFrame, picks: dict[str, tuple[str, T.DataType]]
                           ) -> tuple[DataFrame, DataFrame]:
-    """(records with picked fields, unreadable payloads). ``picks`` maps an output column
-    to (Avro field name, Spark type)."""
+    """(records with picked fields, unreadable messages with their error and original
+    columns). ``picks`` maps an output column to (Avro field name, Spark type)."""
     u = unpack_containers(messages)
     rows = u.where(F.col("error").isNull()).select(
         "message_id", "position",
         *[F.col("fields").getItem(name).cast(t).alias(col) for col, (name, t) in picks.items()])
-    bad = u.where(F.col("error").isNotNull()).select("message_id", "error")
+    bad = u.where(F.col("error").isNotNull()).select("message_id", "error").join(
+        messages.dropDuplicates(["message_id"]), "message_id")
     return rows, bad
 
 

@@ -118,3 +118,28 @@ def test_batched_delivery_laws(spark, sf001):
     assert sum(r.events for r in sent) == total
     assert all(1 <= r.events <= 10 for r in sent)
     assert len({r.batch_id for r in sent}) == len(sent)
+
+
+def test_failing_script_fails_the_job(spark, tmp_path):
+    from tablecourier.operators.udf import script_flat_map
+
+    script = tmp_path / "broken.py"
+    script.write_text("import sys\nsys.exit(3)\n")
+    df = spark.createDataFrame([("1", '{"a":1}')], "message_id string, payload string")
+    with pytest.raises(Exception, match="exited with 3"):
+        script_flat_map(df, "payload", str(script), "message_id").collect()
+
+
+def test_rejected_batches_come_back_with_status(spark, sf0001):
+    from tablecourier.operators.delivery import delivery_counts, deliver_batches, rejected_events, render_log_event
+    from tablecourier.operators.events import log_events
+
+    def picky(body):
+        return 503 if '"probe"' in body else 200
+
+    rendered = render_log_event(log_events(spark.read.parquet(f"{sf0001}/json_messages.parquet")))
+    sent = deliver_batches(rendered, 10, 4, picky)
+    bad = rejected_events(sent, rendered).collect()
+    counts = delivery_counts(sent).first()
+    assert counts.batches_failed > 0 and all(r.status == 503 for r in bad)
+    assert counts.events_failed == len(bad) and counts.events_sent + counts.events_failed == rendered.count()
