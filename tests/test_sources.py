@@ -79,3 +79,21 @@ def test_line_order_across_file_splits(spark):
         assert rest.where(F.col("line").isin("line-00000,", "head")).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_one_shot_load_fails_fast_or_reports(spark):
+    import datetime as dt
+
+    from tablecourier.plans.feed_jobs import load_files_to_table
+    from tablecourier.shelf import SHELF_SCHEMA
+
+    root = session.scratch_path(spark, "t-load")
+    # Made-up feed files: line 1 is always skipped; a short line and a repeated key fail.
+    _write(root, "a.csv", b"HEADER\n1,2,3,4,d,5,6,7,L,8,K1\n1,2,3\n1,2,3,4,e,5,6,7,L,8,K1\n")
+    shelf = spark.createDataFrame([], SHELF_SCHEMA)
+    when = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    with pytest.raises(RuntimeError, match="too_few_fields"):
+        load_files_to_table(spark, root + "/*.csv", shelf, when)
+    inserted, failed = load_files_to_table(spark, root + "/*.csv", shelf, when, fail_fast=False)
+    assert [(r.ail_loc_cd, r.cas_dsc_tx) for r in inserted.collect()] == [("K1", "d")]
+    assert sorted(r.reason for r in failed.collect()) == ["key_inserted_earlier", "too_few_fields"]
