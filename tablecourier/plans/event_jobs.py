@@ -136,3 +136,8 @@ def batched_event_delivery_job(spark: SparkSession, folder: str) -> DataFrame:
     events = E.log_events(_messages(spark, folder))
     sent = deliver_batches(render_log_event(events), batch_count=10, parallelism=4)
     return sent.select("batch_id", "events", "body")
+
+
+def signature_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct event documents share each nested type signature (schema drift)."""
+    return E.signature_counts(_messages(spark, folder))

@@ -143,3 +143,10 @@ def test_rejected_batches_come_back_with_status(spark, sf0001):
     counts = delivery_counts(sent).first()
     assert counts.batches_failed > 0 and all(r.status == 503 for r in bad)
     assert counts.events_failed == len(bad) and counts.events_sent + counts.events_failed == rendered.count()
+
+
+def test_signature_counts_cover_single_value_documents(spark, sf0001):
+    got = J.signature_counts_job(spark, sf0001).collect()
+    want = sum(1 for r in distinct(rows(sf0001, "json_messages"))
+               if values(r["payload"]) is not None and len(values(r["payload"])) == 1)
+    assert sum(r.documents for r in got) == want
