@@ -243,8 +243,15 @@ def import_database(spark: SparkSession, export_dir: str, target: FolderDatabase
         stored = [c for c in spec.columns if c.generated is None]
         load_rows(target, spec, data.select(*[_decode(c) for c in stored]))
     db = {n: target.read(n) for n in specs}
-    counts = spark.createDataFrame([(n, db[n].count()) for n in sorted(specs)],
-                                   "table_name string, row_count bigint")
+    parts = [db[n].select(F.lit(n).alias("table_name")) for n in sorted(specs)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    names = spark.createDataFrame([(n,) for n in sorted(specs)], "table_name string")
+    grouped = union.groupBy("table_name").agg(F.count("*").alias("row_count"))
+    counts = session.materialize(names.join(grouped, "table_name", "left").select(
+        "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")),
+        "import-counts")
     return ImportReport(counts, statuses, check_references(db, specs), check_unique(db, specs),
                         check_rows(db, specs, rules_from_spec(specs)))
 
