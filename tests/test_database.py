@@ -155,3 +155,16 @@ def test_bad_cell_fails_csv_import(spark):
     import_csv(spark, f"{root}/m.json", target)
     assert sorted((r.id, r.name) for r in target.read("t").collect()) == [
         (1, "a"), (2, ""), (3, None), (4, "")]
+
+
+def test_empty_table_round_trip(spark, sf0001):
+    db = load_database(spark, sf0001)
+    db["products"] = db["products"].limit(0)
+    out = session.scratch_path(spark, "t-empty")
+    export_database(spark, db, SHELF_DATABASE, out)
+    files = session.read_json(spark, f"{out}/products-manifest.json")["files"]
+    assert len(files) >= 1
+    assert spec_from_avro(embedded_schema(spark, f"{out}/{files[0]['name']}")) == SHELF_DATABASE["products"]
+    report = import_database(spark, out, FolderDatabase(spark, session.scratch_path(spark, "t-empty-db")))
+    counts = {r.table_name: r.row_count for r in report.counts.collect()}
+    assert counts["products"] == 0 and counts["stores"] == len(rows(sf0001, "stores"))
