@@ -8,44 +8,34 @@ others leave at once, without a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecourier import session
+from tablecourier.llm.membership import mark_keys, with_possible
 
-BITS_PER_BUCKET = 32768
 
-
-def find_copies(docs: DataFrame, prefix_chars: int = 256, filter_slots: int = 1 << 26) -> DataFrame:
+def find_copies(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     """Return ``docs`` with ``keep_id``, ``group_size`` and ``kept``.
 
     Null text counts as empty. Of equal texts the row with the largest ``doc_id`` stays;
     of rows that also share that ``doc_id``, one. A null ``doc_id`` ranks below all others.
     Columns of ``docs`` that have one of the three names are replaced. An empty table
     gives an empty result.
-
-    ``filter_slots`` bounds the bitmap (one bit each, 8 MiB by default). More documents
-    with a candidate copy than slots only mean more full hashes, never another result.
     """
     text = F.coalesce(F.col("row.text"), F.lit(""))
     rows = docs.drop("keep_id", "group_size", "kept").select(F.struct("*").alias("row"))
-    keyed = rows.select("row", F.octet_length(text).alias("size"),
-                        F.xxhash64(F.substring(text, 1, prefix_chars)).alias("prefix"))
-    slot = F.pmod(F.xxhash64("size", "prefix"), F.lit(filter_slots))
-    # bitmap buckets count from 1, bit positions from 0
-    marked = (keyed.groupBy("size", "prefix").count().where("count > 1").select(slot.alias("slot"))
-              .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
-    marked = F.broadcast(session.materialize(marked, "copy-candidates"))
-    keyed = (keyed.withColumn("slot", slot).withColumn("bucket", F.bitmap_bucket_number("slot"))
-             .join(marked, "bucket", "left").withColumn("candidate", _bit("bits", F.bitmap_bit_position("slot"))))
-    single = keyed.where(~F.col("candidate")).select(
+    rows = rows.select("row", F.octet_length(text).alias("size"),
+                       F.xxhash64(F.substring(text, 1, prefix_chars)).alias("prefix"))
+    repeated = rows.groupBy("size", "prefix").count().where("count > 1")
+    rows = with_possible(rows, mark_keys(repeated, ["size", "prefix"]), ["size", "prefix"])
+    single = rows.where("not possible").select(
         "row.*", F.col("row.doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"))
 
     hashed = session.materialize(
-        keyed.where("candidate").select("row", "size", "prefix", F.sha2(text, 256).alias("full"),
-                                        F.monotonically_increasing_id().alias("place")), "copy-rows")
+        rows.where("possible").select("row", "size", "prefix", F.sha2(text, 256).alias("full"),
+                                      F.monotonically_increasing_id().alias("place")), "copy-rows")
     groups = session.materialize(
         hashed.groupBy("size", "prefix", "full")
         .agg(F.max(F.struct("row.doc_id", "place")).alias("best"), F.count("*").alias("group_size")), "copy-groups")
@@ -56,12 +46,6 @@ def find_copies(docs: DataFrame, prefix_chars: int = 256, filter_slots: int = 1
     return single.unionByName(compared)
 
 
-def _bit(bits: str, position: Column) -> Column:
-    """Whether a bit is set in a bitmap; false without a bitmap."""
-    byte = F.conv(F.hex(F.substring(F.col(bits), (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
-
-
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Keep one row of each text, with the columns of ``docs``."""
     return find_copies(docs).where("kept").select(*docs.columns)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablecourier import session
 from tablecourier.llm.components import connected_components
+from tablecourier.llm.membership import drop_matches
 from tablecourier.llm.words import slices, split_words
 
 CELLS, BAND = 3, 1.5
@@ -186,7 +187,7 @@ def keep_one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     """Keep the document with the least ``doc_id`` of each group, with the columns of ``docs``."""
     groups = group_similar(docs, words, percent)
     gone = session.materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "similar-texts")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return drop_matches(docs, gone, ["doc_id"])
 
 
 def similar_texts_job(spark: SparkSession, folder: str) -> DataFrame:
