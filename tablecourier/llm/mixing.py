@@ -93,7 +93,8 @@ def mix_blocks(docs: DataFrame, size: Column, block_words: int = 256, shards: in
         kept.append(F.array_join(F.slice("all_words", (first + 1).cast("int"), (end - first).cast("int")), "")
                     .alias("piece"))
     pieces = pieces.select(*kept)
-    return placed, pieces.join(_draw_slots(targets, shards, seed), ["place", "block"])
+    # slots come from few rows but are many: without the hint Spark takes them for a small table
+    return placed, pieces.join(_draw_slots(targets, shards, seed).hint("shuffle_merge"), ["place", "block"])
 
 
 def _ties(docs: DataFrame) -> list[Column]:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from tablecourier import session
 from tablecourier.llm.components import connected_components
-from tablecourier.llm.membership import drop_matches
+from tablecourier.llm.membership import drop_matches, mark_keys, with_possible
 from tablecourier.llm.words import slices, split_words
 
-CELLS, BAND = 3, 1.5
+CELLS, BAND = 2, 1.5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -129,30 +129,38 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     """
     session.ship_package(docs.sparkSession)
     described = session.materialize(describe_sets(docs, words, percent), "shingle-sets")
-    linkable = described.where("n > 0 and doc_id is not null")
-    distinct = session.materialize(linkable.groupBy("n", "one", "two").agg(
-        F.min(F.struct("doc_id", "signed")).alias("first")), "distinct-sets").select("n", "one", "two", "first.*")
-    signed = distinct.select("doc_id", F.explode("signed").alias("signature"))
-    shared = session.materialize(signed.groupBy("signature").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                                 .where("low < high").select("signature"), "shared-signatures")
-    # members are few from here on: only those that share a signature
+    linkable = described.where("n > 0 and doc_id is not null").select("doc_id", "n", "one", "two")
+    distinct = session.materialize(linkable.groupBy("n", "one", "two").agg(F.min("doc_id").alias("first")), "distinct-sets")
+    copies = session.materialize(linkable.join(distinct, ["n", "one", "two"]).where("doc_id <> first")
+                                 .select("doc_id", "one", "two"), "equal-sets")
+    signed = drop_matches(described.where("n > 0 and doc_id is not null"), copies, ["doc_id", "one", "two"]).select(
+        "doc_id", "n", F.explode("signed").alias("signature"))
+    shared = session.materialize(signed.groupBy("signature").count().where("count > 1").select("signature"), "shared-signatures")
+    signed = with_possible(signed, mark_keys(shared, ["signature"]), ["signature"]).where("possible").drop("possible")
     members = session.materialize(signed.join(shared, "signature"), "signature-members")
-    texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    compared = session.materialize(members.select("doc_id").distinct(), "compared")
+    texts = _only(docs.select("doc_id", "text"), compared)
     sets = session.materialize(read_sets(texts, words), "compared-sets")
     found = _compare(members, sets, percent)
-    same = distinct.join(found, distinct["doc_id"] == found["node"], "left").select(
-        "n", "one", "two", F.coalesce("component", "doc_id").alias("component_id"))
+    same = distinct.join(found, distinct["first"] == found["node"], "left").select(
+        "n", "one", "two", F.coalesce("component", "first").alias("component_id"))
     same = session.materialize(same, "set-components")
     return described.join(same, ["n", "one", "two"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
+def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of the ids, shuffling few others."""
+    return with_possible(rows, mark_keys(ids, ["doc_id"]), ["doc_id"]).where("possible").drop("possible").join(
+        ids, "doc_id", "left_semi")
+
+
 def _compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components (``node``, ``component``) among groups of ``signature``, ``doc_id``.
 
     Each round takes some members of every open group as hubs, at first one and then up
-    to twice as many as before, and compares them with the members outside their
+    to eight times as many as before, and compares them with the members outside their
     component. Then those hubs leave. A group closes when its rest lies in one component.
     """
     spark, hubs_each = members.sparkSession, 1
@@ -160,7 +168,7 @@ def _compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     found = spark.range(0).selectExpr("id as node", "id as component")
     while True:
         placed = members.join(found, F.col("doc_id") == F.col("node"), "left").select(
-            "signature", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+            "signature", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
         still_open = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                       .where("low < high").select("signature"))
         placed = session.materialize(placed.join(session.materialize(still_open, "open-groups"), "signature"), "members")
@@ -168,19 +176,22 @@ def _compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return found
         hubs = session.materialize(
             placed.groupBy("signature", F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each)).alias("share"))
-            .agg(F.min(F.struct("doc_id", "component")).alias("hub"))
-            .select("signature", F.col("hub.doc_id").alias("hub"), F.col("hub.component").alias("hub_component")), "hubs")
-        pairs = (placed.join(hubs, "signature").where("component <> hub_component")
+            .agg(F.min(F.struct("doc_id", "component", "n")).alias("hub"))
+            .select("signature", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.component").alias("hub_component")), "hubs")
+        near = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent
+        pairs = (placed.join(hubs, "signature").where((F.col("component") != F.col("hub_component")) & near)
                  .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
                  .join(tested, ["a", "b"], "left_anti"))
-        one, two = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
+        pairs = session.materialize(pairs, "pairs")
+        needed = _only(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        one, two = (needed.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
         both = F.size(F.array_intersect("set_a", "set_b"))
-        new = (session.materialize(pairs, "pairs").join(one, "a").join(two, "b")
+        new = (pairs.join(one, "a").join(two, "b")
                .select("a", "b", (100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).alias("linked")))
         tested = session.materialize(tested.union(new), "tested-pairs")
         found = session.materialize(connected_components(tested.where("linked")), "components")
         gone = hubs.select("signature", F.col("hub").alias("doc_id"))
-        members, hubs_each = placed.select("signature", "doc_id").join(gone, ["signature", "doc_id"], "left_anti"), 2 * hubs_each
+        members, hubs_each = placed.select("signature", "doc_id", "n").join(gone, ["signature", "doc_id"], "left_anti"), 8 * hubs_each
 
 
 def keep_one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -11,14 +11,14 @@ import pyarrow.compute as pc
 SLICE_BYTES = 16 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice holds one row or at most ``SLICE_BYTES`` of text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each slice holds one row or at most ``most`` bytes of text."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         ends, start = np.cumsum(size, dtype=np.int64), 0
         while start < len(ends):
             done = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+            end = max(start + 1, int(np.searchsorted(ends, done + most, side="right")))
             yield batch.slice(start, end - start)
             start = end
 
