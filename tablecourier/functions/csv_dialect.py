@@ -33,6 +33,6 @@ def split_csv(line: Column, delimiter: str = ",", quote: str = '"', trailing_del
 
 def unquote(cell: Column, quote: str = '"') -> Column:
     """Cell text: a quoted cell loses its quotes and has doubled quotes undone."""
-    inner = F.regexp_extract(cell, f"\\A{re.escape(quote)}(.*){re.escape(quote)}\\z", 1)
+    inner = F.substring(cell, F.lit(2), F.length(cell) - 2)
     return F.when(cell.startswith(quote) & (F.length(cell) >= 2),
                   F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(cell)

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,8 +130,12 @@ def batched_write(changes: DataFrame, writer: Writer = _no_writer, caps: BatchCa
             return (int(g["batch_id"].iloc[0]), int(g[txn_col].nunique()), int(g["_rows"].sum()),
                     int(g["_cells"].sum()), int(g["_bytes"].sum()), status)
 
+        def results(rows):
+            return pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=[f.name for f in RESULT.fields]), preserve_index=False)
+
         out = []
         for b in batches:
+            b = b.to_pandas(integer_object_nulls=True)  # integers stay exact beside nulls
             for bid, g in b.groupby("batch_id", sort=False):
                 if current is not None and bid != current:
                     out.append(flush(pending))
@@ -138,9 +143,10 @@ def batched_write(changes: DataFrame, writer: Writer = _no_writer, caps: BatchCa
                 current = bid
                 pending.append(g)
             if out:
-                yield pd.DataFrame(out, columns=[f.name for f in RESULT.fields])
+                yield results(out)
                 out = []
         if pending:
-            yield pd.DataFrame([flush(pending)], columns=[f.name for f in RESULT.fields])
+            yield results([flush(pending)])
 
-    return grouped.mapInPandas(write, RESULT)
+    # written once, so that later reads of the result write nothing again
+    return session.materialize(grouped.mapInArrow(write, RESULT), "written")

@@ -27,6 +27,7 @@ of untouched keys pass through an anti-join and are never aggregated.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -338,6 +339,8 @@ def snapshot(base: DataFrame, changes: DataFrame, instant: str | None,
     the last commit time, is an error.
     """
     if instant:
+        if not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:\d\d)", instant):
+            raise ValueError(f"malformed snapshot instant {instant!r}: it needs a date, a time and a zone")
         spark = changes.sparkSession
         ts = spark.range(1).select(F.try_to_timestamp(F.lit(instant)).alias("ts")).first().ts
         if ts is None:

@@ -87,7 +87,8 @@ def deliver_batches(rendered: DataFrame, batch_count: int = 10, parallelism: int
         if buf_ids:
             yield pd.DataFrame([flush()])
 
-    return spread.mapInPandas(send, BATCH_SCHEMA)
+    # written once, so that later reads of the result send nothing again
+    return session.materialize(spread.mapInPandas(send, BATCH_SCHEMA), "sent")
 
 
 def rejected_events(sent: DataFrame, rendered: DataFrame, id_column: str = "message_id") -> DataFrame:

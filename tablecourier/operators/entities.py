@@ -34,7 +34,7 @@ def _property(c: str, dtype: T.DataType) -> Column:
     elif isinstance(dtype, T.BooleanType):
         v = F.struct(col.alias("booleanValue"))
     elif isinstance(dtype, T.TimestampType):
-        v = F.struct(utc_text(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestampValue"))
+        v = F.struct(F.concat(utc_text(col), F.lit("Z")).alias("timestampValue"))
     else:
         raise TypeError(f"column {c} of type {dtype.simpleString()} has no entity property type")
     return F.when(col.isNull(), F.lit('{"nullValue":null}')).otherwise(F.to_json(v))

@@ -7,6 +7,8 @@ not bounded by row size. Outputs are written under a temporary name, then moved.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +111,11 @@ def bulk_decompress(spark: SparkSession, pattern: str, output_dir: str, chunk_by
     with its codec, or without a known extension, is not written.
     """
     files = list_files(spark, pattern)
+    endings = "|".join(re.escape(e) for e in sorted(CODECS, key=len, reverse=True))
+    name = F.regexp_replace(F.regexp_extract("path", r"[^/]*\z", 0), f"(?:{endings})\\z", "")
+    files = files.select("path", name.alias("target"))
+    clashes = files.groupBy("target").agg((F.count("*") > 1).alias("clash"))
+    files = files.join(clashes, "target").select("path", "clash")
     session.ship_package(spark)
     out = session.qualify(spark, output_dir).rstrip("/")
 
@@ -125,13 +132,16 @@ def bulk_decompress(spark: SparkSession, pattern: str, output_dir: str, chunk_by
         ofs.create_dir(oroot, recursive=True)
         for b in batches:
             rows = []
-            for path in b["path"]:
+            for path, clash in zip(b["path"], b["clash"]):
                 name = _name_of(path)
                 ext = next((e for e in CODECS if name.endswith(e)), None)
                 if ext is None:
                     rows.append((path, None, False, "no known compression extension"))
                     continue
                 target = name[: -len(ext)]
+                if clash:
+                    rows.append((path, None, False, f"several files would be written as {target}"))
+                    continue
                 tmp = f"{oroot}/.{target}.{uuid.uuid4().hex}.tmp"
                 try:
                     ifs, ipath = _arrow_fs(path)
@@ -142,21 +152,24 @@ def bulk_decompress(spark: SparkSession, pattern: str, output_dir: str, chunk_by
                                 members = z.namelist()
                                 if len(members) != 1:
                                     raise ValueError("zip archive must hold exactly one file")
-                                data = z.read(members[0])
-                        with ofs.open_output_stream(tmp, compression=None) as dst:
-                            dst.write(data)
+                                with z.open(members[0]) as member, ofs.open_output_stream(tmp, compression=None) as dst:
+                                    while chunk := member.read(chunk_bytes):
+                                        dst.write(chunk)
                     else:
-                        dec = {"gzip": lambda: zlib.decompressobj(31), "deflate": lambda: zlib.decompressobj(15),
-                               "bzip2": bz2.BZ2Decompressor}[codec]()
+                        start = {"gzip": lambda: zlib.decompressobj(31), "deflate": lambda: zlib.decompressobj(15),
+                                 "bzip2": bz2.BZ2Decompressor}[codec]
+                        dec = start()
                         with ifs.open_input_stream(ipath, compression=None) as src, ofs.open_output_stream(tmp, compression=None) as dst:
-                            while True:
-                                chunk = src.read(chunk_bytes)
-                                if not chunk:
-                                    break
-                                dst.write(dec.decompress(chunk))
-                            if codec != "bzip2":
-                                dst.write(dec.flush())
-                            if not getattr(dec, "eof", True):
+                            while chunk := src.read(chunk_bytes):
+                                while chunk:
+                                    if dec.eof:  # another member follows; gzip files may end in zeros
+                                        chunk = chunk.lstrip(b"\0") if codec == "gzip" else chunk
+                                        if not chunk:
+                                            break
+                                        dec = start()
+                                    dst.write(dec.decompress(chunk))
+                                    chunk = dec.unused_data if dec.eof else b""
+                            if not dec.eof:
                                 raise ValueError("compressed stream is truncated")
                     ofs.move(tmp, f"{oroot}/{target}")
                     rows.append((path, target, True, None))
@@ -168,4 +181,4 @@ def bulk_decompress(spark: SparkSession, pattern: str, output_dir: str, chunk_by
                     rows.append((path, None, False, f"{type(e).__name__}: {e}"))
             yield pd.DataFrame(rows, columns=["input_file", "output_file", "ok", "error"])
 
-    return session.materialize(files.select("path").mapInPandas(run, DECOMPRESSED), "decompressed")
+    return session.materialize(files.mapInPandas(run, DECOMPRESSED), "decompressed")

@@ -67,7 +67,7 @@ def convert_cell(raw: Column, col: ColumnSpec, date_pattern: str | None = None,
         if timestamp_pattern:
             text = F.try_to_timestamp(s, F.lit(timestamp_pattern))
         else:
-            iso = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?\z"
+            iso = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})\z"
             text = F.when(s.rlike(iso), F.try_to_timestamp(F.regexp_replace(s, r"(\.\d{6})\d+", "$1")))
         v = F.coalesce(micros, text)
     else:

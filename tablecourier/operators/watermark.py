@@ -26,12 +26,17 @@ def event_time(payload) -> "F.Column":
     return F.coalesce(F.try_to_timestamp(text), F.timestamp_micros((secs * 1_000_000).cast("bigint")))
 
 
+def _capped(event, arrival) -> "F.Column":
+    """The event time, at most the arrival time; null without one, so it moves no watermark."""
+    return F.when(event.isNotNull(), F.least(event, arrival))
+
+
 def bounded_delay_trace(messages: DataFrame, delay_seconds: int = 60, bucket_seconds: int = 60,
                         arrival: str = "publish_time") -> DataFrame:
     """Per message in arrival order: its capped event time and the watermark after it."""
     m = messages.select("message_id", F.col(arrival).alias("arrival_time"),
                         event_time(F.col("payload")).alias("event_time"))
-    m = m.withColumn("_capped", F.least(F.col("event_time"), F.col("arrival_time"))) \
+    m = m.withColumn("_capped", _capped(F.col("event_time"), F.col("arrival_time"))) \
         .withColumn("_bucket", F.floor(F.unix_seconds("arrival_time") / bucket_seconds))
     per_bucket = m.groupBy("_bucket").agg(F.max("_capped").alias("_bmax"))
     wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -47,5 +52,5 @@ def bounded_delay_trace(messages: DataFrame, delay_seconds: int = 60, bucket_sec
 def with_bounded_delay_watermark(stream: DataFrame, event_col: str, arrival_col: str,
                                  delay: str) -> DataFrame:
     """Streaming form: watermark on event time capped at arrival time."""
-    return stream.withColumn("_wm_time", F.least(F.col(event_col), F.col(arrival_col))) \
+    return stream.withColumn("_wm_time", _capped(F.col(event_col), F.col(arrival_col))) \
         .withWatermark("_wm_time", delay)

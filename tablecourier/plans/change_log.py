@@ -21,10 +21,10 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def run_change_log(spark: SparkSession, base: DataFrame, log: DataFrame, output_dir: str,
-                   fail_fast: bool = False) -> dict:
+                   fail_fast: bool = True) -> dict:
     """Apply ``log`` to ``base``; write ``table``, ``rejected`` and ``metrics`` under output_dir.
 
-    In fail-fast mode the first rejected transaction (in commit order) raises instead.
+    In fail-fast mode, the default, the first rejected transaction (in commit order) raises instead.
     """
     outcome = C.decide(base, log)
     rejected = C.rejected_transactions(outcome)

@@ -6,10 +6,9 @@ Layout of an export directory::
     <table>-manifest.json             files of the table with their base64 MD5
     <table>/part-*.avro               rows; an empty table still has one schema-only file
 
-Each Avro file's record schema carries the table definition as properties: key
-columns and order, parent and delete action, indexes, foreign keys and checks as DDL
-text, and per field its SQL type; a not-null column is a non-union field and a
-generated column is a null-typed field with its expression.
+The record schema of each Avro file has a property ``tableDefinition`` with the table's
+whole definition as JSON. A not-null column is a non-union field and a generated column
+a null-typed field.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablecourier import session
-from tablecourier.functions import timestamps
+from tablecourier.functions.timestamps import utc_text
+from tablecourier.plans.database import spec_to_dict
 from tablecourier.spec import ColumnSpec, TableSpec, find_table, related_closure
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -38,57 +38,16 @@ def _avro_scalar(base: str, timestamp_mode: str):
     }[base]
 
 
-def _quoted(cols) -> str:
-    return ", ".join(f"`{c}`" for c in cols)
-
-
-def key_text(spec: TableSpec) -> list[str]:
-    return [f"`{c}` {'DESC' if d else 'ASC'}" for c, d in spec.primary_key]
-
-
-def index_ddl(spec: TableSpec, ix) -> str:
-    kind = "UNIQUE " if ix.unique else ""
-    nf = "NULL_FILTERED " if ix.null_filtered else ""
-    return f"CREATE {kind}{nf}INDEX `{ix.name}` ON `{spec.name}`({_quoted(ix.columns)})"
-
-
-def foreign_key_ddl(spec: TableSpec, fk) -> str:
-    return (f"ALTER TABLE `{spec.name}` ADD CONSTRAINT `{fk.name}` FOREIGN KEY ({_quoted(fk.columns)}) "
-            f"REFERENCES `{fk.ref_table}` ({_quoted(fk.ref_columns)})")
-
-
 def avro_schema(spec: TableSpec, timestamp_mode: str = "string") -> dict:
-    """Avro record schema for a table, embedding its whole definition."""
+    """Avro record schema for a table; one property holds its whole definition as JSON."""
     fields = []
     for c in spec.columns:
-        if c.generated is not None:
-            fields.append({"name": c.name, "type": "null", "sqlType": c.sql_type,
-                           "notNull": str(c.not_null).lower(), "generationExpression": c.generated,
-                           "stored": str(c.stored).lower()})
-            continue
-        t = _avro_scalar(c.base_type, timestamp_mode)
-        if c.is_array:
+        t = "null" if c.generated is not None else _avro_scalar(c.base_type, timestamp_mode)
+        if c.generated is None and c.is_array:
             t = {"type": "array", "items": ["null", t]}
-        fields.append({"name": c.name, "type": t if c.not_null else ["null", t], "sqlType": c.sql_type})
-    rec = {"type": "record", "name": spec.name, "namespace": "tablecourier.export", "fields": fields,
-           "formatVersion": FORMAT_VERSION, "primaryKey": ", ".join(key_text(spec))}
-    for i, k in enumerate(key_text(spec)):
-        rec[f"primaryKey_{i}"] = k
-    if spec.parent:
-        rec["parent"] = spec.parent
-        rec["onDeleteAction"] = "cascade" if spec.on_delete_cascade else "no action"
-    for i, ix in enumerate(spec.indexes):
-        rec[f"index_{i}"] = index_ddl(spec, ix)
-    for i, fk in enumerate(spec.foreign_keys):
-        rec[f"foreignKey_{i}"] = foreign_key_ddl(spec, fk)
-    for i, ck in enumerate(spec.checks):
-        rec[f"checkConstraint_{i}"] = f"CONSTRAINT `{ck.name}` CHECK ({ck.expression})"
-    return rec
-
-
-def utc_text(spark: SparkSession, ts: Column, pattern: str) -> Column:
-    """Render a timestamp in UTC whatever the session time zone."""
-    return timestamps.utc_text(ts, pattern, spark)
+        fields.append({"name": c.name, "type": t if c.not_null or t == "null" else ["null", t]})
+    return {"type": "record", "name": spec.name, "namespace": "tablecourier.export", "fields": fields,
+            "tableDefinition": json.dumps({"version": FORMAT_VERSION, **spec_to_dict(spec)})}
 
 
 def _encode(spark: SparkSession, c: ColumnSpec, timestamp_mode: str, table: str) -> Column:
@@ -99,7 +58,7 @@ def _encode(spark: SparkSession, c: ColumnSpec, timestamp_mode: str, table: str)
         if base == "DATE":
             return F.date_format(x, "yyyy-MM-dd")
         if base == "TIMESTAMP":
-            return utc_text(spark, x, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'") if timestamp_mode == "string" else x
+            return F.concat(utc_text(x), F.lit("Z")) if timestamp_mode == "string" else x
         return x
 
     out = F.transform(col, one) if c.is_array else one(col)
@@ -187,7 +146,7 @@ def _quote(x: Column) -> Column:
 def _timestamp_text(spark: SparkSession, ts: Column) -> Column:
     """RFC 3339 in UTC: no fraction when zero, else 3 or 6 digits, the fewest that hold it."""
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
-    base = utc_text(spark, ts, "yyyy-MM-dd'T'HH:mm:ss")
+    base = utc_text(ts, digits=0)
     frac = (F.when(micros == 0, F.lit(""))
             .when(micros % 1000 == 0, F.concat(F.lit("."), F.lpad((micros / 1000).cast("bigint").cast("string"), 3, "0")))
             .otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))))

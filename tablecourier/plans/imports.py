@@ -20,11 +20,9 @@ from tablecourier import session
 from tablecourier.functions.avro_binary import AvroError, _read, _Reader, MAGIC
 from tablecourier.operators.text_rows import parse_text_rows
 from tablecourier.operators.validate import check_references, check_rows, check_unique, rules_from_spec
-from tablecourier.plans.database import FolderDatabase
+from tablecourier.plans.database import FolderDatabase, spec_from_dict
 from tablecourier.plans.export import AVRO, DATABASE_MANIFEST, file_checksums
-from tablecourier.spec import (
-    CheckSpec, ColumnSpec, ForeignKeySpec, IndexSpec, TableSpec, find_table, parent_first_order,
-)
+from tablecourier.spec import ColumnSpec, TableSpec, find_table, parent_first_order
 
 EMPTY_MD5 = "1B2M2Y8AsgTpgAmY7PhCfg=="
 
@@ -93,45 +91,13 @@ def embedded_schema(spark: SparkSession, path: str) -> dict:
             size *= 4
 
 
-_KEY = re.compile(r"`([^`]+)` (ASC|DESC)")
-_INDEX = re.compile(r"CREATE (UNIQUE )?(NULL_FILTERED )?INDEX `([^`]+)` ON `[^`]+`\((.*)\)")
-_FK = re.compile(r"ADD CONSTRAINT `([^`]+)` FOREIGN KEY \((.*)\) REFERENCES `([^`]+)` \((.*)\)")
-_CHECK = re.compile(r"CONSTRAINT `([^`]+)` CHECK \((.*)\)\Z", re.S)
-
-
-def _names(text: str) -> tuple[str, ...]:
-    return tuple(re.findall(r"`([^`]+)`", text))
-
-
 def spec_from_avro(schema: dict) -> TableSpec:
-    """Rebuild a table definition from the properties of an exported record schema."""
-    cols = []
-    for f in schema["fields"]:
-        if "generationExpression" in f:
-            cols.append(ColumnSpec(f["name"], f["sqlType"], f.get("notNull") == "true",
-                                   f["generationExpression"], f.get("stored") == "true"))
-            continue
-        nullable = isinstance(f["type"], list) and "null" in f["type"]
-        cols.append(ColumnSpec(f["name"], f.get("sqlType") or _infer_sql_type(f["type"]), not nullable))
-    key = tuple((m.group(1), m.group(2) == "DESC") for m in _KEY.finditer(schema.get("primaryKey", "")))
-    idx, fks, checks = [], [], []
-    i = 0
-    while f"index_{i}" in schema:
-        m = _INDEX.match(schema[f"index_{i}"])
-        idx.append(IndexSpec(m.group(3), _names(m.group(4)), bool(m.group(1)), bool(m.group(2))))
-        i += 1
-    i = 0
-    while f"foreignKey_{i}" in schema:
-        m = _FK.search(schema[f"foreignKey_{i}"])
-        fks.append(ForeignKeySpec(m.group(1), _names(m.group(2)), m.group(3), _names(m.group(4))))
-        i += 1
-    i = 0
-    while f"checkConstraint_{i}" in schema:
-        m = _CHECK.match(schema[f"checkConstraint_{i}"])
-        checks.append(CheckSpec(m.group(1), m.group(2)))
-        i += 1
-    return TableSpec(schema["name"], tuple(cols), key, schema.get("parent"),
-                     schema.get("onDeleteAction") == "cascade", tuple(idx), tuple(fks), tuple(checks))
+    """The table definition in an exported schema, or one inferred from the fields of another producer's."""
+    if "tableDefinition" in schema:
+        return spec_from_dict(json.loads(schema["tableDefinition"]))
+    columns = tuple(ColumnSpec(f["name"], _infer_sql_type(f["type"]),
+                               not (isinstance(f["type"], list) and "null" in f["type"])) for f in schema["fields"])
+    return TableSpec(schema["name"], columns, ())
 
 
 def _infer_sql_type(t) -> str:
@@ -161,12 +127,16 @@ def _decode(c: ColumnSpec) -> Column:
     col = F.col(c.name)
     base = c.base_type
 
+    def readable(x: Column, value: Column) -> Column:
+        bad = F.raise_error(F.concat(F.lit(f"column {c.name} holds no {base}: "), x.cast("string")))
+        return F.when(x.isNotNull() & value.isNull(), bad).otherwise(value)
+
     def one(x: Column) -> Column:
         if base == "TIMESTAMP":
-            return F.when(x.cast("string").rlike(r"\A-?\d+\z"), F.timestamp_micros(x.cast("bigint"))) \
-                .otherwise(F.try_to_timestamp(x.cast("string")))
+            return readable(x, F.when(x.cast("string").rlike(r"\A-?\d+\z"), F.timestamp_micros(x.try_cast("bigint")))
+                            .otherwise(F.try_to_timestamp(x.cast("string"))))
         if base == "DATE":
-            return F.try_to_date(x.cast("string"), "yyyy-MM-dd")
+            return readable(x, F.try_to_date(x.cast("string"), "yyyy-MM-dd"))
         return x.cast(SQL_ELEMENT[base])
 
     out = F.transform(col, one) if c.is_array else one(col)
@@ -195,22 +165,23 @@ def with_generated(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def upsert_rows(existing: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Whole-row upsert: per key the incoming row wins over the existing one."""
+    """Whole-row upsert: per key an incoming row wins over the existing one.
+
+    Of incoming rows with one key the largest by its values wins, so reruns agree.
+    """
     cols = existing.columns
     both = existing.select(*cols, F.lit(0).alias("_src")).unionByName(
         incoming.select(*cols, F.lit(1).alias("_src")))
     others = [c for c in cols if c not in key]
-    g = both.groupBy(*key).agg(F.max_by(F.struct(*others), F.col("_src")).alias("_r"))
+    g = both.groupBy(*key).agg(F.max(F.struct("_src", *others)).alias("_r"))
     return g.select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*cols)
 
 
 def load_rows(target: FolderDatabase, spec: TableSpec, rows: DataFrame) -> None:
     """Upsert ``rows`` (stored columns) into the target table, recomputing generated ones."""
     full = with_generated(rows, spec)
-    if target.is_empty(spec.name):
-        target.write(spec.name, full)
-    else:
-        target.write(spec.name, upsert_rows(target.read(spec.name), full, spec.key_columns))
+    existing = full.limit(0) if target.is_empty(spec.name) else target.read(spec.name)
+    target.write(spec.name, upsert_rows(existing, full, spec.key_columns) if spec.key_columns else existing.union(full))
 
 
 @dataclass

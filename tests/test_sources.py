@@ -51,14 +51,14 @@ def test_change_log_runner_modes(spark, sf0001):
     base = spark.read.parquet(f"{sf0001}/shelf_slots.parquet")
     log = spark.read.parquet(f"{sf0001}/slot_changes.parquet")
     out = session.scratch_path(spark, "t-runner")
-    info = run_change_log(spark, base, log, out)
+    info = run_change_log(spark, base, log, out, fail_fast=False)
     assert info["rounds"] >= 1
     assert spark.read.parquet(f"{out}/table").count() > 0
     m = spark.read.json(f"{out}/metrics").first()
     assert m.transactions_failed == spark.read.parquet(f"{out}/rejected").count()
     if m.transactions_failed:
         with pytest.raises(RuntimeError, match="failed at change"):
-            run_change_log(spark, base, log, session.scratch_path(spark, "t-runner"), fail_fast=True)
+            run_change_log(spark, base, log, session.scratch_path(spark, "t-runner"))
 
 
 def test_line_order_across_file_splits(spark):
