@@ -24,6 +24,7 @@ from tablecourier.llm.membership import drop_matches, mark_keys, with_possible
 from tablecourier.llm.words import slices, split_words
 
 CELLS, BAND = 2, 1.5
+PROFILE = 128
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,15 +105,18 @@ def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def read_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and its shingle set."""
+    """``doc_id``, its shingle set, and how many shingles fall into each of a few classes."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = [s.view(np.int64) for s in shingle_sets(batch["text"], words)]
+            sets = list(shingle_sets(batch["text"], words))
+            profiles = [np.bincount((s >> np.uint64(50)).astype(np.int64) % PROFILE, minlength=PROFILE) for s in sets]
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, np.concatenate(sets))],
-                                             ["doc_id", "shingles"])
+            shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+            profile = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * PROFILE,
+                                               np.concatenate(profiles).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], shingles, profile], ["doc_id", "shingles", "profile"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, shingles array<long>, profile array<int>")
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -150,6 +154,22 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
+def _far_apart(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Mark pairs that differ in too many shingles by their profiles alone.
+
+    Sets differ in at least as many shingles as the counts of their classes do. This
+    settles most pairs without moving their sets.
+    """
+    one, two = (sets.select(F.col("doc_id").alias(k), F.col("profile").alias(f"profile_{k}")) for k in "ab")
+    total = lambda values: F.aggregate(values, F.lit(0), lambda n, x: n + x)
+    differ = total(F.zip_with("profile_a", "profile_b", lambda x, y: F.abs(x - y)))
+    size = total(F.col("profile_a")) + total(F.col("profile_b"))
+    far = differ * (100 + percent) > size * (100 - percent)
+    # rows that share a doc_id are far apart only if all their texts are
+    return pairs.join(one, "a").join(two, "b").select("a", "b", far.alias("far")).groupBy("a", "b").agg(
+        F.bool_and("far").alias("far"))
+
+
 def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows with one of the ids, shuffling few others."""
     return with_possible(rows, mark_keys(ids, ["doc_id"]), ["doc_id"]).where("possible").drop("possible").join(
@@ -182,12 +202,14 @@ def _compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = (placed.join(hubs, "signature").where((F.col("component") != F.col("hub_component")) & near)
                  .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
                  .join(tested, ["a", "b"], "left_anti"))
-        pairs = session.materialize(pairs, "pairs")
-        needed = _only(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        pairs = session.materialize(_far_apart(pairs, sets, percent), "pairs")
+        near = pairs.where("not far")
+        needed = _only(sets, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
         one, two = (needed.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
         both = F.size(F.array_intersect("set_a", "set_b"))
-        new = (pairs.join(one, "a").join(two, "b")
-               .select("a", "b", (100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).alias("linked")))
+        new = near.join(one, "a").join(two, "b").select(
+            "a", "b", (100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).alias("linked"))
+        new = new.union(pairs.where("far").select("a", "b", F.lit(False)))
         tested = session.materialize(tested.union(new), "tested-pairs")
         found = session.materialize(connected_components(tested.where("linked")), "components")
         gone = hubs.select("signature", F.col("hub").alias("doc_id"))
