@@ -88,35 +88,40 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Size, two fingerprints and the signatures of every document's shingle set."""
+    """Size, two fingerprints, signatures and profile of every document's shingle set.
+
+    The profile counts the shingles in each of a few classes, up to 127.
+    """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            sets = list(shingle_sets(batch["text"], words))
+            profiles = [np.bincount((s >> np.uint64(50)).astype(np.int64) % PROFILE, minlength=PROFILE) for s in sets]
+            profile = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * PROFILE,
+                                               np.minimum(np.concatenate(profiles), 127).astype(np.int8))
             rows = [(len(s), int(_mix(s, 1).sum().view(np.int64)), int(_mix(s, 2).sum().view(np.int64)),
                      signatures(s, percent).view(np.int64) if len(s) else s.view(np.int64))
-                    for s in shingle_sets(batch["text"], words)]
+                    for s in sets]
             n, one, two, signed = zip(*rows)
             offsets = np.cumsum([0, *map(len, signed)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate(signed))], ["doc_id", "n", "one", "two", "signed"])
+                 pa.ListArray.from_arrays(offsets, np.concatenate(signed)), profile],
+                ["doc_id", "n", "one", "two", "signed", "profile"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n long, one long, two long, signed array<long>")
+        describe, "doc_id long, n long, one long, two long, signed array<long>, profile array<tinyint>")
 
 
 def read_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, its shingle set, and how many shingles fall into each of a few classes."""
+    """``doc_id`` and its shingle set."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = list(shingle_sets(batch["text"], words))
-            profiles = [np.bincount((s >> np.uint64(50)).astype(np.int64) % PROFILE, minlength=PROFILE) for s in sets]
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-            profile = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * PROFILE,
-                                               np.concatenate(profiles).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], shingles, profile], ["doc_id", "shingles", "profile"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], shingles], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, shingles array<long>, profile array<int>")
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, shingles array<long>")
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -142,10 +147,7 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     shared = session.materialize(signed.groupBy("signature").count().where("count > 1").select("signature"), "shared-signatures")
     signed = with_possible(signed, mark_keys(shared, ["signature"]), ["signature"]).where("possible").drop("possible")
     members = session.materialize(signed.join(shared, "signature"), "signature-members")
-    compared = session.materialize(members.select("doc_id").distinct(), "compared")
-    texts = _only(docs.select("doc_id", "text"), compared)
-    sets = session.materialize(read_sets(texts, words), "compared-sets")
-    found = _compare(members, sets, percent)
+    found = _compare(members, described.select("doc_id", "n", "profile"), docs.select("doc_id", "text"), words, percent)
     same = distinct.join(found, distinct["first"] == found["node"], "left").select(
         "n", "one", "two", F.coalesce("component", "first").alias("component_id"))
     same = session.materialize(same, "set-components")
@@ -154,17 +156,17 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
-def _far_apart(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _far_apart(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Mark pairs that differ in too many shingles by their profiles alone.
 
     Sets differ in at least as many shingles as the counts of their classes do. This
     settles most pairs without moving their sets.
     """
-    one, two = (sets.select(F.col("doc_id").alias(k), F.col("profile").alias(f"profile_{k}")) for k in "ab")
-    total = lambda values: F.aggregate(values, F.lit(0), lambda n, x: n + x)
-    differ = total(F.zip_with("profile_a", "profile_b", lambda x, y: F.abs(x - y)))
-    size = total(F.col("profile_a")) + total(F.col("profile_b"))
-    far = differ * (100 + percent) > size * (100 - percent)
+    one, two = (profiles.select(F.col("doc_id").alias(k), F.col("n").alias(f"n_{k}"), F.col("profile").alias(
+        f"profile_{k}")) for k in "ab")
+    classes = F.zip_with("profile_a", "profile_b", lambda x, y: F.abs(x.cast("int") - y.cast("int")))
+    differ = F.aggregate(classes, F.lit(0), lambda n, x: n + x)
+    far = differ * (100 + percent) > (F.col("n_a") + F.col("n_b")) * (100 - percent)
     # rows that share a doc_id are far apart only if all their texts are
     return pairs.join(one, "a").join(two, "b").select("a", "b", far.alias("far")).groupBy("a", "b").agg(
         F.bool_and("far").alias("far"))
@@ -176,7 +178,7 @@ def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
         ids, "doc_id", "left_semi")
 
 
-def _compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compare(members: DataFrame, profiles: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Components (``node``, ``component``) among groups of ``signature``, ``doc_id``.
 
     Each round takes some members of every open group as hubs, at first one and then up
@@ -202,9 +204,10 @@ def _compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = (placed.join(hubs, "signature").where((F.col("component") != F.col("hub_component")) & near)
                  .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
                  .join(tested, ["a", "b"], "left_anti"))
-        pairs = session.materialize(_far_apart(pairs, sets, percent), "pairs")
+        pairs = session.materialize(_far_apart(pairs, profiles, percent), "pairs")
         near = pairs.where("not far")
-        needed = _only(sets, near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        ids = session.materialize(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+        needed = session.materialize(read_sets(_only(docs, ids), words), "compared-sets")
         one, two = (needed.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
         both = F.size(F.array_intersect("set_a", "set_b"))
         new = near.join(one, "a").join(two, "b").select(
