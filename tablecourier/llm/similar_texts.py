@@ -185,7 +185,7 @@ def _compare(members: DataFrame, profiles: DataFrame, docs: DataFrame, words: in
     to eight times as many as before, and compares them with the members outside their
     component. Then those hubs leave. A group closes when its rest lies in one component.
     """
-    spark, hubs_each = members.sparkSession, 1
+    spark, hubs_each, first = members.sparkSession, 1, True
     tested = spark.range(0).selectExpr("id as a", "id as b", "true as linked")
     found = spark.range(0).selectExpr("id as node", "id as component")
     while True:
@@ -204,6 +204,8 @@ def _compare(members: DataFrame, profiles: DataFrame, docs: DataFrame, words: in
         pairs = (placed.join(hubs, "signature").where((F.col("component") != F.col("hub_component")) & near)
                  .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
                  .join(tested, ["a", "b"], "left_anti"))
+        if first:  # one comparison per document joins most groups of near copies before all hubs have their turn
+            pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
         pairs = session.materialize(_far_apart(pairs, profiles, percent), "pairs")
         near = pairs.where("not far")
         ids = session.materialize(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
@@ -215,6 +217,9 @@ def _compare(members: DataFrame, profiles: DataFrame, docs: DataFrame, words: in
         new = new.union(pairs.where("far").select("a", "b", F.lit(False)))
         tested = session.materialize(tested.union(new), "tested-pairs")
         found = session.materialize(connected_components(tested.where("linked")), "components")
+        if first:
+            first = False
+            continue
         gone = hubs.select("signature", F.col("hub").alias("doc_id"))
         members, hubs_each = placed.select("signature", "doc_id", "n").join(gone, ["signature", "doc_id"], "left_anti"), 8 * hubs_each
 
