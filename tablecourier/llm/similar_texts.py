@@ -5,6 +5,10 @@ The shingle domain is cut into more parts than differences fit, so some part hol
 most one; of its cells, all but one agree. Each set therefore emits, for every part, a
 hash of each selection of cells that leaves one out, and similar sets share a signature.
 The bound depends on the size, so sets are compared within bands of size.
+
+There are more cells than the bound asks for, so similar sets share several signatures.
+A set with fewer shared ones has no partner, and the others leave out their most common
+ones: texts that merely quote the same passage are seldom compared.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from tablecourier.llm.membership import drop_matches, mark_keys, with_possible
 from tablecourier.llm.words import slices, split_words
 
 CELLS, BAND = 2, 1.5
+SPARE = 4  # one spare cell for this many differences
 PROFILE = 128
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -62,29 +67,29 @@ def _band(size: int) -> tuple[int, int]:
     return number, last
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set. Two sets of the given similarity share one.
+def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """Signatures of one set by band of size, each with how many a similar set shares at least.
 
-    A set signs for its own band and for those of larger sets that it can be similar to.
+    A set signs for its own band and for that of larger sets that it can be similar to.
     """
     size, out = len(shingles), []
-    bands = {_band(size), _band(max(size, size * 100 // percent))}
+    bands = {_band(size), _band(max(size, size * 100 // percent))} if size else ()
     lo, hi = shingles & np.uint64(0xFFFFFFFF), shingles >> np.uint64(32)
     for number, largest in bands:
         differences = 2 * largest * (100 - percent) // (100 + percent)
-        spare = differences // 16  # more parts than needed, so that empty ones can be passed over
-        parts = differences // 2 + 1 + spare
-        cell = (_mix(shingles, number + 1) % np.uint64(parts * CELLS)).astype(np.int64)
+        parts = (differences + differences // SPARE) // CELLS + 1
         n = parts * CELLS
+        cell = (_mix(shingles, number + 1) % np.uint64(n)).astype(np.int64)
         total = (np.bincount(cell, lo, n).astype(np.uint64)
                  + (np.bincount(cell, hi, n).astype(np.uint64) << np.uint64(32))).reshape(parts, CELLS)
         count = np.bincount(cell, minlength=n).reshape(parts, CELLS)
         rest, filled = total.sum(1, keepdims=True) - total, count.sum(1, keepdims=True) - count > 0
-        if (~filled).any(1).sum() > spare:  # all parts that agree may be empty
-            filled[:] = True
+        least = n - differences - int((~filled).sum())
+        if least < 1:  # all cells that agree may be empty
+            filled[:], least = True, 1
         label = np.arange(n, dtype=np.uint64).reshape(parts, CELLS) + np.uint64(number << 40)
-        out.append(_mix(rest * ODD + _mix(label))[filled])
-    return np.concatenate(out)
+        out.append((least, _mix(rest * ODD + _mix(label))[filled]))
+    return out
 
 
 def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -99,17 +104,23 @@ def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             profile = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * PROFILE,
                                                np.minimum(np.concatenate(profiles), 127).astype(np.int8))
             rows = [(len(s), int(_mix(s, 1).sum().view(np.int64)), int(_mix(s, 2).sum().view(np.int64)),
-                     signatures(s, percent).view(np.int64) if len(s) else s.view(np.int64))
-                    for s in sets]
+                     signatures(s, percent)) for s in sets]
             n, one, two, signed = zip(*rows)
+            bands = [band for own in signed for band in own]
+            hashes = np.concatenate([np.empty(0, np.uint64), *(h for _, h in bands)]).view(np.int64)
+            bands = pa.StructArray.from_arrays(
+                [pa.array([least for least, _ in bands], pa.int32()),
+                 pa.ListArray.from_arrays(np.cumsum([0, *(len(h) for _, h in bands)]).astype(np.int32), hashes)],
+                ["least", "signatures"])
             offsets = np.cumsum([0, *map(len, signed)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate(signed)), profile],
+                 pa.ListArray.from_arrays(offsets, bands), profile],
                 ["doc_id", "n", "one", "two", "signed", "profile"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n long, one long, two long, signed array<long>, profile array<tinyint>")
+        describe, "doc_id long, n long, one long, two long, "
+                  "signed array<struct<least:int,signatures:array<long>>>, profile array<tinyint>")
 
 
 def read_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -142,11 +153,8 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     distinct = session.materialize(linkable.groupBy("n", "one", "two").agg(F.min("doc_id").alias("first")), "distinct-sets")
     copies = session.materialize(linkable.join(distinct, ["n", "one", "two"]).where("doc_id <> first")
                                  .select("doc_id", "one", "two"), "equal-sets")
-    signed = drop_matches(described.where("n > 0 and doc_id is not null"), copies, ["doc_id", "one", "two"]).select(
-        "doc_id", "n", F.explode("signed").alias("signature"))
-    shared = session.materialize(signed.groupBy("signature").count().where("count > 1").select("signature"), "shared-signatures")
-    signed = with_possible(signed, mark_keys(shared, ["signature"]), ["signature"]).where("possible").drop("possible")
-    members = session.materialize(signed.join(shared, "signature"), "signature-members")
+    signed = drop_matches(described.where("n > 0 and doc_id is not null"), copies, ["doc_id", "one", "two"])
+    members = session.materialize(_rarest_shared(signed), "signature-members")
     found = _compare(members, described.select("doc_id", "n", "profile"), docs.select("doc_id", "text"), words, percent)
     same = distinct.join(found, distinct["first"] == found["node"], "left").select(
         "n", "one", "two", F.coalesce("component", "first").alias("component_id"))
@@ -156,6 +164,24 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
+def _rarest_shared(signed: DataFrame) -> DataFrame:
+    """``signature``, ``doc_id`` and ``n`` for the signatures by which similar sets meet.
+
+    If a set has c signatures that others have too, and shares m of them with any similar
+    set, then the rarest one they share is among the c - m + 1 rarest of both.
+    """
+    signed = signed.select("doc_id", "n", "one", "two", F.posexplode("signed").alias("band", "own")).select(
+        "doc_id", "n", "one", "two", "band", "own.least", F.explode("own.signatures").alias("signature"))
+    shared = session.materialize(signed.groupBy("signature").count().where("count > 1"), "shared-signatures")
+    signed = with_possible(signed, mark_keys(shared, ["signature"]), ["signature"]).where("possible").drop("possible")
+    text = ["doc_id", "one", "two", "n", "band", "least"]
+    ranked = signed.join(shared, "signature").groupBy(*text).agg(
+        F.sort_array(F.collect_set(F.struct("count", "signature"))).alias("found"))
+    keep = F.size("found") - F.col("least") + 1
+    return ranked.where(keep > 0).select("doc_id", "n", F.explode(F.slice("found", F.lit(1), keep)).alias("found")).select(
+        "found.signature", "doc_id", "n").distinct()
+
+
 def _far_apart(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Mark pairs that differ in too many shingles by their profiles alone.
 
