@@ -4,7 +4,8 @@ The words of each source form one stream, cut into blocks of nearly equal length
 source's target fixes its number of slots in the mix. Each slot draws its output shard,
 so a shard's counts by source are a multinomial draw while the totals meet the targets.
 A keyed permutation maps a source's slots to its blocks, and a join on the block index
-brings the text. No block comes up again before all blocks of its source had a turn.
+brings the documents' words. No block comes up again before all blocks of its source had
+a turn. All of this works on sizes; texts move once, to meet the words drawn from them.
 """
 
 from __future__ import annotations
@@ -47,14 +48,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share
 
 
 def mix_blocks(docs: DataFrame, size: Column, block_words: int = 256, shards: int = 256, seed: int = 7,
-               text: Column | None = None, **rule) -> tuple[DataFrame, DataFrame]:
+               carry: tuple[str, ...] = (), **rule) -> tuple[DataFrame, DataFrame]:
     """Lay out all documents in blocks and draw the mix.
 
     Returns the placed documents (``row`` with the columns of ``docs``, ``size``,
     ``place`` of the source, ``start`` in the source's stream, ``source_size``,
     ``target``) and the drawn pieces: ``place``, ``start``, ``turn`` (0 at first, 1 for
-    a repeat), ``first`` (word within the document), ``words``, ``shard``, ``slot`` and,
-    if ``text`` is given, ``piece``. Documents without words are placed but never drawn.
+    a repeat), ``first`` (word within the document), ``words``, ``shard``, ``slot`` and
+    the columns of ``docs`` named in ``carry``, which also order equal ids. Documents
+    without words are placed but never drawn.
     """
     rows = docs.select(F.struct("*").alias("row"), size.alias("size"))
     order = F.xxhash64("row.doc_id", F.lit(seed))
@@ -74,33 +76,23 @@ def mix_blocks(docs: DataFrame, size: Column, block_words: int = 256, shards: in
         cells.join(targets, same).select(targets["source"], "bucket", "place", "source_size", "target", "blocks",
                                          F.coalesce(F.sum("cell_size").over(before), F.lit(0)).alias("cell_start")),
         "mix-starts")
-    inside = (Window.partitionBy("place", "bucket").orderBy("row.doc_id", "size", *_ties(docs))
+    inside = (Window.partitionBy("place", "bucket").orderBy("row.doc_id", "size", *(f"row.{c}" for c in carry))
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = (rows.join(cells, rows["row.source"].eqNullSafe(cells["source"]) & (rows["bucket"] == cells["bucket"]))
               .select("row", "size", "place", "source_size", "target", "blocks", "cell_start", cells["bucket"])
               .withColumn("start", F.col("cell_start") + F.coalesce(F.sum("size").over(inside), F.lit(0))))
 
     pieces = placed.where("size > 0")
-    if text is not None:
-        words = F.regexp_extract_all(text, F.lit(f"([{SPACES}]*{WORD}(?:[{SPACES}]+\\z)?)"), F.lit(1))
-        pieces = pieces.withColumn("all_words", words)
     pieces = pieces.withColumn("block", F.explode(F.sequence(
         _block_of(F.col("start")), _block_of(F.col("start") + F.col("size") - 1))))
     first = F.greatest(_block_start(F.col("block")), F.col("start")) - F.col("start")
     end = F.least(_block_start(F.col("block") + 1), F.col("start") + F.col("size")) - F.col("start")
-    kept = ["place", "block", "start", first.alias("first"), (end - first).alias("words")]
-    if text is not None:
-        kept.append(F.array_join(F.slice("all_words", (first + 1).cast("int"), (end - first).cast("int")), "")
-                    .alias("piece"))
-    pieces = pieces.select(*kept)
+    pieces = pieces.select("place", "block", "start", first.alias("first"), (end - first).alias("words"),
+                           *(f"row.{c}" for c in carry))
     # slots come from few rows but are many: without the hint Spark takes them for a small table
     return placed, pieces.join(_draw_slots(targets, shards, seed).hint("shuffle_merge"), ["place", "block"])
 
 
-def _ties(docs: DataFrame) -> list[Column]:
-    return [F.xxhash64("row.text")] if "text" in docs.columns else []
-
-
 def _block_start(block: Column) -> Column:
     """The first word of a block: the first blocks of a source have one word more."""
     return block * F.expr("source_size div blocks") + F.least(block, F.expr("source_size % blocks"))
@@ -136,14 +128,26 @@ def mix_documents(docs: DataFrame, **rule) -> DataFrame:
     text of those words in their order; a fully drawn document keeps its text as it is.
     Documents without words and sources without a share go.
     """
-    placed, drawn = mix_blocks(docs, word_count(F.col("text")), text=F.col("row.text"), **rule)
-    texts = (drawn.groupBy("place", "start", "turn")
-             .agg(F.array_sort(F.collect_list(F.struct("first", "piece"))).alias("pieces"))
-             .select("place", "start", F.array_join("pieces.piece", "").alias("mixed")))
-    facts = placed.where("size > 0").select(F.col("row").dropFields("text").alias("row"), "place", "start")
+    values = [F.to_json(F.struct(c)) if "map<" in kind else F.col(c) for c, kind in docs.dtypes]
+    key = [F.xxhash64(F.lit(k), *values).alias(f"key_{k}") for k in (1, 2)]
+    sizes = session.materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("n_words"), *key), "mix-sizes")
+    _, drawn = mix_blocks(sizes, F.col("n_words"), carry=("key_1", "key_2", "n_words"), **rule)
+    drawn = drawn.groupBy("key_1", "key_2", "n_words", "start", "turn").agg(
+        F.sum("words").alias("taken"), F.array_sort(F.collect_list(F.struct("first", "words"))).alias("pieces"))
+    # repeated rows have one key and a start each, so one of them serves all
+    rows = docs.select(F.struct("*").alias("row"), *key).groupBy("key_1", "key_2").agg(F.first("row").alias("row"))
+    text = F.when(F.col("taken") == F.col("n_words"), F.col("row.text")).otherwise(_cut_out(F.col("row.text"), F.col("pieces")))
+    mixed = rows.join(drawn, ["key_1", "key_2"]).select("row", text.alias("mixed"))
     new = {"text": F.col("mixed"), "n_chars": F.length("mixed").cast("long")}
-    return texts.join(facts, ["place", "start"]).select(
-        *[(new[c] if c in new else F.col("row").getField(c)).alias(c) for c in docs.columns])
+    return mixed.select(*[(new[c] if c in new else F.col("row").getField(c)).alias(c) for c in docs.columns])
+
+
+def _cut_out(text: Column, pieces: Column) -> Column:
+    """The words of ``pieces``, each with the white space before it."""
+    words = F.regexp_extract_all(text, F.lit(f"([{SPACES}]*{WORD}(?:[{SPACES}]+\\z)?)"), F.lit(1))
+    # as an item of a list the words are split once, not once a piece
+    return F.transform(F.array(words), lambda split: F.array_join(F.flatten(F.transform(
+        pieces, lambda p: F.slice(split, (p["first"] + 1).cast("int"), p["words"].cast("int")))), ""))[0]
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,15 @@ def test_source_mix(spark, docs):
         assert abs(taken.get(r.place, 0) - r.target) <= 32 and r.target <= 2 * r["size"]
     mixed = mixing.mix_documents(docs)
     assert mixed.columns == docs.columns
+    _, drawn = mixing.mix_blocks(docs, word_count(F.col("text")))
+    words = mixed.agg(F.sum(word_count(F.col("text")))).first()[0]
+    assert words == drawn.agg(F.sum("words")).first()[0]
+    texts = {}
+    for r in docs.where("text is not null").collect():
+        texts.setdefault(r.doc_id, []).append(r.text.encode())
+    for r in mixed.collect():  # words keep their order
+        assert any(all(w in rest for w in r.text.encode().split()) for rest in
+                   (iter(t.split()) for t in texts[r.doc_id]))
     assert sorted(map(tuple, mixed.collect()), key=str) == sorted(map(tuple, mixing.mix_documents(docs).collect()), key=str)
 
 
