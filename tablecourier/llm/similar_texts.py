@@ -240,9 +240,10 @@ def _compare(members: DataFrame, profiles: DataFrame, docs: DataFrame, words: in
         both = F.size(F.array_intersect("set_a", "set_b"))
         new = near.join(one, "a").join(two, "b").select(
             "a", "b", (100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).alias("linked"))
-        new = new.union(pairs.where("far").select("a", "b", F.lit(False)))
-        tested = session.materialize(tested.union(new), "tested-pairs")
-        found = session.materialize(connected_components(tested.where("linked")), "components")
+        new = session.materialize(new.union(pairs.where("far").select("a", "b", F.lit(False))), "new-pairs")
+        tested = tested.union(new)
+        if not new.where("linked").isEmpty():
+            found = session.materialize(connected_components(tested.where("linked")), "components")
         if first:
             first = False
             continue
