@@ -6,7 +6,7 @@ An entity is ``{"key": {"partitionId": {"namespaceId": ns}, "path": [{"kind": k,
 ``timestampValue`` (RFC 3339 UTC) or ``nullValue``. Strings longer than the indexed
 limit (1500 bytes) carry ``excludeFromIndexes``. A row whose key is null, empty or
 longer than the limit gets no entity and comes back with a ``cause``; so does a
-row with a column of an unsupported type.
+row with a value of an unsupported type. Dates and decimals are kept as text.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ from tablecourier.functions.timestamps import utc_text
 INDEXED_LIMIT = 1500
 
 
-def _property(c: str, dtype: T.DataType) -> Column:
+def _property(c: str, dtype: T.DataType) -> Column | None:
+    """Typed JSON of a column's value; None if its type has no property type."""
     col = F.col(c)
     if isinstance(dtype, T.StringType):
         v = F.struct(col.alias("stringValue"),
                      F.when(F.octet_length(col) > INDEXED_LIMIT, F.lit(True)).alias("excludeFromIndexes"))
+    elif isinstance(dtype, (T.DateType, T.DecimalType)):
+        v = F.struct(col.cast("string").alias("stringValue"))
     elif isinstance(dtype, (T.LongType, T.IntegerType)):
         v = F.struct(col.cast("string").alias("integerValue"))
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -36,25 +39,27 @@ def _property(c: str, dtype: T.DataType) -> Column:
     elif isinstance(dtype, T.TimestampType):
         v = F.struct(F.concat(utc_text(col), F.lit("Z")).alias("timestampValue"))
     else:
-        raise TypeError(f"column {c} of type {dtype.simpleString()} has no entity property type")
+        return None
     return F.when(col.isNull(), F.lit('{"nullValue":null}')).otherwise(F.to_json(v))
 
 
 def rows_to_entities(rows: DataFrame, kind: str, key_column: str, namespace: str = "") -> DataFrame:
-    """(key, entity JSON, cause): cause is set, and entity null, for rows without a usable key."""
+    """(key, entity JSON, cause): cause is set, and entity null, for rows that make no entity."""
     props = [c for c in rows.columns if c != key_column]
-    for c in props:
-        _property(c, rows.schema[c].dataType)
+    typed = {c: _property(c, rows.schema[c].dataType) for c in props}
     key = F.col(key_column).cast("string")
     cause = (F.when(key.isNull(), "key is null").when(key == "", "key is empty")
              .when(F.octet_length(key) > INDEXED_LIMIT, "key is longer than the indexed limit"))
+    for c in props:
+        if typed[c] is None:  # a null needs no type
+            cause = cause.when(F.col(c).isNotNull(), f"{c} has the unsupported type {rows.schema[c].dataType.simpleString()}")
     body = F.concat(
         F.lit('{"key":'),
         F.to_json(F.struct(F.struct(F.lit(namespace).alias("namespaceId")).alias("partitionId"),
                            F.array(F.struct(F.lit(kind).alias("kind"), key.alias("name"))).alias("path"))),
         F.lit(',"properties":{'),
-        F.concat_ws(",", *[F.concat(F.lit(json.dumps(c) + ":"), _property(c, rows.schema[c].dataType))
-                           for c in props]),
+        F.concat_ws(",", *[F.concat(F.lit(json.dumps(c) + ":"), F.lit('{"nullValue":null}') if v is None else v)
+                           for c, v in typed.items()]),
         F.lit("}}"))
     return rows.select(key.alias("key"), F.when(cause.isNull(), body).alias("entity"), cause.alias("cause"))
 
@@ -67,8 +72,8 @@ def entities_to_rows(entities: DataFrame, schema: T.StructType, key_column: str)
         if f.name == key_column:
             continue
         base = f"$.properties.{f.name}"
-        if isinstance(f.dataType, T.StringType):
-            v = F.get_json_object(e, f"{base}.stringValue")
+        if isinstance(f.dataType, (T.StringType, T.DateType, T.DecimalType)):
+            v = F.get_json_object(e, f"{base}.stringValue").cast(f.dataType)
         elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
             v = F.get_json_object(e, f"{base}.integerValue").cast(f.dataType)
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):

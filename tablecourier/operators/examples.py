@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablecourier import session
 
@@ -55,12 +55,12 @@ def write_examples(rows: DataFrame, output_dir: str) -> DataFrame:
         n = 0
         with fs.open_output_stream(tmp, compression=None) as fh:
             for b in batches:
-                for rec in b.to_dict("records"):
+                for rec in b.to_pylist():
                     feats = []
                     for c, k in kinds.items():
-                        if rec[f"_null_{c}"]:
-                            continue
                         v = rec[c]
+                        if v is None:
+                            continue
                         if k == "int64_list":
                             v = int(v)
                         elif k == "bytes_list" and isinstance(v, str):
@@ -69,10 +69,9 @@ def write_examples(rows: DataFrame, output_dir: str) -> DataFrame:
                     fh.write(frame(example(feats)))
                     n += 1
         fs.move(tmp, f"{root}/{name}")
-        yield pd.DataFrame({"file": [name], "records": [n]})
+        yield pa.RecordBatch.from_pydict({"file": [name], "records": [n]})
 
-    flagged = rows.select(*kinds, *[F.col(c).isNull().alias(f"_null_{c}") for c in kinds])
-    return session.materialize(flagged.mapInPandas(write, FILES), "record-files")
+    return session.materialize(rows.mapInArrow(write, FILES), "record-files")
 
 
 DECODED = T.StructType([
@@ -95,7 +94,7 @@ def read_examples(spark, output_dir: str, files: DataFrame) -> DataFrame:
         fs, root = _arrow_fs(base)
         for b in batches:
             out = []
-            for name in b["file"]:
+            for name in b["file"].to_pylist():
                 with fs.open_input_stream(f"{root}/{name}", compression=None) as fh:
                     data = fh.read()
                 for i, rec in enumerate(unframe(data)):
@@ -104,7 +103,8 @@ def read_examples(spark, output_dir: str, files: DataFrame) -> DataFrame:
                             out.append((i, name, feat, kind, v if kind == "int64_list" else None,
                                         v if kind == "float_list" else None,
                                         v if kind == "bytes_list" else None))
-            yield pd.DataFrame(out, columns=[f.name for f in DECODED.fields]).astype(
-                {"record": "int64", "int_value": "Int64", "float_value": "float32"})
+            columns = zip(*out) if out else [()] * len(DECODED.fields)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
-    return files.select("file").mapInPandas(read, DECODED)
+    arrow = to_arrow_schema(DECODED)
+    return files.select("file").mapInArrow(read, DECODED)

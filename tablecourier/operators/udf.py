@@ -55,6 +55,11 @@ def ship(df: DataFrame, path: str) -> None:
         _FILES.add(key)
 
 
+def _writable(text: str) -> str:
+    """The text with halves of character pairs, which UTF-8 cannot hold, as escapes (those of JSON)."""
+    return text.encode("utf-8", "backslashreplace").decode("utf-8")
+
+
 def text_udf(df: DataFrame, column: str, script: str | None, function: str | None,
              out: str | None = None) -> DataFrame:
     """Apply a text -> text function; rows whose result is null or empty are dropped.
@@ -77,7 +82,7 @@ def text_udf(df: DataFrame, column: str, script: str | None, function: str | Non
             r = fn(x)
             if r is not None and not isinstance(r, str):
                 raise TypeError(f"{function} returned {type(r).__name__}, not text")
-            return r
+            return r if r is None else _writable(r)
 
         return s.map(one)
 
@@ -106,13 +111,13 @@ def failsafe_udf(df: DataFrame, column: str, script: str, function: str) -> Data
                 r = fn(x)
                 if r is not None and not isinstance(r, str):
                     raise TypeError(f"{function} returned {type(r).__name__}, not text")
-                res.append(r)
+                res.append(r if r is None else _writable(r))
                 err.append(None)
                 st.append(None)
             except Exception as e:
                 res.append(None)
-                err.append(f"{type(e).__name__}: {e}")
-                st.append(traceback.format_exc())
+                err.append(_writable(f"{type(e).__name__}: {e}"))
+                st.append(_writable(traceback.format_exc()))
         return pd.DataFrame({"result": res, "error_message": err, "stacktrace": st})
 
     r = df.withColumn("_fs", call(F.col(column)))
@@ -171,11 +176,11 @@ def script_flat_map(df: DataFrame, column: str, script: str | None, id_column: s
                 rec = _json.loads(raw)
                 k = rec["id"]
                 if "error" in rec:
-                    keys.append(k), pos.append(None), lines.append(None), errs.append(rec["error"])
+                    keys.append(k), pos.append(None), lines.append(None), errs.append(_writable(rec["error"]))
                     continue
                 n = seen.get(k, 0)
                 seen[k] = n + 1
-                keys.append(k), pos.append(n), lines.append(rec["out"]), errs.append(None)
+                keys.append(k), pos.append(n), lines.append(_writable(rec["out"])), errs.append(None)
             yield pd.DataFrame({"_key": pd.Series(keys, dtype="object"),
                                 "position": pd.Series(pos, dtype="Int32"),
                                 "line": pd.Series(lines, dtype="object"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablecourier import session
 from tablecourier.functions.timestamps import utc_text
+from tablecourier.operators.changes import snapshot
 from tablecourier.plans.database import spec_to_dict
 from tablecourier.spec import ColumnSpec, TableSpec, find_table, related_closure
 
@@ -99,13 +100,24 @@ def _write_table(spark, rows: DataFrame, spec: TableSpec, out: str, timestamp_mo
     return int(obs.get["rows"])
 
 
+def as_of(table: DataFrame, change_log: DataFrame | None, snapshot_time: str | None) -> DataFrame:
+    """The table at ``snapshot_time``: its rows with the changes committed until then."""
+    if not snapshot_time:
+        return table
+    if change_log is None:
+        raise ValueError("a snapshot time needs a change log to read the table by")
+    return snapshot(table, change_log, snapshot_time).select(*table.columns)
+
+
 def export_database(spark: SparkSession, tables: dict[str, DataFrame], specs: dict[str, TableSpec],
                     output_dir: str, snapshot_time: str | None = None, timestamp_mode: str = "string",
-                    table_names: list[str] | None = None, export_related: bool = False) -> DataFrame:
+                    table_names: list[str] | None = None, export_related: bool = False,
+                    change_logs: dict[str, DataFrame] | None = None) -> DataFrame:
     """Export every table (or the chosen ones with their related tables) to ``output_dir``.
 
     Tables outside the selection get a schema-only file. Returns (table_name, mode,
-    row_count). A null in a NOT NULL column fails the job.
+    row_count). A null in a NOT NULL column fails the job. With ``snapshot_time``, tables
+    named in ``change_logs`` are read as of that instant; the others have no changes.
     """
     if timestamp_mode not in ("string", "micros"):
         raise ValueError("timestamp_mode must be string or micros")
@@ -115,6 +127,10 @@ def export_database(spark: SparkSession, tables: dict[str, DataFrame], specs: di
         find_table(specs, n)
     chosen = set(related_closure(specs, table_names) if export_related else
                  [find_table(specs, n).name for n in table_names] if table_names else list(specs))
+    if snapshot_time:
+        if not change_logs:
+            raise ValueError("a snapshot time needs change logs to read the tables by")
+        tables = tables | {n: as_of(tables[n], log, snapshot_time) for n, log in change_logs.items()}
     out = output_dir.rstrip("/")
     results, entries = [], []
     for name in sorted(specs):
@@ -181,10 +197,13 @@ def render_csv(spark: SparkSession, rows: DataFrame, spec: TableSpec) -> DataFra
     return rows.select(F.concat_ws(",", *cells).alias("line"))
 
 
-def export_table_csv(spark: SparkSession, rows: DataFrame, spec: TableSpec, output_prefix: str
-                     ) -> DataFrame:
-    """Write the table's CSV lines under ``<prefix>csv/`` and ``<prefix>schema``; return the lines."""
-    lines = render_csv(spark, rows, spec)
+def export_table_csv(spark: SparkSession, rows: DataFrame, spec: TableSpec, output_prefix: str,
+                     snapshot_time: str | None = None, change_log: DataFrame | None = None) -> DataFrame:
+    """Write the table's CSV lines under ``<prefix>csv/`` and ``<prefix>schema``; return the lines.
+
+    With ``snapshot_time``, the table is read as of that instant by its ``change_log``.
+    """
+    lines = render_csv(spark, as_of(rows, change_log, snapshot_time), spec)
     lines.write.mode("overwrite").text(f"{output_prefix}csv")
     schema = {c.name: c.base_type if not c.is_array else f"ARRAY<{c.base_type}>"
               for c in spec.columns if c.generated is None}

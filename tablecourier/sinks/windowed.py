@@ -74,7 +74,7 @@ def write_windowed(df: DataFrame, time_col: str, duration: str, base_dir: str,
                    directory_template: str = "YYYY/MM/DD/HH-mm", prefix: str = "output",
                    shard_template: str = "-SSSSS-of-NNNNN", suffix: str = "", num_shards: int = 1,
                    file_format: str = "text", avro_schema: dict | None = None,
-                   text_column: str = "value") -> DataFrame:
+                   text_column: str = "value", batch: int | None = None) -> DataFrame:
     """Write ``df`` into window files; returns a manifest (directory, file_name, records).
 
     ``text`` writes ``text_column`` as UTF-8 lines; ``avro`` writes every other column
@@ -82,8 +82,12 @@ def write_windowed(df: DataFrame, time_col: str, duration: str, base_dir: str,
     file, first under a temporary name, then moves it into place, so a retried task
     leaves exactly one complete file. The manifest is written to the checkpoint folder, so
     files are written once.
+
+    ``batch`` becomes part of the file names, so later batches add to a window and a
+    batch that comes again replaces only its own files.
     """
     secs = parse_duration(duration)
+    prefix = prefix if batch is None else f"{prefix}-{batch}"
     if num_shards < 1:
         raise ValueError("num_shards must be positive")
     if file_format not in ("text", "avro"):
@@ -133,6 +137,15 @@ def write_windowed(df: DataFrame, time_col: str, duration: str, base_dir: str,
     return session.materialize(manifest, "window-files")
 
 
+def stream_windowed(stream: DataFrame, checkpoint: str, available_now: bool = False, **sink):
+    """Write a stream into window files with the options of ``write_windowed``; every micro-batch adds files."""
+    def write(rows: DataFrame, batch: int) -> None:
+        write_windowed(rows, batch=batch, **sink)
+
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (query.trigger(availableNow=True) if available_now else query).start()
+
+
 def _arrow_fs(uri: str):
     """A pyarrow file system and path for a Hadoop-style URI (``file:/x`` or ``scheme://``)."""
     from pyarrow import fs as pafs

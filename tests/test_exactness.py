@@ -14,10 +14,16 @@ from tablecourier import session
 from tablecourier.functions.csv_dialect import split_csv, unquote
 from tablecourier.functions.timestamps import utc_text
 from tablecourier.operators.changes import snapshot
+from tablecourier.operators.entities import entities_to_rows, rows_to_entities
+from tablecourier.operators.examples import read_examples, write_examples
 from tablecourier.operators.files import bulk_decompress
+from tablecourier.operators.udf import failsafe_udf, text_udf
 from tablecourier.operators.watermark import bounded_delay_trace
+from tablecourier.plans.export import export_table_csv
 from tablecourier.plans.imports import upsert_rows
+from tablecourier.shelf import SHELF_SLOTS
 from tablecourier.sinks.keyed_store import KeyedStore
+from tablecourier.sinks.windowed import read_windowed, stream_windowed, write_windowed
 from tablecourier.streaming.log_collector import stream_messages_to_log_collector
 
 
@@ -99,3 +105,53 @@ def test_message_without_a_time_moves_no_watermark(spark):
 def test_upsert_keeps_one_row_per_key_in_an_empty_table(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, None)], "k long, v string")
     assert sorted(tuple(r) for r in upsert_rows(rows.limit(0), rows, ["k"]).collect()) == [(1, "b"), (2, None)]
+
+
+def test_later_batches_add_to_a_window(spark):
+    root = session.scratch_path(spark, "batches")
+    sink = dict(time_col="at", duration="5m", base_dir=f"{root}/out", prefix="m", suffix=".txt")
+    for text in ("one", "two"):
+        spark.createDataFrame([(dt.datetime(2026, 2, 1, 9, 1), text)], "at timestamp, value string").write.mode(
+            "append").parquet(f"{root}/in")
+        stream = spark.readStream.schema("at timestamp, value string").parquet(f"{root}/in")
+        stream_windowed(stream, f"{root}/state", available_now=True, **sink).awaitTermination()
+    assert [r.value for r in spark.read.text(f"{root}/out/2026/02/01/09-05").orderBy("value").collect()] == ["one", "two"]
+
+    rows = spark.createDataFrame([(dt.datetime(2026, 2, 1, 9, 1), "\ufeffthree")], "at timestamp, value string")
+    written = write_windowed(rows, batch=7, **sink)
+    assert write_windowed(rows, batch=7, **sink).collect() == written.collect()
+    assert [r.value for r in read_windowed(spark, f"{root}/out", written, "text").collect()] == ["\ufeffthree"]
+
+
+def test_feature_records_keep_large_integers_beside_nulls(spark):
+    out = session.scratch_path(spark, "records")
+    rows = spark.createDataFrame([(9007199254740993, True), (None, None)], "n long, ok boolean").coalesce(1)
+    got = read_examples(spark, out, write_examples(rows, out)).where("feature = 'n'").collect()
+    assert [r.int_value for r in got] == [9007199254740993]
+
+
+def test_half_a_character_pair_ends_no_job(spark, tmp_path):
+    script = tmp_path / "half_pair.py"
+    script.write_text("import json\ndef same(x):\n    return json.dumps(json.loads(x), ensure_ascii=False)\n")
+    rows = spark.createDataFrame([(r'{"a": "\ud83d"}',), ("no JSON",)], "payload string")
+    done = failsafe_udf(rows, "payload", str(script), "same").collect()
+    assert [(r.outcome, r.result) for r in done] == [("ok", r'{"a": "\ud83d"}'), ("failed", None)]
+    assert text_udf(rows.where("payload <> 'no JSON'"), "payload", str(script), "same").first().payload == r'{"a": "\ud83d"}'
+
+
+def test_unsupported_values_fail_their_row_only(spark):
+    rows = spark.createDataFrame([("a", dt.date(2026, 2, 1), [1]), ("b", None, None)], "k string, day date, l array<int>")
+    made = {r.key: r for r in rows_to_entities(rows, "K", "k").collect()}
+    assert made["a"].entity is None and "unsupported type" in made["a"].cause
+    assert made["b"].cause is None and '"l":{"nullValue":null}' in made["b"].entity
+    days = rows.select("k", "day")
+    assert entities_to_rows(rows_to_entities(days, "K", "k"), days.schema, "k").collect() == days.collect()
+
+
+def test_csv_export_as_of_an_instant(spark, sf0001):
+    base, log = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("shelf_slots", "slot_changes"))
+    at = "2026-02-01T00:00:00Z"
+    lines = export_table_csv(spark, base, SHELF_SLOTS, session.scratch_path(spark, "then") + "/t-", at, log)
+    assert lines.count() == snapshot(base, log, at).count()
+    with pytest.raises(ValueError, match="change log"):
+        export_table_csv(spark, base, SHELF_SLOTS, session.scratch_path(spark, "x"), at)
