@@ -91,6 +91,27 @@ def test_repeated_passages(docs):
     assert got == cut_by_position(texts_of(known))
 
 
+def test_pieces_around_a_common_line(spark):
+    rng = random.Random(3)
+    line, around = "every page has this line, forty bytes", lambda: " ".join(rng.choices(WORDS, k=30))
+    texts = [f"{around()} {line} {around()}" for _ in range(60)]
+    texts += [t[40:] for t in texts[:5]]
+    pieces = []
+    for i, text in enumerate(texts):  # each text is a shard of its own
+        marked = np.full(1, 255, np.uint8)
+        found = repeated_passages.cut_shard(np.array([i]), np.array([0]), [text.encode()], marked)
+        pieces += [row for row in found if row[4] is not None]
+    pieces = spark.createDataFrame(pieces, repeated_passages.FOUND)
+    few, crowded = repeated_passages.split_crowded(pieces, 500)
+    stretches = F.sum(F.col("stop") - F.col("start") - 99).alias("n")
+    assert few.groupBy("key").agg(stretches).agg(F.max("n")).first()[0] <= 500 < crowded.agg(stretches).first()[0]
+    cut = {i: set() for i in range(len(texts))}
+    for r in repeated_passages.merge_pieces(pieces, 500).collect():
+        cut[r.doc_id].update(range(r.start, r.stop))
+    left = {i: bytes(b for k, b in enumerate(t.encode()) if k not in cut[i]) for i, t in enumerate(texts)}
+    assert left == cut_by_position(list(enumerate(texts)))
+
+
 def test_common_prefixes_in_periodic_text():
     data = np.frombuffer(b"abab" * 90 + b"x" + b"abab" * 70 + b"aaaaaaaaa" * 30, np.uint8)
     order = repeated_passages.suffix_array(data, 100)
