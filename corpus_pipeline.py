@@ -33,8 +33,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Fill sequences of 2,048 words."""
-    return packing.pack_documents(docs)
+    """Fill sequences of 2,048 words, none with two parts of the mix from one document."""
+    return packing.pack_documents(docs, cluster="doc_id")
 
 
 STAGES = [

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecourier import session
+from tablecourier.llm.membership import mark_keys, with_possible
+from tablecourier.llm.similar_texts import group_similar
 from tablecourier.llm.text import word_count
 
 SEQUENCES = ("sequence_id long, n_words long, pieces array<struct<doc_id:long,first_word:long,n_words:long>>, "
@@ -72,20 +74,23 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, group_words: int = 2_0
 
     Longer documents are cut: each full piece is a sequence of its own, the rest is
     packed. No sequence holds two pieces of one duplicate cluster (``cluster`` names its
-    column; by default equal texts) or too many of one source. Null text and texts
-    without a word are in no sequence. Rows that share a ``doc_id`` are packed each.
+    column; where that is null, and by default, equal texts are one) or too many of one
+    source. Null text and texts without a word are in no sequence. Rows that share a
+    ``doc_id`` are packed each.
     ``text`` joins the pieces with blank lines, or is null without ``with_text``.
     """
     session.ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", "source", F.xxhash64(F.col(cluster) if cluster else "text").alias("cluster"),
+    tag = F.xxhash64("text")
+    own = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(tag) if cluster else tag
+    rows = docs.select("doc_id", "source", own.alias("cluster"), tag.alias("tag"),
                        word_count(F.col("text")).alias("size"),
                        (F.col("text") if with_text else F.lit(None).cast("string")).alias("text")).where("size > 0")
     total = docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
     groups = -(-total // group_words) or 1
-    rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(groups)))
+    rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "tag"), F.lit(groups)))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "cluster"]).reset_index(drop=True)
+        rows = rows.sort_values(["doc_id", "tag"]).reset_index(drop=True)
         group, out, rest = int(rows["group"].iloc[0]) << 32, [], []
         ids = [None if pd.isna(i) else int(i) for i in rows["doc_id"]]
         texts = [_cut(t, capacity) if with_text else None for t in rows["text"]]
@@ -124,7 +129,26 @@ def _cut(text: str, capacity: int) -> list[str]:
     return out
 
 
+def with_clusters(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``cluster``, equal for texts that share most of their five-word shingles, null for all others.
+
+    Texts are told apart by ``doc_id`` and content, so rows with a null or repeated
+    ``doc_id`` have clusters of their own.
+    """
+    row = F.xxhash64("doc_id", "text")
+    texts = docs.where("text is not null").select(row.alias("doc_id"), "text")
+    groups = session.materialize(group_similar(texts).distinct(), "text-groups")
+    shared = groups.groupBy("component_id").count().where("count > 1").drop("count")
+    clusters = session.materialize(groups.join(shared, "component_id").select(
+        F.col("doc_id").alias("__row"), F.col("component_id").alias("cluster")), "text-clusters")
+    docs = docs.drop("cluster")
+    marked = with_possible(docs.withColumn("__row", row), mark_keys(clusters, ["__row"]), ["__row"])
+    alone = marked.where("not possible").select(*docs.columns, F.lit(None).cast("long").alias("cluster"))
+    return alone.union(marked.where("possible").join(clusters, "__row", "left").select(*docs.columns, "cluster"))
+
+
 def sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of 2,048 words: who is in which, and where each piece begins."""
-    return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"), with_text=False).select(
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
+    return pack_documents(with_clusters(docs), cluster="cluster", with_text=False).select(
         "sequence_id", "n_words", F.col("pieces.doc_id").alias("doc_ids"), "pieces")

@@ -12,6 +12,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablecourier.llm import (
     exact_dedup, language_id, mixing, packing, pseudonyms, quality, repeated_passages, similar_texts, token_counts,
     web_archive,
@@ -201,6 +202,27 @@ def test_packing(docs):
     assert all(sum(p.doc_id in copies for p in r.pieces) <= 1 or r.n_words == 64 for r in rows)
 
 
+def test_packing_keeps_near_copies_apart(spark, tmp_path):
+    rng = random.Random(8)
+    make = lambda n: [rng.choice(WORDS) for _ in range(n)]
+    first = make(100)
+    near = [" ".join([*first[:-1], f"end{i}"]) for i in range(6)]
+    texts = near + [" ".join(make(100)) for _ in range(40)]
+    rows = [(i if i else None, f"s{i}", t) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = packing.sequences_job(spark, str(tmp_path)).collect()
+    assert sorted(str(i) for r in found for i in r.doc_ids) == sorted(str(i) for i, *_ in rows)
+    assert max(sum(i is None or i < 6 for i in r.doc_ids) for r in found) == 1
+
+
+def test_pipeline_packs_parts_of_a_document_apart(spark):
+    words = [" ".join(WORDS[k:] + WORDS[:k]) for k in range(40)]
+    rows = [(k, f"s{k}", t) for k, text in enumerate(words) for t in (text, text[:60])]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for r in corpus_pipeline.packed_sequences(spark, docs, "").collect():
+        assert len({p.doc_id for p in r.pieces}) == len(r.pieces)
+
+
 def test_pseudonyms(spark):
     text = "card 4111 1111 1111 1111, 4111111111111112, born 1984-02-29, 10.0.0.1, 10.0.0.999, +1 (555) 123-4567, a@b.example"
     rows = spark.createDataFrame([(1, text), (2, "4111111111111111"), (3, None), (4, "plain")], "doc_id long, text string")
