@@ -18,9 +18,22 @@ SECRET = (r"\b(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)\s{0,3
           r"[\x22\x27]?(?=[A-Za-z_+/-]*+\d)[\w+/-]{16,}+[\x22\x27]?")
 ADDRESS = r"(?<![\w.@-])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
 DATE = r"(?<![\w.@/-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})(?![\w@/-])"
-PHONE = r"(?<![\w.@+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w@])"
-CARD = r"(?<![\w.@-])\d(?:[ -]?\d){12,18}(?![\w@])"
-VALUE = "|".join([MAIL, SECRET, ADDRESS, DATE, PHONE, CARD])
+# groups of 4-4-4-4, 4-6-5 or 4-6-4 digits, or one unbroken run: numbers beside a card stay outside
+CARD = (r"(?<![\w.@-])(?:\d{4}(?:[ -]?\d{4}){3}|\d{4}[ -]?\d{6}[ -]?\d{4,5}|\d{13,19})(?![\w@])")
+# 4-4-4-4-3, or a number that stands alone in any groups
+LONG_CARD = (r"(?<![\w.@-])(?:\d{4}(?:[ -]\d{4}){3}[ -]\d{3}|(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d))(?![\w@])")
+_NEXT = rf"(?:(?![ -]{CARD})[ ./()-]{{0,2}}\d)"
+COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+PHONE = (
+    r"(?<![\w.@+-])(?:"
+    # with a country code: the fixed lengths of some countries, then any length
+    rf"\+(?:1{_NEXT}{{10}}|3[34](?: ?\(0\))?{_NEXT}{{9}}|44(?: ?\(0\))?{_NEXT}{{10}}|[1-9]{_NEXT}{{7,14}})(?![\w@])|"
+    r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w@])|"
+    # with a leading zero: pairs, an area code before one or two groups, or unbroken
+    r"0[1-9](?:[ .-]\d\d){4}(?![\w@])|\(?0[1-9]\d{1,3}\)?[ /-]{1,2}(?:\d{3,4}[ -]\d{3,4}|\d{5,8})(?![\w@])|0[1-9]\d{8,9}(?![\w@])|"
+    # nine digits from 6, 7, 8 or 9 on
+    r"[6-9]\d\d(?:(?: \d\d){3}|(?: \d{3}){2})(?![\w@]| \d))")
+VALUE = "|".join([MAIL, SECRET, ADDRESS, DATE, CARD, PHONE])
 # dates permute within spans of 28 years from 1901 on: 10,227 days each, up to the end of 2096
 FIRST_DAY, SPAN_FACTORS, SPANS = "1901-01-01", (21, 487), 7
 
@@ -77,18 +90,35 @@ def _check_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
-def _card(value: Column, key: str) -> Column:
-    digits = _digits(value)
-    payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    new = _permute_digits(payload, "card", key)
-    return F.when(_check_digit(payload) == F.substring(digits, -1, 1),
-                  _refill(value, F.concat(new, _check_digit(new)))).otherwise(value)
+def _replace_cards(text: Column, key: str) -> Column:
+    """The text with its card numbers replaced, and how many there were.
+
+    Every place where a card number may start is checked, so a number before or after it
+    hides none. Where two would overlap, the first is taken.
+    """
+    def valid(card: Column) -> Column:
+        digits = _digits(card)
+        return _check_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1)
+
+    def replace(state: Column, card: Column) -> Column:
+        place = F.concat(F.lit(r"(?<![\w.@-])"), card, F.lit(r"(?![\w@])"))
+        digits = _digits(card)
+        new = _permute_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), "card", key)
+        return F.struct(F.regexp_replace(state["text"], place, _refill(card, F.concat(new, _check_digit(new)))).alias("text"),
+                        (state["n"] + F.regexp_count(state["text"], place)).alias("n"))
+
+    starts = [F.regexp_extract_all(text, F.lit(rf"(?=({p}))\d"), F.lit(1)) for p in (CARD, LONG_CARD)]
+    cards = F.array_distinct(F.filter(F.concat(*starts), valid))
+    return F.aggregate(cards, F.struct(text.alias("text"), F.lit(0).alias("n")), replace)
 
 
 def _phone(value: Column, key: str) -> Column:
+    """Country code and leading zero stay, so that a number is the same with and without them."""
     digits = _digits(value)
-    country = F.substring(digits, F.lit(1), F.length(digits) - 10)
-    return _refill(value, F.concat(country, _permute_digits(F.substring(digits, -10, 10), "phone", key)))
+    front = F.when(value.startswith("+"), F.regexp_extract(digits, f"^{COUNTRY}0?", 0)).otherwise(
+        F.regexp_extract(digits, "^0?", 0))
+    own = F.substring(digits, F.length(front) + 1, F.length(digits))
+    return _refill(value, F.concat(front, _permute_digits(own, "phone", key)))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -128,13 +158,13 @@ def _secret(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value found by ``VALUE``."""
+    """The pseudonym of one value found by ``VALUE``; card numbers have theirs already."""
     return (F.when(value.contains("@"), _mail(value, key))
             .when(value.rlike("^[A-Za-z]"), _secret(value, key))
             .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(value, key))
             .when(value.rlike(f"^{DATE}$"), _date(value, key))
-            .when(value.rlike(f"^{PHONE}$"), _phone(value, key))
-            .otherwise(_card(value, key)))
+            .when(value.rlike(f"^{CARD}$"), value)
+            .otherwise(_phone(value, key)))
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
@@ -145,15 +175,20 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     A column of ``docs`` named ``n_values`` is replaced.
     """
     text = F.col("text")
+    cards = F.when(text.rlike(CARD) | text.rlike(LONG_CARD), _replace_cards(text, key)).otherwise(
+        F.struct(text.alias("text"), F.lit(0).alias("n")))
+    # as an item of a list the cards are replaced once, not once a use
+    docs = docs.drop("n_values").select(F.struct("*").alias("row"), F.explode(F.array(cards)).alias("cards"))
+    text = F.col("cards.text")
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(VALUE), F.lit(0)))
-    docs = docs.drop("n_values").select(F.struct("*").alias("row"), found.alias("found"))
+    docs = docs.select("row", "cards", found.alias("found"))
     docs = docs.withColumn("new", F.transform("found", lambda v: pseudonym(v, key)))
-    between = F.split(F.col("row.text"), VALUE, -1)
+    between = F.split(F.col("cards.text"), VALUE, -1)
     text = F.when(F.size("found") > 0, F.array_join(F.zip_with(
-        between, F.concat("new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")).otherwise(F.col("row.text"))
+        between, F.concat("new", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")).otherwise(F.col("cards.text"))
     changed = F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda x: x))
     return docs.select(F.col("row").withField("text", text).alias("row"),
-                       F.when(F.size("found") > 0, changed).otherwise(0).cast("long").alias("n_values")
+                       (F.col("cards.n") + F.when(F.size("found") > 0, changed).otherwise(0)).cast("long").alias("n_values")
                        ).select("row.*", "n_values")
 
 

@@ -233,3 +233,25 @@ def test_pseudonyms(spark):
     assert (out[3].text, out[4].text, out[4].n_values) == (None, "plain", 0)
     sizes = spark.range(21 * 487).select(pseudonyms.permute(F.col("id"), F.lit(21), F.lit(487), "d", "k").alias("x"))
     assert sizes.agg(F.count_distinct("x"), F.min("x"), F.max("x")).first()[:] == (10227, 0, 10226)
+
+
+def test_pseudonyms_beside_other_numbers(spark):
+    # test card numbers and phone numbers made up for the test
+    card = "4111 1111 1111 1111"
+    around = ["{} 12/27", "{} 123", "pay 2 {}", "2027 {}", "5678 {} 99", "{} 5500 0000 0000 0004", "{} 1st", "+15551234567 {}"]
+    phones = ["+44 20 7946 0958", "020 7946 0958", "06 12 34 56 78", "+33 6 12 34 56 78", "+15551234567", "(555) 123-4567",
+              "+49 30 1234567", "030 1234567", "612 34 56 78", "0612345678"]
+    plain = ["4294967295", "1700000000", "1 234 567", "3.14159", "4111 1111 1111 1112"]
+    texts = [a.format(card) for a in around] + [f"call {p} now" for p in phones] + plain
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r for r in pseudonyms.pseudonymise(rows, "test key").collect()}
+    new = [out[i].text for i in range(len(texts))]
+    own = new[0][:19]
+    assert own != card
+    assert new[:5] == [a.format(own) for a in around[:5]] and new[6] == f"{own} 1st"
+    assert new[5].startswith(own) and "5500 0000" not in new[5] and new[7].endswith(own) and "5551234567" not in new[7]
+    digits = ["".join(c for c in t if c.isdigit()) for t in new[8:18]]
+    for phone, text, old in zip(phones, new[8:18], texts[8:18]):
+        assert phone not in text and len(text) == len(old), (phone, text)
+    assert digits[0][2:] == digits[1][1:] and digits[2][1:] == digits[3][2:] == digits[9][1:] and digits[4][1:] == digits[5]
+    assert new[18:] == plain and [out[i].n_values for i in (0, 5, 7, 8, 18)] == [1, 2, 2, 1, 0]
