@@ -25,10 +25,10 @@ UNKNOWN, TEXT = "und", "__text"
 
 
 def _code(point: int) -> int:
-    """Letters have codes of their own up to U+0DFF, then one for each 256 code points."""
+    """Letters have codes of their own up to U+0DFF; later ones share 512 codes, those of one small script none."""
     if not chr(point).isalpha():
         return OTHER
-    return point if point < FIRST_BLOCK else FIRST_BLOCK + (point >> 8) % 512
+    return point if point < FIRST_BLOCK else FIRST_BLOCK + point % 512
 
 
 def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -179,6 +179,17 @@ def test_languages_of_unseen_texts(spark):
         1: ("aa", False), 2: ("bb", False), 3: ("und", True), 4: ("und", True), 5: ("und", True)}
 
 
+def test_languages_that_share_a_later_script(spark):
+    rng = random.Random(4)
+    alphabets = {"aa": "กขคงจฉ", "bb": "ชซญดตถ"}
+    make = lambda lang: " ".join("".join(rng.choices(alphabets[lang], k=5)) for _ in range(30))
+    rows = [(i, make(lang), lang) for i in range(40) for lang in alphabets]
+    models = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [(i, make("ab"[i % 2] * 2)) for i in range(10)]
+    out = language_id.identify_language(spark.createDataFrame(new, "doc_id long, text string"), models, ["doc_id"])
+    assert {r.doc_id: (r.lang_pred, r.rejected) for r in out.collect()} == {i: ("ab"[i % 2] * 2, False) for i, _ in new}
+
+
 def test_web_archive_round_trip(spark):
     pages = [(1, "http://a.example/x", "same\r\n\r\nWARC/1.1\r\n"), (2, None, "same\r\n\r\nWARC/1.1\r\n"), (3, "u v", None),
              (4, "http://b.example", "é")]
