@@ -150,12 +150,13 @@ def count_grams(docs: DataFrame) -> DataFrame:
         "lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_languages(docs: DataFrame, least_share: float = 1e-6, calibration_rows: int = 5_000) -> LanguageModels:
+def fit_languages(docs: DataFrame, least_share: float = 1e-6) -> LanguageModels:
     """Fit one model per ``lang`` on all texts of ``docs``; rows without text or language are left out.
 
     A gram must make up ``least_share`` of its language's characters, so a model holds at
     most ``1 / least_share`` grams however large the corpus. The usual cross-entropy
-    comes from at most ``calibration_rows`` documents, those with the lowest hashed ids.
+    and its spread come from all documents of a language; where these show no spread, as
+    with a single one, the largest of the other languages holds.
     """
     session.ship_package(docs.sparkSession)
     docs = docs.where("text is not null and lang is not null")
@@ -174,13 +175,15 @@ def fit_languages(docs: DataFrame, least_share: float = 1e-6, calibration_rows:
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(loss[np.arange(len(own)), own]), pa.array(n)],
                                              ["lang", "loss", "n"])
 
-    sample = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_rows)
-    seen = (docs.join(F.broadcast(sample.distinct()), "doc_id").select("text", "lang")
-            .mapInArrow(losses, "lang string, loss double, n long").where("n > 0").toPandas())
-    usual = seen.groupby("lang")["loss"].median().reindex(models.languages)
-    models.usual = usual.fillna(usual.median()).fillna(np.inf).to_numpy()
-    off = (seen["loss"] - seen["lang"].map(usual)) ** 2 * seen["n"]
-    spread = np.sqrt(off.groupby(seen["lang"]).median().reindex(models.languages)) / 0.6745
+    seen = session.materialize(docs.select("text", "lang").mapInArrow(losses, "lang string, loss double, n long")
+                               .where("n > 0"), "language-losses")
+    usual = seen.groupBy("lang").agg(F.percentile_approx("loss", 0.5).alias("usual"))
+    off = (F.col("loss") - F.col("usual")) ** 2 * F.col("n")
+    limits = seen.join(F.broadcast(usual), "lang").groupBy("lang").agg(
+        F.first("usual").alias("usual"), (F.sqrt(F.percentile_approx(off, 0.5)) / 0.6745).alias("spread")).toPandas()
+    limits = limits.set_index("lang").reindex(models.languages)
+    models.usual = limits["usual"].fillna(np.inf).to_numpy()
+    spread = limits["spread"].where(limits["spread"] > 0)
     models.spread = spread.fillna(spread.max()).fillna(0).to_numpy()
     return models
 

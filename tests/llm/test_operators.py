@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -190,6 +191,16 @@ def test_languages_that_share_a_later_script(spark):
     assert {r.doc_id: (r.lang_pred, r.rejected) for r in out.collect()} == {i: ("ab"[i % 2] * 2, False) for i, _ in new}
 
 
+def test_limits_of_a_rare_language(spark):
+    rng = random.Random(6)
+    make = lambda letters, n: " ".join("".join(rng.choices(letters, k=4)) for _ in range(n))
+    rows = [(i, make("ab", 2), "aa") for i in range(20_000)] + [(-i, make("cdefghijklmnop", 20), "bb") for i in (1, 2, 3)]
+    models = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    own = models.languages.index("bb")
+    loss = models.describe(pa.array([text for _, text, lang in rows if lang == "bb"]))[0][:, own]
+    assert models.usual[own] == pytest.approx(np.median(loss)) and models.spread[own] > 0
+
+
 def test_web_archive_round_trip(spark):
     pages = [(1, "http://a.example/x", "same\r\n\r\nWARC/1.1\r\n"), (2, None, "same\r\n\r\nWARC/1.1\r\n"), (3, "u v", None),
              (4, "http://b.example", "é")]
