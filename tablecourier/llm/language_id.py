@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,26 +60,16 @@ class CharacterModel:
     contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
 
     @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> CharacterModel:
-        """From distinct packed grams with their counts.
-
-        Below the highest order a gram counts once for each different character before
-        it; grams at the start of a word have none and keep their own counts.
-        """
-        model, longer = cls(), np.empty(0, np.int64)
-        for order in range(ORDER, 0, -1):
-            own = (grams >> (BITS * (order - 1)) != 0) & (grams >> (BITS * order) == 0)
-            inner, before = np.unique(longer & ((1 << BITS * order) - 1), return_counts=True)
-            keys, n = np.r_[grams[own], inner], np.r_[counts[own], before].astype(float)
+    def from_shares(cls, order: np.ndarray, grams: np.ndarray, shares: np.ndarray) -> CharacterModel:
+        """What the stored grams of a context leave of its probability goes to the next lower order."""
+        model = cls()
+        for k in range(1, ORDER + 1):
+            keys, own = grams[order == k], shares[order == k]
             by = np.argsort(keys)
-            keys, n = keys[by], n[by]
-            once, twice = (n == 1).sum(), (n == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.75
-            context, at, kinds = np.unique(keys >> BITS, return_inverse=True, return_counts=True)
-            total = np.bincount(at, n, len(context))
-            model.grams.insert(0, (keys, np.maximum(n - discount, 0) / total[at]))
-            model.contexts.insert(0, (context, discount * kinds / total))
-            longer = keys
+            keys, own = keys[by], own[by]
+            context, at = np.unique(keys >> BITS, return_inverse=True)
+            model.grams.append((keys, own))
+            model.contexts.append((context, np.maximum(1 - np.bincount(at, own, len(context)), 1e-9)))
         return model
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
@@ -150,20 +141,47 @@ def count_grams(docs: DataFrame) -> DataFrame:
         "lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def fit_languages(docs: DataFrame, least_share: float = 1e-6) -> LanguageModels:
+def gram_shares(grams: DataFrame) -> DataFrame:
+    """The discounted share of each gram in its context, by ``lang`` and ``order``, from counts of all grams.
+
+    Below the highest order a gram counts once for each different character before it;
+    grams at the start of a word have none and keep their own counts. Discounts and totals
+    cover every gram. Only then those seen less than a thousandth of the square root of
+    their language's characters are left out, so tables grow with the corpus, but slower.
+    """
+    longer, levels = None, []
+    for order in range(ORDER, 0, -1):
+        own = grams.where((F.shiftright("gram", BITS * (order - 1)) != 0) & (F.shiftright("gram", BITS * order) == 0)
+                          ).select("lang", "gram", "n", F.col("n").alias("seen"))
+        if longer is not None:
+            inner = F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))
+            own = own.union(longer.groupBy("lang", inner.alias("gram")).agg(
+                F.count("*").alias("n"), F.sum("seen").alias("seen")))
+        longer = session.materialize(own, "gram-counts")
+        levels.append(longer.withColumn("order", F.lit(order)))
+    counts = reduce(DataFrame.union, levels).withColumn("context", F.shiftright("gram", BITS))
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discounts = counts.groupBy("lang", "order").agg(
+        F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.75).alias("discount"))
+    least = grams.groupBy("lang").agg((F.sqrt(F.sum("n")) / 1000).alias("least"))
+    totals = counts.groupBy("lang", "order", "context").agg(F.sum("n").alias("total"))
+    return (counts.join(F.broadcast(least), "lang").where("seen >= least").join(totals, ["lang", "order", "context"])
+            .join(F.broadcast(discounts), ["lang", "order"])
+            .select("lang", "order", "gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("share")))
+
+
+def fit_languages(docs: DataFrame) -> LanguageModels:
     """Fit one model per ``lang`` on all texts of ``docs``; rows without text or language are left out.
 
-    A gram must make up ``least_share`` of its language's characters, so a model holds at
-    most ``1 / least_share`` grams however large the corpus. The usual cross-entropy
-    and its spread come from all documents of a language; where these show no spread, as
-    with a single one, the largest of the other languages holds.
+    The usual cross-entropy and its spread come from all documents of a language; where
+    these show no spread, as with a single one, the largest of the other languages holds.
     """
     session.ship_package(docs.sparkSession)
     docs = docs.where("text is not null and lang is not null")
     grams = session.materialize(count_grams(docs), "character-grams")
-    least = grams.groupBy("lang").agg((F.sum("n") * least_share).alias("least"))
-    table = grams.join(least, "lang").where("n >= least").select("lang", "gram", "n").toPandas()
-    fitted = {lang: CharacterModel.fit(t["gram"].to_numpy(), t["n"].to_numpy()) for lang, t in table.groupby("lang")}
+    table = gram_shares(grams).toArrow().to_pandas()
+    fitted = {lang: CharacterModel.from_shares(*(t[c].to_numpy() for c in ("order", "gram", "share")))
+              for lang, t in table.groupby("lang")}
     models = LanguageModels(list(fitted), list(fitted.values()))
     if not fitted:
         return models

@@ -201,6 +201,18 @@ def test_limits_of_a_rare_language(spark):
     assert models.usual[own] == pytest.approx(np.median(loss)) and models.spread[own] > 0
 
 
+def test_rare_grams_count_before_they_are_left_out(spark):
+    edge, bits = language_id.EDGE, language_id.BITS
+    pair = lambda letter: edge << bits | ord(letter)  # a letter at the start of a word
+    counts = {"a": 10**9, "b": 10**6, "c": 1, "d": 1, "e": 1, "f": 2}
+    rows = [("xx", pair(c), n) for c, n in counts.items()]
+    got = language_id.gram_shares(spark.createDataFrame(rows, "lang string, gram long, n long")).where("order = 2").collect()
+    discount, total = 3 / (3 + 2 * 1), sum(counts.values())
+    assert {r.gram: r.share for r in got} == {pair(c): pytest.approx((counts[c] - discount) / total, rel=1e-15) for c in "ab"}
+    model = language_id.CharacterModel.from_shares(*(np.array([r[c] for r in got]) for c in ("order", "gram", "share")))
+    assert model.contexts[1][1] == pytest.approx([1 - sum(r.share for r in got)])
+
+
 def test_web_archive_round_trip(spark):
     pages = [(1, "http://a.example/x", "same\r\n\r\nWARC/1.1\r\n"), (2, None, "same\r\n\r\nWARC/1.1\r\n"), (3, "u v", None),
              (4, "http://b.example", "é")]
