@@ -229,8 +229,7 @@ class ChangeLogOutcome:
         return self.prepared.join(self.rejected, self.spec.txn, "left_anti")
 
 
-def decide(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = SHELF_CHANGES,
-           max_rounds: int = 500) -> ChangeLogOutcome:
+def decide(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = SHELF_CHANGES) -> ChangeLogOutcome:
     """Accept or reject every transaction exactly as a one-by-one apply would.
 
     Round one scans every key assuming all transactions are accepted. After that, only
@@ -238,7 +237,8 @@ def decide(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = SHELF_CHAN
     change's outcome depends only on decisions of transactions on its own key, so all
     other outcomes stay valid. The failing changes (a small set) are written to the
     checkpoint folder each round, which cuts lineage. The loop ends when no
-    decision flips; it raises if ``max_rounds`` pass without that.
+    decision flips. It always does: each round settles at least the earliest open
+    transaction, as that depends on earlier ones only.
     """
     prep = session.materialize(prepare_changes(base, changes, spec), "changes")
     none = prep.select(spec.txn).limit(0)
@@ -248,8 +248,6 @@ def decide(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = SHELF_CHAN
     rounds = 1
     while not flipped.isEmpty():
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"transaction decisions did not settle within {max_rounds} rounds")
         keys = prep.join(flipped, spec.txn, "left_semi").select(F.col(spec.key).alias("_fk")).distinct()
         part = prep.join(keys, F.col(spec.key).eqNullSafe(F.col("_fk")), "left_semi")
         failures = session.materialize(

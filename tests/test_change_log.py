@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from unittest.mock import MagicMock
 
 import pytest
 
@@ -83,6 +84,17 @@ def test_rejection_cascades_and_null_key(spark):
     assert table["a"].t == T0 + dt.timedelta(minutes=5)
 
 
+def test_long_chains_of_flipped_decisions_settle(spark, monkeypatch):
+    frame = MagicMock()  # stands for every table, so that many rounds take no time
+    for name in ("select", "distinct", "limit", "join", "unionByName"):
+        getattr(frame, name).return_value = frame
+    frame.isEmpty.side_effect = [False] * 600 + [True]
+    monkeypatch.setattr(C, "prepare_changes", lambda *_: frame)
+    monkeypatch.setattr(C, "_failures", lambda *_: frame)
+    monkeypatch.setattr(C.session, "materialize", lambda *_: frame)
+    assert C.decide(frame, frame).rounds == 601
+
+
 def test_upsert_keeps_unset_and_writes_explicit_nulls(spark):
     base = spark.createDataFrame([("a", 1, 2, None, None, "x", "1", 1, 1, "L", 1, T0)], SHELF)
     log = spark.createDataFrame([
