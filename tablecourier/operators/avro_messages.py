@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tablecourier import session
 from tablecourier.functions.avro_binary import avro_string, zigzag_varint
+from tablecourier.operators.coerce import coerce
 from tablecourier.spec import TableSpec
 
 UNPACKED = T.StructType([
@@ -74,16 +75,13 @@ def explode_avro_messages(messages: DataFrame, picks: dict[str, tuple[str, T.Dat
     return rows, bad
 
 
-_ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
-
-
 def conform_to_table(records: DataFrame, spec: TableSpec, keep: list[str]
                      ) -> tuple[DataFrame, DataFrame]:
     """Match record columns to table columns ignoring case and coerce them.
 
     Returns (conformed rows: ``keep`` + table columns, failed records with a reason).
-    A record column with no table column is an error for the whole input. Text goes to
-    TIMESTAMP only as an ISO-8601 instant; integers go to INT64 unchanged.
+    A record column with no table column is an error for the whole input. For what converts
+    see ``coerce``.
     """
     cols = [c for c in records.columns if c not in keep]
     by_lower = {c.name.lower(): c for c in spec.columns}
@@ -93,24 +91,7 @@ def conform_to_table(records: DataFrame, spec: TableSpec, keep: list[str]
     out, fails = [], []
     for c in cols:
         target = by_lower[c.lower()]
-        src = F.col(c)
-        srct = records.schema[c].dataType
-        if target.base_type == "TIMESTAMP" and isinstance(srct, T.StringType):
-            ok = src.isNull() | src.rlike(_ISO_INSTANT)
-            val = F.when(src.rlike(_ISO_INSTANT),
-                         F.try_to_timestamp(F.regexp_replace(src, r"(\.\d{6})\d+", "$1")))
-        elif target.base_type == "INT64":
-            val = src.try_cast("bigint")
-            ok = src.isNull() | val.isNotNull()
-        elif target.base_type == "FLOAT64":
-            val = src.try_cast("double")
-            ok = src.isNull() | val.isNotNull()
-        elif target.base_type == "BOOL":
-            val = F.lower(src.cast("string")) == "true"
-            ok = F.lit(True)
-        else:
-            val = src.cast(target.spark_type())
-            ok = src.isNull() | val.isNotNull()
+        val, ok = coerce(F.col(c), records.schema[c].dataType, target)
         out.append(val.alias(target.name))
         fails.append(F.when(~ok, F.lit(c)))
     typed = records.select(*keep, *out, F.array_compact(F.array(*fails)).alias("_bad"))

@@ -260,6 +260,17 @@ def decide(base: DataFrame, changes: DataFrame, spec: ChangeLogSpec = SHELF_CHAN
     return ChangeLogOutcome(prep, failures, rejected, rounds, spec)
 
 
+def column_candidates(spec: ChangeLogSpec) -> list[Column]:
+    """Per data column ``struct(v)`` with the value a change gives it, or null where it leaves the column alone."""
+    op = F.col(spec.op)
+    reset = op.isin("insert", "replace", "delete")
+    out = []
+    for c in spec.data_columns:
+        sets = _sets(spec, c) & (op != "delete")
+        out.append(F.when(sets | reset, F.struct(F.when(sets, F.col(c)).alias("v"))).alias(c))
+    return out
+
+
 def fold_accepted(base: DataFrame, accepted: DataFrame, spec: ChangeLogSpec = SHELF_CHANGES
                   ) -> DataFrame:
     """The table after applying ``accepted`` changes (already in order) over ``base``."""
@@ -329,14 +340,16 @@ def write_metrics(outcome: ChangeLogOutcome) -> DataFrame:
         "changes_received", "changes_written")])
 
 
-def snapshot(base: DataFrame, changes: DataFrame, instant: str | None,
-             spec: ChangeLogSpec = SHELF_CHANGES) -> DataFrame:
-    """The table as of ``instant``: transactions committed at or before it, applied in order.
+def changes_until(changes: DataFrame, instant: str | None, spec: ChangeLogSpec = SHELF_CHANGES, checked: bool = False
+                  ) -> DataFrame:
+    """The changes committed at or before ``instant``; all without one.
 
-    An empty or missing instant means all changes. A malformed instant, or one after
-    the last commit time, is an error.
+    A malformed instant, or one after the last commit time, is an error, unless it was
+    ``checked`` before.
     """
-    if instant:
+    if not instant:
+        return changes
+    if not checked:
         if not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d:\d\d)", instant):
             raise ValueError(f"malformed snapshot instant {instant!r}: it needs a date, a time and a zone")
         spark = changes.sparkSession
@@ -346,8 +359,16 @@ def snapshot(base: DataFrame, changes: DataFrame, instant: str | None,
         last = changes.agg(F.max(spec.commit_ts).alias("m")).first().m
         if last is None or ts > last:
             raise ValueError(f"snapshot instant {instant!r} is after the last commit {last}")
-        changes = changes.where(F.col(spec.commit_ts) <= F.lit(instant).cast("timestamp"))
-    return apply_change_log(base, changes, spec)
+    return changes.where(F.col(spec.commit_ts) <= F.lit(instant).cast("timestamp"))
+
+
+def snapshot(base: DataFrame, changes: DataFrame, instant: str | None,
+             spec: ChangeLogSpec = SHELF_CHANGES) -> DataFrame:
+    """The table as of ``instant``: transactions committed at or before it, applied in order.
+
+    For bad instants see ``changes_until``.
+    """
+    return apply_change_log(base, changes_until(changes, instant, spec), spec)
 
 
 def split_by_touched(base: DataFrame, touched_keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -78,18 +78,18 @@ def convert_cell(raw: Column, col: ColumnSpec, date_pattern: str | None = None,
 def parse_text_rows(lines: DataFrame, line: str, columns: list[ColumnSpec], delimiter: str = ",",
                     quote: str = '"', trailing_delimiter: bool = True, null_string: str | None = None,
                     keep: list[str] | None = None, date_pattern: str | None = None,
-                    timestamp_pattern: str | None = None) -> DataFrame:
+                    timestamp_pattern: str | None = None, escape: str | None = None) -> DataFrame:
     """Parse every non-blank line into ``fields``, ``error`` and one typed column per spec.
 
     The work is staged in projections (cells, cell texts, typed values, error) so each
     step reads the previous step's columns instead of repeating its expressions.
     """
     keep = keep or []
-    cells, well_formed = split_csv(F.col(line), delimiter, quote, trailing_delimiter)
+    cells, well_formed = split_csv(F.col(line), delimiter, quote, trailing_delimiter, escape)
     df = lines.where(F.col(line) != "").select(*keep, cells.alias("_cells"), well_formed.alias("_ok"))
     texts = []
     for i, col in enumerate(columns, 1):
-        text = unquote(F.try_element_at(F.col("_cells"), F.lit(i)), quote)
+        text = unquote(F.try_element_at(F.col("_cells"), F.lit(i)), quote, escape, delimiter)
         if null_string is not None:
             text = F.when(text == F.lit(null_string), F.lit(None)).otherwise(text)
         if col.base_type != "STRING" or col.is_array:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 
 from tablecourier import session
 from tablecourier.functions.avro_binary import AvroError, _read, _Reader, MAGIC
+from tablecourier.operators.coerce import coerce
 from tablecourier.operators.text_rows import parse_text_rows
 from tablecourier.operators.validate import check_references, check_rows, check_unique, rules_from_spec
 from tablecourier.plans.database import FolderDatabase, spec_from_dict
 from tablecourier.plans.export import AVRO, DATABASE_MANIFEST, file_checksums
+from tablecourier.sources.text import quoted_records
 from tablecourier.spec import ColumnSpec, TableSpec, find_table, parent_first_order
 
-EMPTY_MD5 = "1B2M2Y8AsgTpgAmY7PhCfg=="
-
 
 def _manifest_entries(spark: SparkSession, export_dir: str) -> list[tuple[str, str, str | None]]:
     """(table, file relative to the export directory, md5 or None) for every listed file."""
@@ -164,8 +165,8 @@ def with_generated(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*spec.column_names)
 
 
-def upsert_rows(existing: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Whole-row upsert: per key an incoming row wins over the existing one.
+def upsert_rows(existing: DataFrame, incoming: DataFrame, key: list[str], keep: Collection[str] = ()) -> DataFrame:
+    """Upsert by key: an incoming row wins over the existing one, but for the columns to ``keep``.
 
     Of incoming rows with one key the largest by its values wins, so reruns agree.
     """
@@ -173,15 +174,22 @@ def upsert_rows(existing: DataFrame, incoming: DataFrame, key: list[str]) -> Dat
     both = existing.select(*cols, F.lit(0).alias("_src")).unionByName(
         incoming.select(*cols, F.lit(1).alias("_src")))
     others = [c for c in cols if c not in key]
-    g = both.groupBy(*key).agg(F.max(F.struct("_src", *others)).alias("_r"))
-    return g.select(*key, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*cols)
+    kept = [F.max(F.when(F.col("_src") == 0, F.struct(*keep))).alias("_old")] if keep else []
+    g = both.groupBy(*key).agg(F.max(F.struct("_src", *others)).alias("_r"), *kept)
+    return g.select(*key, *[F.col(f"_old.{c}" if c in keep else f"_r.{c}").alias(c) for c in others]).select(*cols)
+
 
+def load_rows(target: FolderDatabase, spec: TableSpec, rows: DataFrame, keep: Collection[str] = ()) -> None:
+    """Upsert ``rows`` (stored columns) into the target table, recomputing generated ones.
 
-def load_rows(target: FolderDatabase, spec: TableSpec, rows: DataFrame) -> None:
-    """Upsert ``rows`` (stored columns) into the target table, recomputing generated ones."""
+    The columns to ``keep`` stay as they are in existing rows and are null in new ones.
+    """
     full = with_generated(rows, spec)
     existing = full.limit(0) if target.is_empty(spec.name) else target.read(spec.name)
-    target.write(spec.name, upsert_rows(existing, full, spec.key_columns) if spec.key_columns else existing.union(full))
+    if not spec.key_columns:
+        return target.write(spec.name, existing.union(full))
+    merged = upsert_rows(existing, full, spec.key_columns, keep)
+    target.write(spec.name, with_generated(merged, spec) if keep else merged)
 
 
 @dataclass
@@ -227,6 +235,27 @@ def import_database(spark: SparkSession, export_dir: str, target: FolderDatabase
                         check_rows(db, specs, rules_from_spec(specs)))
 
 
+def import_avro(spark: SparkSession, files: str | list[str], target: FolderDatabase, table: str) -> None:
+    """Upsert Avro files of another producer into an existing table, which keeps its definition.
+
+    Fields match columns by name, ignoring case. A field without a column, or a value that does
+    not convert (see ``coerce``), fails the job. Columns without a field keep their values.
+    """
+    spec, records = target.spec(table), spark.read.format(AVRO).load(files)
+    found = {spec.column(f.name).name: f for f in records.schema.fields}
+    if set(spec.key_columns) - found.keys():
+        raise ValueError(f"the files lack key columns of {spec.name}")
+    stored, values = [c for c in spec.columns if c.generated is None], []
+    for column in stored:
+        field, value = found.get(column.name), F.lit(None)
+        if field is not None:
+            value, fine = coerce(F.col(field.name), field.dataType, column)
+            problem = F.concat(F.lit(f"field {field.name} does not convert to {column.sql_type}: "), F.to_json(F.struct(field.name)))
+            value = F.when(fine, value).otherwise(F.raise_error(problem))
+        values.append(value.cast(column.spark_type()).alias(column.name))
+    load_rows(target, spec, records.select(*values), [c.name for c in stored if c.name not in found])
+
+
 # ---------------------------------------------------------------------------------
 # CSV import
 # ---------------------------------------------------------------------------------
@@ -246,10 +275,12 @@ def read_import_manifest(spark: SparkSession, path: str) -> list[dict]:
 
 def import_csv(spark: SparkSession, manifest_path: str, target: FolderDatabase, delimiter: str = ",",
                quote: str = '"', trailing_delimiter: bool = True, null_string: str | None = None,
-               date_pattern: str | None = None, timestamp_pattern: str | None = None) -> DataFrame:
+               date_pattern: str | None = None, timestamp_pattern: str | None = None, escape: str | None = None,
+               multiline: bool = False) -> DataFrame:
     """Load headerless CSV files into existing tables, parents first, with typed conversion.
 
-    Fails on an unknown table or column, a listed generated column, a missing column
+    Rows are upserted by key. Columns that the manifest does not list keep their values, and
+    are null in new rows. With ``multiline``, quoted cells may hold line breaks. Fails on an unknown table or column, a listed generated column, a missing column
     list when the table has generated columns, an array column, a cell that does not
     convert, or a line with too many fields. Returns (table_name, row_count).
     """
@@ -266,6 +297,8 @@ def import_csv(spark: SparkSession, manifest_path: str, target: FolderDatabase,
             if any(c.generated is not None for c in spec.columns):
                 raise ValueError(f"{spec.name} has generated columns; list the columns to import")
             cols = list(spec.columns)
+        if set(spec.key_columns) - {c.name for c in cols}:
+            raise ValueError(f"the key columns of {spec.name} must be listed")
         if any(c.is_array for c in cols):
             raise ValueError(f"array columns of {spec.name} cannot be imported from text")
         plan[spec.name] = (spec, cols, e["patterns"])
@@ -273,9 +306,10 @@ def import_csv(spark: SparkSession, manifest_path: str, target: FolderDatabase,
     counts = []
     for name in order:
         spec, cols, patterns = plan[name]
-        lines = spark.read.text(patterns).withColumnRenamed("value", "line")
+        lines = quoted_records(spark, patterns, quote, escape) if multiline else spark.read.text(patterns)
+        lines = lines.withColumnRenamed("value", "line")
         parsed = parse_text_rows(lines, "line", cols, delimiter, quote, trailing_delimiter, null_string,
-                                 date_pattern=date_pattern, timestamp_pattern=timestamp_pattern)
+                                 date_pattern=date_pattern, timestamp_pattern=timestamp_pattern, escape=escape)
         listed = {c.name for c in cols}
         stored = [c for c in spec.columns if c.generated is None]
         failure = F.raise_error(F.concat(F.lit(f"cannot import a line into {name}: "), F.col("error")))
@@ -285,6 +319,6 @@ def import_csv(spark: SparkSession, manifest_path: str, target: FolderDatabase,
             if i == 0:
                 v = F.when(F.col("error").isNotNull(), failure).otherwise(v)
             out.append(v.alias(c.name))
-        load_rows(target, spec, parsed.select(*out))
+        load_rows(target, spec, parsed.select(*out), [c.name for c in stored if c.name not in listed])
         counts.append((name, target.read(name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -8,9 +8,11 @@ offset of the split, then a row id taken in the scan stage before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecourier import session
+
 
 def with_file_columns(df: DataFrame) -> DataFrame:
     """Add ``file_path``, ``arrived_at`` (file modification time) and ``_block``."""
@@ -78,3 +80,28 @@ def skip_first_line(lines: DataFrame) -> DataFrame:
         & (F.col("_row") == F.col("_first_row")),
         "left_anti",
     )
+
+
+def quoted_records(spark: SparkSession, pattern: str | list[str], quote: str = '"', escape: str | None = None) -> DataFrame:
+    """Records of delimited files whose quoted cells may hold line breaks, as one ``value`` each.
+
+    A line belongs to the record before it if an odd number of quotes stands before it in
+    its file. Quotes are counted per split of the file and carried from split to split, so
+    a large file is still read by many tasks. A quote in an unquoted cell must be escaped.
+    """
+    lines = session.materialize(with_line_order(spark.read.text(pattern, lineSep="\n")), "text-lines")
+    text = F.col("line") if escape is None else F.replace(F.replace("line", F.lit(escape * 2), F.lit("")), F.lit(escape + quote), F.lit(""))
+    lines = lines.withColumn("_quotes", F.length(text) - F.length(F.replace(text, F.lit(quote), F.lit(""))))
+    split = Window.partitionBy("file_path", "_block").orderBy("_row")
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = lines.groupBy("file_path", "_block").agg(F.sum("_quotes").alias("_n"))
+    sums = sums.select("file_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_carried"))
+    before = F.coalesce(F.sum("_quotes").over(split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    lines = lines.withColumn("_before", before).join(sums, ["file_path", "_block"])
+    lines = lines.withColumn("_start", F.when((F.col("_before") + F.col("_carried")) % 2 == 0, F.col("_row")))
+    lines = lines.withColumn("_record", F.max("_start").over(split))
+    last = lines.groupBy("file_path", "_block").agg(F.max("_start").alias("_last"))
+    last = last.select("file_path", "_block", F.last("_last", ignorenulls=True).over(earlier).alias("_open"))
+    records = lines.join(last, ["file_path", "_block"]).groupBy("file_path", F.coalesce("_record", "_open")).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_block", "_row", "line"))), lambda x: x["line"]), "\n").alias("value"))
+    return records.select(F.regexp_replace("value", "\r\\z", "").alias("value"))
