@@ -9,8 +9,10 @@ batches for payloads that each carry a whole container.
 from __future__ import annotations
 
 import json
+import os
 import struct
 import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -235,28 +237,30 @@ def _matches(schema, value) -> bool:
     return t != "null"
 
 
-def write_container(schema: dict, records, codec: str = "deflate") -> bytes:
-    """An Avro object-container file holding ``records`` (dicts) in one block."""
-    import os
+def container_header(schema: dict, codec: str, sync: bytes) -> bytes:
+    """The start of an Avro object-container file; blocks with the same ``sync`` follow it."""
+    out = bytearray(MAGIC)
+    meta = {"avro.schema": json.dumps(schema).encode("utf-8"), "avro.codec": codec.encode("utf-8")}
+    out += _zz(len(meta))
+    for k, v in meta.items():
+        out += _zz(len(k)) + k.encode("utf-8") + _zz(len(v)) + v
+    return bytes(out + _zz(0) + sync)
+
 
+def container_block(schema: dict, records: Sequence[dict], codec: str, sync: bytes) -> bytes:
     body = bytearray()
-    n = 0
     for r in records:
         _write(schema, r, body)
-        n += 1
     data = bytes(body)
     if codec == "deflate":
         c = zlib.compressobj(6, zlib.DEFLATED, -15)
         data = c.compress(data) + c.flush()
     elif codec != "null":
         raise AvroError(f"unsupported codec {codec}")
+    return _zz(len(records)) + _zz(len(data)) + data + sync
+
+
+def write_container(schema: dict, records: Sequence[dict], codec: str = "deflate") -> bytes:
+    """An Avro object-container file holding ``records`` in one block."""
     sync = os.urandom(16)
-    out = bytearray(MAGIC)
-    meta = {"avro.schema": json.dumps(schema).encode("utf-8"), "avro.codec": codec.encode("utf-8")}
-    out += _zz(len(meta))
-    for k, v in meta.items():
-        out += _zz(len(k)) + k.encode("utf-8") + _zz(len(v)) + v
-    out += _zz(0) + sync
-    if n:
-        out += _zz(n) + _zz(len(data)) + data + sync
-    return bytes(out)
+    return container_header(schema, codec, sync) + (container_block(schema, records, codec, sync) if records else b"")

@@ -87,3 +87,33 @@ def delete_with_cascade(db: dict[str, DataFrame], specs: dict[str, TableSpec], t
                                        "left_anti")
     blocked_keys = blocked.select(*[F.col(r).alias(c) for c, r in zip(root_cols, rk)])
     return new_db, blocked_keys
+
+
+def in_key_ranges(rows: DataFrame, ranges: DataFrame, key: str) -> DataFrame:
+    """Each pair of a text key of ``rows`` and a range that holds it: the key and the columns of ``ranges``.
+
+    A range holds the keys from ``start`` up to but not including ``end``, by code point. All
+    of them begin as both ends do, so keys and ranges meet by equal beginnings instead of
+    being compared each with each. A null key, and a range with a null end, match nothing.
+    """
+    places = F.sequence(F.lit(1), F.greatest(F.length("start"), F.lit(1)))
+    alike = F.when(F.col("start") < F.col("end"), F.size(F.filter(
+        places, lambda i: F.col("start").substr(F.lit(1), i) == F.col("end").substr(F.lit(1), i))))
+    ranges = ranges.withColumn("_alike", alike).where("_alike is not null")
+    ranges = ranges.withColumn("_begins", F.col("start").substr(F.lit(1), F.col("_alike")))
+    lengths = sorted(r[0] for r in ranges.select("_alike").distinct().collect())  # at most one per character of a key
+    if not lengths:
+        return rows.select(key).limit(0).join(ranges.drop("_alike", "_begins"), F.lit(False))
+    begins = F.array(*[F.struct(F.lit(n).alias("n"), F.substring(key, 1, n).alias("b")) for n in lengths])
+    keys = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.explode(begins).alias("_at"))
+    met = keys.join(ranges, (F.col("_at.n") == F.col("_alike")) & (F.col("_at.b") == F.col("_begins")))
+    held = met.where((F.col("_key") >= F.col("start")) & (F.col("_key") < F.col("end")))
+    return held.select(F.col("_key").alias(key), *[c for c in ranges.columns if c not in ("_alike", "_begins")])
+
+
+def delete_key_ranges(rows: DataFrame, ranges: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` without those in any range, and ``ranges`` with ``deleted``, the number of rows each one holds."""
+    held = in_key_ranges(rows, ranges, key)
+    counts = held.groupBy("start", "end").agg(F.count("*").alias("deleted"))
+    counted = ranges.join(counts, ["start", "end"], "left").select(*ranges.columns, F.coalesce("deleted", F.lit(0)).alias("deleted"))
+    return rows.join(held.select(key).distinct(), key, "left_anti").select(*rows.columns), counted

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecourier import session
+from tablecourier.sinks.windowed import _arrow_fs
 
 # Codec of each file extension.
 CODECS = {".gz": "gzip", ".bz2": "bzip2", ".zip": "zip", ".deflate": "deflate"}
@@ -73,8 +74,6 @@ def bulk_compress(spark: SparkSession, pattern: str, output_dir: str, codec: str
         import uuid
 
         from tablecourier.operators.files import _compressor
-        from tablecourier.sinks.windowed import _arrow_fs
-
         ofs, oroot = _arrow_fs(out)
         ofs.create_dir(oroot, recursive=True)
         for b in batches:
@@ -108,14 +107,10 @@ def bulk_decompress(spark: SparkSession, pattern: str, output_dir: str, chunk_by
     """Decompress files by their extension's codec and strip the extension.
 
     Returns (input_file, output_file, ok, error); a file whose content does not decode
-    with its codec, or without a known extension, is not written.
+    with its codec, or without a known extension, is not written. Of several good files
+    that would get one name, none is.
     """
     files = list_files(spark, pattern)
-    endings = "|".join(re.escape(e) for e in sorted(CODECS, key=len, reverse=True))
-    name = F.regexp_replace(F.regexp_extract("path", r"[^/]*\z", 0), f"(?:{endings})\\z", "")
-    files = files.select("path", name.alias("target"))
-    clashes = files.groupBy("target").agg((F.count("*") > 1).alias("clash"))
-    files = files.join(clashes, "target").select("path", "clash")
     session.ship_package(spark)
     out = session.qualify(spark, output_dir).rstrip("/")
 
@@ -125,23 +120,17 @@ def bulk_decompress(spark: SparkSession, pattern: str, output_dir: str, chunk_by
         import zipfile
         import zlib
 
-        from tablecourier.operators.files import CODECS, _name_of
-        from tablecourier.sinks.windowed import _arrow_fs
-
         ofs, oroot = _arrow_fs(out)
         ofs.create_dir(oroot, recursive=True)
         for b in batches:
             rows = []
-            for path, clash in zip(b["path"], b["clash"]):
+            for path in b["path"]:
                 name = _name_of(path)
                 ext = next((e for e in CODECS if name.endswith(e)), None)
                 if ext is None:
-                    rows.append((path, None, False, "no known compression extension"))
+                    rows.append((path, None, None, False, "no known compression extension"))
                     continue
                 target = name[: -len(ext)]
-                if clash:
-                    rows.append((path, None, False, f"several files would be written as {target}"))
-                    continue
                 tmp = f"{oroot}/.{target}.{uuid.uuid4().hex}.tmp"
                 try:
                     ifs, ipath = _arrow_fs(path)
@@ -171,14 +160,27 @@ def bulk_decompress(spark: SparkSession, pattern: str, output_dir: str, chunk_by
                                     chunk = dec.unused_data if dec.eof else b""
                             if not dec.eof:
                                 raise ValueError("compressed stream is truncated")
-                    ofs.move(tmp, f"{oroot}/{target}")
-                    rows.append((path, target, True, None))
+                    rows.append((path, target, tmp, True, None))
                 except (OSError, ValueError, EOFError, zlib.error, zipfile.BadZipFile) as e:
                     try:
                         ofs.delete_file(tmp)
                     except OSError:
                         pass
-                    rows.append((path, None, False, f"{type(e).__name__}: {e}"))
-            yield pd.DataFrame(rows, columns=["input_file", "output_file", "ok", "error"])
+                    rows.append((path, None, None, False, f"{type(e).__name__}: {e}"))
+            yield pd.DataFrame(rows, columns=["input_file", "output_file", "staged", "ok", "error"])
 
-    return session.materialize(files.mapInPandas(run, DECOMPRESSED), "decompressed")
+    def place(batches):
+        ofs, oroot = _arrow_fs(out)
+        for b in batches:
+            for staged, target, clash in zip(b["staged"], b["output_file"], b["clash"]):
+                if staged is not None and ofs.get_file_info(staged).is_file:  # else an earlier attempt placed it
+                    ofs.delete_file(staged) if clash else ofs.move(staged, f"{oroot}/{target}")
+            b.loc[b["clash"], "error"] = "several files would be written as " + b["output_file"]
+            b.loc[b["clash"], "output_file"] = None
+            yield b.assign(ok=b["ok"] & ~b["clash"]).drop(columns=["staged", "clash"])
+
+    decoded = session.materialize(files.select("path").mapInPandas(
+        run, "input_file string, output_file string, staged string, ok boolean, error string"), "decoded-files")
+    clashes = decoded.where("ok").groupBy(F.col("output_file").alias("name")).agg((F.count("*") > 1).alias("clash"))
+    placed = decoded.join(clashes, F.col("output_file") == F.col("name"), "left").select(*decoded.columns, F.coalesce("clash", F.lit(False)).alias("clash"))
+    return session.materialize(placed.mapInPandas(place, DECOMPRESSED), "decompressed")

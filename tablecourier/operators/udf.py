@@ -86,7 +86,7 @@ def text_udf(df: DataFrame, column: str, script: str | None, function: str | Non
 
         return s.map(one)
 
-    res = df.withColumn(out, call(F.col(column)))
+    res = df.withColumn(out, call.asNondeterministic()(F.col(column)))  # a filter on the result must not run it again
     return res.where(F.col(out).isNotNull() & (F.length(out) > 0))
 
 
@@ -99,7 +99,8 @@ FAILSAFE_TYPE = T.StructType([
 
 def failsafe_udf(df: DataFrame, column: str, script: str, function: str) -> DataFrame:
     """Apply a function that may throw; adds ``outcome`` (ok, dropped, failed), ``result``,
-    ``error_message`` and ``stacktrace``. Every row is accounted for exactly once."""
+    ``error_message`` and ``stacktrace``. Every row is accounted for exactly once, and the
+    function runs once per row, even if the result is filtered."""
     ship(df, script)
 
     @F.pandas_udf(FAILSAFE_TYPE)
@@ -120,7 +121,7 @@ def failsafe_udf(df: DataFrame, column: str, script: str, function: str) -> Data
                 st.append(_writable(traceback.format_exc()))
         return pd.DataFrame({"result": res, "error_message": err, "stacktrace": st})
 
-    r = df.withColumn("_fs", call(F.col(column)))
+    r = df.withColumn("_fs", call.asNondeterministic()(F.col(column)))
     return r.select(
         *[c for c in df.columns],
         F.when(F.col("_fs.error_message").isNotNull(), "failed")
@@ -138,13 +139,14 @@ SCRIPT_OUTPUT = T.StructType([
 
 
 def script_flat_map(df: DataFrame, column: str, script: str | None, id_column: str,
-                    timeout_seconds: int = 600) -> DataFrame:
+                    timeout_seconds: float = 60) -> DataFrame:
     """Feed each row's text to an external script; each printed line becomes a row.
 
     One script process runs per Arrow batch. The script reads JSON lines
     ``{"id": key, "line": text}`` from stdin and prints JSON lines
     ``{"id": key, "out": text}`` (zero or more per input, in order) or
-    ``{"id": key, "error": text}``. A non-zero exit fails the job. Returns
+    ``{"id": key, "error": text}``. A non-zero exit fails the job, and so does a process that
+    takes more than ``timeout_seconds`` per line it was given. Returns
     ``id_column``, ``position``, ``line`` and ``error`` (set, with null line, for
     inputs the script rejected). With no script, rows pass through at position 0.
     """
@@ -164,14 +166,14 @@ def script_flat_map(df: DataFrame, column: str, script: str | None, id_column: s
             payload = "".join(_json.dumps({"id": k, "line": t}) + "\n"
                               for k, t in zip(b["_key"], b["_text"]))
             proc = subprocess.run([sys.executable, path], input=payload.encode("utf-8"),
-                                  capture_output=True, timeout=timeout_seconds)
+                                  capture_output=True, timeout=timeout_seconds * len(b))
             if proc.returncode != 0:
                 raise RuntimeError(f"transform script exited with {proc.returncode}: "
                                    f"{proc.stderr.decode('utf-8', 'replace')[-2000:]}")
             keys, pos, lines, errs = [], [], [], []
             seen: dict[str, int] = {}
-            for raw in proc.stdout.decode("utf-8").splitlines():
-                if not raw:
+            for raw in proc.stdout.decode("utf-8").split("\n"):
+                if not raw.strip():
                     continue
                 rec = _json.loads(raw)
                 k = rec["id"]

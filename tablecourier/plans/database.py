@@ -1,4 +1,4 @@
-"""A database kept in a folder: one Parquet table per name plus its definition as JSON.
+"""A database kept in a folder: one Parquet table per name plus its definition as JSON, and views.
 
 This is the load target of the import jobs and the source of exports when tables
 live in files. Definitions round-trip through ``spec_to_dict``/``spec_from_dict``.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecourier import session
@@ -99,3 +100,53 @@ class FolderDatabase:
 
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.read(n) for n in self.names()}
+
+    def views(self) -> dict[str, str]:
+        """The query of each view, in the order in which they were created."""
+        made = [session.read_json(self.spark, f"{self.root}/_views/{n}") for n in session.list_names(self.spark, f"{self.root}/_views")]
+        return {v["name"]: v["query"] for v in made}
+
+    def create_views(self, queries: dict[str, str]) -> None:
+        """Create views, whatever order they are given in; one that exists keeps its definition.
+
+        A view whose query names another one that is still missing waits for it. A query that
+        names anything else that does not exist is an error, and so is a cycle.
+        """
+        made = self.views()
+        waiting = {n: q for n, q in queries.items() if n.lower() not in {m.lower() for m in made}}
+        taken = {n.lower() for n in self.names()} & {n.lower() for n in waiting}
+        if taken:
+            raise ValueError(f"{sorted(taken)} are tables already")
+        names = self._with_views(made)
+        while waiting:
+            ready = {}
+            for name, query in waiting.items():
+                try:
+                    names.sql(query).createOrReplaceTempView(name)
+                    ready[name] = query
+                except AnalysisException as e:
+                    if e.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                        raise
+                    missing = e
+            if not ready:
+                raise ValueError(f"views {sorted(waiting)} name tables or views that do not exist") from missing
+            for name, query in ready.items():
+                session.write_text(self.spark, f"{self.root}/_views/{len(made):06d}.json", json.dumps({"name": name, "query": query}))
+                made[name] = waiting.pop(name)
+
+    def query(self, sql: str) -> DataFrame:
+        """Run a query over the tables and views, which it names plainly."""
+        return self._with_views(self.views()).sql(sql)
+
+    def _with_views(self, queries: dict[str, str]) -> SparkSession:
+        """A session of its own, so that names there hide none of the caller's."""
+        names = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items():
+            if key.startswith("spark.sql.") and names.conf.isModifiable(key):
+                names.conf.set(key, value)
+        own = FolderDatabase(names, self.root)
+        for name in own.names():
+            own.read(name).createOrReplaceTempView(name)
+        for name, query in queries.items():
+            names.sql(query).createOrReplaceTempView(name)
+        return names

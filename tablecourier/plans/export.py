@@ -8,7 +8,7 @@ Layout of an export directory::
 
 The record schema of each Avro file has a property ``tableDefinition`` with the table's
 whole definition as JSON. A not-null column is a non-union field and a generated column
-a null-typed field.
+a null-typed field. A view has one schema-only file with the property ``viewQuery``.
 """
 
 from __future__ import annotations
@@ -112,9 +112,11 @@ def as_of(table: DataFrame, change_log: DataFrame | None, snapshot_time: str | N
 def export_database(spark: SparkSession, tables: dict[str, DataFrame], specs: dict[str, TableSpec],
                     output_dir: str, snapshot_time: str | None = None, timestamp_mode: str = "string",
                     table_names: list[str] | None = None, export_related: bool = False,
-                    change_logs: dict[str, DataFrame] | None = None) -> DataFrame:
+                    change_logs: dict[str, DataFrame] | None = None, views: dict[str, str] | None = None) -> DataFrame:
     """Export every table (or the chosen ones with their related tables) to ``output_dir``.
 
+    ``views`` maps the name of each view to its query; only the definition is exported.
+
     Tables outside the selection get a schema-only file. Returns (table_name, mode,
     row_count). A null in a NOT NULL column fails the job. With ``snapshot_time``, tables
     named in ``change_logs`` are read as of that instant; the others have no changes.
@@ -134,23 +136,34 @@ def export_database(spark: SparkSession, tables: dict[str, DataFrame], specs: di
     out = output_dir.rstrip("/")
     results, entries = [], []
     for name in sorted(specs):
-        spec = specs[name]
         with_data = name in chosen
-        count = _write_table(spark, tables[name], spec, out, timestamp_mode, with_data)
-        files = [f"{name}/{f}" for f in session.list_names(spark, f"{out}/{name}") if f.endswith(".avro")]
-        sums = {r.path: r.md5 for r in file_checksums(spark, [f"{out}/{f}" for f in files]).collect()} \
-            if files else {}
-        qualified = {session.qualify(spark, f"{out}/{f}"): f for f in files}
-        manifest = {"files": [{"name": qualified[p], "md5": m} for p, m in sorted(sums.items())
-                              if p in qualified]}
-        session.write_text(spark, f"{out}/{name}-manifest.json", json.dumps(manifest, indent=1))
-        entries.append({"name": name, "manifestFile": f"{name}-manifest.json"})
+        count = _write_table(spark, tables[name], specs[name], out, timestamp_mode, with_data)
+        entries.append(_write_manifest(spark, out, name))
         results.append((name, "data" if with_data else "schema_only", count))
+    defined = [_write_view(spark, out, name, query) for name, query in (views or {}).items()]
     session.write_text(spark, f"{out}/{DATABASE_MANIFEST}", json.dumps(
-        {"tables": entries, "databaseOptions": [], "snapshotTime": snapshot_time or ""}, indent=1))
+        {"tables": entries, "views": defined, "databaseOptions": [], "snapshotTime": snapshot_time or ""}, indent=1))
     return spark.createDataFrame(results, "table_name string, mode string, row_count bigint")
 
 
+def _write_manifest(spark: SparkSession, out: str, name: str) -> dict:
+    """List the files of a table or view with their checksums; returns its entry in the database manifest."""
+    files = [f"{name}/{f}" for f in session.list_names(spark, f"{out}/{name}") if f.endswith(".avro")]
+    sums = {r.path: r.md5 for r in file_checksums(spark, [f"{out}/{f}" for f in files]).collect()} if files else {}
+    qualified = {session.qualify(spark, f"{out}/{f}"): f for f in files}
+    manifest = {"files": [{"name": qualified[p], "md5": m} for p, m in sorted(sums.items()) if p in qualified]}
+    session.write_text(spark, f"{out}/{name}-manifest.json", json.dumps(manifest, indent=1))
+    return {"name": name, "manifestFile": f"{name}-manifest.json"}
+
+
+def _write_view(spark: SparkSession, out: str, name: str, query: str) -> dict:
+    schema = {"type": "record", "name": name, "namespace": "tablecourier.export", "viewQuery": query,
+              "fields": [{"name": "none", "type": "null"}]}
+    spark.range(0, 0, 1, 1).select(F.lit(None).alias("none")).write.mode("overwrite").format(AVRO).option(
+        "avroSchema", json.dumps(schema)).save(f"{out}/{name}")
+    return _write_manifest(spark, out, name)
+
+
 # ---------------------------------------------------------------------------------
 # CSV export of one table
 # ---------------------------------------------------------------------------------

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablecourier import session
 from tablecourier.functions.avro_binary import AvroError, _read, _Reader, MAGIC
@@ -28,12 +29,12 @@ from tablecourier.sources.text import quoted_records
 from tablecourier.spec import ColumnSpec, TableSpec, find_table, parent_first_order
 
 
-def _manifest_entries(spark: SparkSession, export_dir: str) -> list[tuple[str, str, str | None]]:
-    """(table, file relative to the export directory, md5 or None) for every listed file."""
+def _manifest_entries(spark: SparkSession, export_dir: str, kinds=("tables", "views")) -> list[tuple[str, str, str | None]]:
+    """(table or view, file relative to the export directory, md5 or None) for every listed file."""
     root = export_dir.rstrip("/")
     db = session.read_json(spark, f"{root}/{DATABASE_MANIFEST}")
     out = []
-    for t in db.get("tables", []):
+    for t in (entry for kind in kinds for entry in db.get(kind, [])):
         name = t["name"]
         mf = t.get("manifestFile") or t.get("manifest_file")
         if mf:
@@ -124,7 +125,7 @@ def _infer_sql_type(t) -> str:
 # loading
 # ---------------------------------------------------------------------------------
 
-def _decode(c: ColumnSpec) -> Column:
+def _decode(c: ColumnSpec, source: T.DataType) -> Column:
     col = F.col(c.name)
     base = c.base_type
 
@@ -133,6 +134,8 @@ def _decode(c: ColumnSpec) -> Column:
         return F.when(x.isNotNull() & value.isNull(), bad).otherwise(value)
 
     def one(x: Column) -> Column:
+        if base == "TIMESTAMP" and isinstance(getattr(source, "elementType", source), T.TimestampType):
+            return x  # as text, an instant in a repeated hour of the session's zone would move
         if base == "TIMESTAMP":
             return readable(x, F.when(x.cast("string").rlike(r"\A-?\d+\z"), F.timestamp_micros(x.try_cast("bigint")))
                             .otherwise(F.try_to_timestamp(x.cast("string"))))
@@ -202,12 +205,15 @@ class ImportReport:
 
 
 def import_database(spark: SparkSession, export_dir: str, target: FolderDatabase) -> ImportReport:
-    """Load an export directory into ``target`` and report constraint violations."""
+    """Load an export directory into ``target`` and report constraint violations.
+
+    Views are created after the tables, whatever order they are listed in.
+    """
     root = export_dir.rstrip("/")
     statuses = verify_checksums(spark, root)
     require_valid_files(statuses)
     files: dict[str, list[str]] = {}
-    for t, f, _ in _manifest_entries(spark, root):
+    for t, f, _ in _manifest_entries(spark, root, ("tables",)):
         files.setdefault(t, []).append(f"{root}/{f}")
     specs: dict[str, TableSpec] = {}
     for name, paths in files.items():
@@ -220,7 +226,9 @@ def import_database(spark: SparkSession, export_dir: str, target: FolderDatabase
         spec = specs[name]
         data = spark.read.format(AVRO).load(files[name])
         stored = [c for c in spec.columns if c.generated is None]
-        load_rows(target, spec, data.select(*[_decode(c) for c in stored]))
+        load_rows(target, spec, data.select(*[_decode(c, data.schema[c.name].dataType) for c in stored]))
+    views = _manifest_entries(spark, root, ("views",))
+    target.create_views({name: embedded_schema(spark, f"{root}/{f}")["viewQuery"] for name, f, _ in views})
     db = {n: target.read(n) for n in specs}
     parts = [db[n].select(F.lit(n).alias("table_name")) for n in sorted(specs)]
     union = parts[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablecourier import session
 from tablecourier.operators.batching import BatchCaps, batched_write
-from tablecourier.operators.cells import nest_cells, rows_to_cells, unnest_cells
+from tablecourier.operators.cells import nest_cells, rows_to_cells, rows_to_mutations, unnest_cells
 from tablecourier.operators.entities import entities_to_rows, rows_to_entities
 from tablecourier.operators.examples import read_examples, write_examples
 from tablecourier.streaming.log_collector import stream_messages_to_log_collector
@@ -44,6 +44,17 @@ def unnest_cells_job(spark: SparkSession, folder: str) -> DataFrame:
     return unnest_cells(nest_cells(_stored_cells(spark, folder)), max_cells=2)
 
 
+def catalogue_to_wide_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product as one wide row with its tags and all its shelf locations, written four cells at a time."""
+    products, slots = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("products", "shelf_slots"))
+    places = slots.where("con_upc_no_y is not null and ail_loc_cd is not null").groupBy("con_upc_no_y").agg(
+        F.map_from_entries(F.collect_list(F.struct("ail_loc_cd", "shf_alc_qy"))).alias("slots"))
+    rows = products.join(places, F.col("upc") == F.col("con_upc_no_y"), "left").select(
+        "upc", "cas_dsc_tx", "tags", F.coalesce("slots", F.create_map().cast("map<string,string>")).alias("slots"))
+    written = session.materialize(rows_to_mutations(rows, ["upc"], 4), "product-rows")
+    return written.select("row_key", "chunk", F.lit("default").alias("family"), F.inline("cells"))
+
+
 def export_training_examples_job(spark: SparkSession, folder: str) -> DataFrame:
     """Aisle rows as feature records in record files, decoded back per row and feature."""
     out = session.scratch_path(spark, "examples")

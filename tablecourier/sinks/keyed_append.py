@@ -75,28 +75,23 @@ def first_per_key(rows: DataFrame, key: list[str], order: list[str], ident: list
     return won, repeats
 
 
-def insert_new(target, rows: DataFrame, key: list[str], columns: list[str],
-               attempts: int = 5, backoff_seconds: float = 5.0) -> DataFrame:
-    """Append rows whose key the target lacks; returns the rows whose key it already held.
+def match_target(target, rows: DataFrame, key: list[str], how: str) -> DataFrame:
+    """The rows whose key the target holds (``left_semi``) or lacks (``left_anti``) now."""
+    have = target.keys(key).distinct()
+    return rows.join(have, reduce(lambda a, b: a & b, [rows[k].eqNullSafe(have[k]) for k in key]), how)
 
-    The already-present rows are written to the checkpoint folder before anything
-    is appended. Each attempt re-reads the target's keys, so rows a failed attempt did
-    write are not written again. Raises the last error after ``attempts`` failures.
-    """
 
-    def against_target(how: str) -> DataFrame:
-        have = target.keys(key).distinct()
-        cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(have[k]) for k in key])
-        return rows.join(have, cond, how)
+def insert_new(target, rows: DataFrame, key: list[str], columns: list[str],
+               attempts: int = 5, backoff_seconds: float = 5.0) -> None:
+    """Append rows whose key the target lacks.
 
-    present = session.materialize(against_target("left_semi"), "present")
-    last = None
+    Each attempt re-reads the target's keys, so rows a failed attempt did write are not
+    written again. Raises the last error after ``attempts`` failures.
+    """
     for i in range(attempts):
         try:
-            target.append(against_target("left_anti").select(*columns))
-            return present
-        except Exception as e:
-            last = e
-            if i + 1 < attempts:
-                time.sleep(backoff_seconds)
-    raise last
+            return target.append(match_target(target, rows, key, "left_anti").select(*columns))
+        except Exception:
+            if i + 1 == attempts:
+                raise
+            time.sleep(backoff_seconds)

@@ -1,8 +1,8 @@
 """Files per tumbling window, with directories named from each window's end.
 
-Rows are assigned to windows of ``duration`` (``30s``, ``5m``, ``2h``), hashed into
-``num_shards`` shards and shuffled so one task writes each (window, shard) file,
-named ``<base>/<directory from window end>/<prefix><shard template><suffix>``.
+Rows are assigned to windows of ``duration`` (``30s``, ``5m``, ``2h``) and dealt into
+``num_shards`` shards. One task streams each (window, shard) to the file
+``<base>/<directory from window end>/<prefix><shard template><suffix>``.
 
 Directory templates use ``YYYY`` (year), ``YY``, ``MM`` (month), ``DD`` (day of
 month), ``HH`` (hour 00-23) and ``mm`` (minute); other text is kept. Shard templates
@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablecourier import session
+from tablecourier.functions.avro_binary import container_block, container_header
 
 _DURATION = re.compile(r"\A(\d+)([smh])\Z")
 _UNIT = {"s": 1, "m": 60, "h": 3600}
@@ -63,11 +65,8 @@ def shard_file_name(prefix: str, shard_template: str, shard: int, num_shards: in
     return f"{prefix}{name}{suffix}"
 
 
-MANIFEST = T.StructType([
-    T.StructField("directory", T.StringType()),
-    T.StructField("file_name", T.StringType()),
-    T.StructField("records", T.LongType()),
-])
+FILES = "directory string, file_name string"
+AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def write_windowed(df: DataFrame, time_col: str, duration: str, base_dir: str,
@@ -75,13 +74,12 @@ def write_windowed(df: DataFrame, time_col: str, duration: str, base_dir: str,
                    shard_template: str = "-SSSSS-of-NNNNN", suffix: str = "", num_shards: int = 1,
                    file_format: str = "text", avro_schema: dict | None = None,
                    text_column: str = "value", batch: int | None = None) -> DataFrame:
-    """Write ``df`` into window files; returns a manifest (directory, file_name, records).
+    """Write ``df`` into window files; returns their ``directory`` and ``file_name``.
 
-    ``text`` writes ``text_column`` as UTF-8 lines; ``avro`` writes every other column
-    as a record of ``avro_schema`` (deflate). One task writes each (window, shard)
-    file, first under a temporary name, then moves it into place, so a retried task
-    leaves exactly one complete file. The manifest is written to the checkpoint folder, so
-    files are written once.
+    ``text`` writes ``text_column`` as UTF-8 lines, an empty one for null; ``avro`` writes
+    the fields of ``avro_schema`` as records (deflate). A file is written under a temporary
+    name and then moved into place, so a retried task leaves one complete file, and no window
+    is held in memory. Rows without a time are an error.
 
     ``batch`` becomes part of the file names, so later batches add to a window and a
     batch that comes again replaces only its own files.
@@ -94,47 +92,38 @@ def write_windowed(df: DataFrame, time_col: str, duration: str, base_dir: str,
         raise ValueError("file_format must be text or avro")
     spark = df.sparkSession
     session.ship_package(spark)
-    data_cols = [c for c in df.columns if c != time_col]
-    hashable = [c for c in data_cols if not isinstance(df.schema[c].dataType, T.MapType)]
-    win = F.window(F.col(time_col), f"{secs} seconds")
-    staged = df.select(*data_cols, F.unix_seconds(win.end).alias("_wend"),
-                       F.pmod(F.xxhash64(*hashable), F.lit(num_shards)).cast("int").alias("_shard"))
+    columns = [text_column] if file_format == "text" else [f["name"] for f in avro_schema["fields"]]
+    micros, length = F.unix_micros(F.col(time_col)), F.lit(secs * 1_000_000)
+    end = F.call_function("div", micros - F.pmod(micros, length) + length, F.lit(1_000_000))
+    end = F.coalesce(end, F.raise_error(F.lit(f"a row has no {time_col}")).cast("long"))
+    shard = F.pmod(F.monotonically_increasing_id(), F.lit(num_shards)).cast("int")
+    staged = df.select(*columns, end.alias("window"), shard.alias("shard")).repartition("window", "shard")
     base = session.qualify(spark, base_dir).rstrip("/")
 
     def write(batches):
-        import itertools
-        import uuid as _uuid
+        from itertools import batched, groupby
 
         import pandas as pd
 
-        from tablecourier.functions.avro_binary import write_container
-        from tablecourier.sinks.windowed import _arrow_fs, shard_file_name, window_directory
-
         fs, root = _arrow_fs(base)
+        files = []
         rows = (r for b in batches for r in b.to_dict("records"))
-        out = []
-        for (wend, shard), group in itertools.groupby(rows, key=lambda r: (r["_wend"], r["_shard"])):
-            group = list(group)
-            end = dt.datetime.fromtimestamp(int(wend), dt.timezone.utc)
-            directory = window_directory(directory_template, end)
-            name = shard_file_name(prefix, shard_template, int(shard), num_shards, suffix)
-            if file_format == "text":
-                data = "".join(f"{r[text_column]}\n" for r in group).encode("utf-8")
-            else:
-                recs = [{c: r[c] for c in data_cols} for r in group]
-                data = write_container(avro_schema, recs, "deflate")
-            folder = f"{root}/{directory}"
-            fs.create_dir(folder, recursive=True)
-            tmp = f"{folder}/.{name}.{_uuid.uuid4().hex}.tmp"
-            with fs.open_output_stream(tmp, compression=None) as fh:
-                fh.write(data)
-            fs.move(tmp, f"{folder}/{name}")
-            out.append((directory, name, len(group)))
-        yield pd.DataFrame(out, columns=["directory", "file_name", "records"])
-
-    manifest = staged.repartition("_wend", "_shard").sortWithinPartitions("_wend", "_shard") \
-        .mapInPandas(write, MANIFEST)
-    return session.materialize(manifest, "window-files")
+        for (at, number), group in groupby(rows, key=lambda r: (int(r["window"]), int(r["shard"]))):
+            directory = window_directory(directory_template, dt.datetime.fromtimestamp(at, dt.timezone.utc))
+            name = shard_file_name(prefix, shard_template, number, num_shards, suffix)
+            fs.create_dir(f"{root}/{directory}", recursive=True)
+            staged, sync = f"{root}/{directory}/.{name}.{uuid.uuid4().hex}.tmp", uuid.uuid4().bytes
+            with fs.open_output_stream(staged, compression=None) as out:
+                if file_format == "avro":
+                    out.write(container_header(avro_schema, "deflate", sync))
+                for part in batched(group, 1000):
+                    out.write(container_block(avro_schema, part, "deflate", sync) if file_format == "avro" else
+                              "".join(f"{r[text_column] or ''}\n" for r in part).encode("utf-8"))
+            fs.move(staged, f"{root}/{directory}/{name}")
+            files.append((directory, name))
+        yield pd.DataFrame(files, columns=["directory", "file_name"])
+
+    return session.materialize(staged.sortWithinPartitions("window", "shard").mapInPandas(write, FILES), "window-files")
 
 
 def stream_windowed(stream: DataFrame, checkpoint: str, available_now: bool = False, **sink):
@@ -148,8 +137,6 @@ def stream_windowed(stream: DataFrame, checkpoint: str, available_now: bool = Fa
 
 def _arrow_fs(uri: str):
     """A pyarrow file system and path for a Hadoop-style URI (``file:/x`` or ``scheme://``)."""
-    from pyarrow import fs as pafs
-
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
     if "://" not in uri:
@@ -157,43 +144,40 @@ def _arrow_fs(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def read_windowed(spark, base_dir: str, manifest: DataFrame, file_format: str,
-                  schema: T.StructType | None = None, text_column: str = "value") -> DataFrame:
-    """Read back the files of a windowed write, spread over tasks by file.
+def read_windowed(spark, base_dir: str, file_format: str, text_column: str = "value") -> DataFrame:
+    """All window files under ``base_dir``: ``directory``, ``file_name`` and the lines or the record fields.
 
-    Returns ``directory``, ``file_name`` and the lines (text) or records (avro, with
-    ``schema`` giving the record columns).
+    Lines are read as they were written; Spark's own text reader would drop a byte-order
+    mark that opens a file.
     """
-    session.ship_package(spark)
-    base = session.qualify(spark, base_dir).rstrip("/")
     if file_format == "text":
-        out_schema = T.StructType(MANIFEST.fields[:2] + [T.StructField(text_column, T.StringType())])
-    else:
-        out_schema = T.StructType(MANIFEST.fields[:2] + list(schema.fields))
-    cols = [f.name for f in out_schema.fields[2:]]
+        return _read_lines(spark, session.qualify(spark, base_dir).rstrip("/"), text_column)
+    with session.listing_tasks(spark):
+        rows = spark.read.option("recursiveFileLookup", True).format(AVRO).option("ignoreExtension", True).load(base_dir)
+    scheme = r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    inside = len(re.sub(scheme, "", session.qualify(spark, base_dir)).rstrip("/")) + 2
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    directory = F.regexp_extract(F.substring(F.regexp_replace(path, scheme, ""), inside, 1 << 20), r"\A(.*)/", 1)
+    return rows.select(directory.alias("directory"), F.col("_metadata.file_name").alias("file_name"), *rows.columns)
+
+
+def _read_lines(spark, base: str, text_column: str) -> DataFrame:
+    session.ship_package(spark)
+    fs, root = _arrow_fs(base)
+    found = [f.path[len(root) + 1:].rpartition("/") for f in fs.get_file_info(pafs.FileSelector(root, recursive=True)) if f.is_file]
+    files = spark.createDataFrame([(d, n) for d, _, n in found if not n.startswith(".")], FILES)
 
     def read(batches):
-        import pandas as pd
+        import io
+        from itertools import batched
 
-        from tablecourier.functions.avro_binary import read_container
-        from tablecourier.sinks.windowed import _arrow_fs
+        import pandas as pd
 
         fs, root = _arrow_fs(base)
-        for b in batches:
-            rows = []
-            for d, n in zip(b["directory"], b["file_name"]):
-                with fs.open_input_stream(f"{root}/{d}/{n}", compression=None) as fh:
-                    data = fh.read()
-                if file_format == "text":
-                    text = data.decode("utf-8")
-                    lines = text.split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    rows.extend((d, n, x) for x in lines)
-                else:
-                    _, recs = read_container(data)
-                    rows.extend((d, n, *[r.get(c) for c in cols]) for r in recs)
-            yield pd.DataFrame(rows, columns=["directory", "file_name", *cols])
-
-    return manifest.select("directory", "file_name").repartition(
-        max(1, spark.sparkContext.defaultParallelism)).mapInPandas(read, out_schema)
+        for rows in batches:
+            for directory, name in rows.itertuples(index=False):
+                with fs.open_input_stream(f"{root}/{directory}/{name}", compression=None) as data:
+                    for lines in batched(io.TextIOWrapper(io.BufferedReader(data), "utf-8", newline="\n"), 10_000):
+                        yield pd.DataFrame({"directory": directory, "file_name": name, text_column: [t.removesuffix("\n") for t in lines]})
+
+    return files.repartition(spark.sparkContext.defaultParallelism).mapInPandas(read, f"{FILES}, {text_column} string")

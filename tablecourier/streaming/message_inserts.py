@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecourier import session
 from tablecourier.functions.delimited import split_dropping_trailing_empty, strict_int32
 from tablecourier.operators.avro_messages import explode_avro_messages
-from tablecourier.sinks.keyed_append import first_per_key, insert_new
+from tablecourier.sinks.keyed_append import first_per_key, insert_new, match_target
 from tablecourier.sources.messages import distinct_messages, message_stream_scan
 
 PERSON_SCHEMA = "myid int, name string"
@@ -66,13 +67,14 @@ def _stream(messages: DataFrame, split, target, key: list[str], columns: list[st
             backoff: float):
     def run(batch: DataFrame, batch_id: int) -> None:
         won, rejected = split(batch)
-        present = insert_new(target, won, key, columns, attempts, backoff)
-        path = f"{dead_letter}/batch={batch_id:012d}"
-        cols = [c for c in rejected.columns]
-        rejected.unionByName(present.select(
-            *[F.col(c) if c in present.columns else F.lit(None).cast(rejected.schema[c].dataType).alias(c)
-              for c in cols if c != "error"], F.lit("key already in target").alias("error")),
-            allowMissingColumns=True).write.mode("overwrite").parquet(path)
+        won, path = session.materialize(won, "inserts"), f"{dead_letter}/batch={batch_id:012d}"
+        # rejects are settled before anything is inserted, so a replay does not find its own rows in the target
+        if not session.exists(messages.sparkSession, f"{path}/_SUCCESS"):
+            held = match_target(target, won, key, "left_semi")
+            known = [F.col(c) if c in held.columns else F.lit(None).cast(rejected.schema[c].dataType).alias(c)
+                     for c in rejected.columns if c != "error"]
+            rejected.unionByName(held.select(*known, F.lit("key already in target").alias("error"))).write.mode("overwrite").parquet(path)
+        insert_new(target, won, key, columns, attempts, backoff)
 
     w = messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)

@@ -17,14 +17,18 @@ from tablecourier.operators.changes import snapshot
 from tablecourier.operators.entities import entities_to_rows, rows_to_entities
 from tablecourier.operators.examples import read_examples, write_examples
 from tablecourier.operators.files import bulk_decompress
-from tablecourier.operators.udf import failsafe_udf, text_udf
+from tablecourier.operators.udf import failsafe_udf, script_flat_map, text_udf
 from tablecourier.operators.watermark import bounded_delay_trace
-from tablecourier.plans.export import export_table_csv
-from tablecourier.plans.imports import upsert_rows
+from tablecourier.plans.database import FolderDatabase
+from tablecourier.plans.export import export_database, export_table_csv
+from tablecourier.plans.imports import import_database, upsert_rows
 from tablecourier.shelf import SHELF_SLOTS
+from tablecourier.sinks.keyed_append import ParquetTable
 from tablecourier.sinks.keyed_store import KeyedStore
 from tablecourier.sinks.windowed import read_windowed, stream_windowed, write_windowed
+from tablecourier.spec import ColumnSpec, TableSpec
 from tablecourier.streaming.log_collector import stream_messages_to_log_collector
+from tablecourier.streaming.message_inserts import PERSON_SCHEMA, stream_text_to_table
 
 
 def test_older_message_loses_after_compaction(spark):
@@ -120,7 +124,17 @@ def test_later_batches_add_to_a_window(spark):
     rows = spark.createDataFrame([(dt.datetime(2026, 2, 1, 9, 1), "\ufeffthree")], "at timestamp, value string")
     written = write_windowed(rows, batch=7, **sink)
     assert write_windowed(rows, batch=7, **sink).collect() == written.collect()
-    assert [r.value for r in read_windowed(spark, f"{root}/out", written, "text").collect()] == ["\ufeffthree"]
+    assert written.collect() == [("2026/02/01/09-05", "m-7-00000-of-00001.txt")]
+    assert sorted(r.value for r in read_windowed(spark, f"{root}/out", "text").collect()) == ["one", "two", "\ufeffthree"]
+
+
+def test_null_text_is_an_empty_line_and_a_missing_time_an_error(spark):
+    root = session.scratch_path(spark, "null-lines")
+    rows = spark.createDataFrame([(dt.datetime(2026, 2, 1, 23, 59), None), (None, "lost")], "at timestamp, value string")
+    write_windowed(rows.where("at is not null"), "at", "5m", f"{root}/out")
+    assert read_windowed(spark, f"{root}/out", "text").collect() == [("2026/02/02/00-00", "output-00000-of-00001", "")]
+    with pytest.raises(Exception, match="no at"):
+        write_windowed(rows, "at", "5m", f"{root}/out")
 
 
 def test_feature_records_keep_large_integers_beside_nulls(spark):
@@ -155,3 +169,58 @@ def test_csv_export_as_of_an_instant(spark, sf0001):
     assert lines.count() == snapshot(base, log, at).count()
     with pytest.raises(ValueError, match="change log"):
         export_table_csv(spark, base, SHELF_SLOTS, session.scratch_path(spark, "x"), at)
+
+
+def test_files_clash_only_with_files_that_decode(spark, tmp_path):
+    for name, data in {"a.gz": gzip.compress(b"a"), "a": b"plain", "b.gz": gzip.compress(b"b"), "b.bz2": b"broken"}.items():
+        (tmp_path / name).write_bytes(data)
+    done = {r.input_file.rsplit("/", 1)[-1]: r.ok for r in bulk_decompress(spark, f"{tmp_path}/*", str(tmp_path / "out")).collect()}
+    assert done == {"a.gz": True, "a": False, "b.gz": True, "b.bz2": False}
+    assert sorted(f.name for f in (tmp_path / "out").iterdir() if not f.name.startswith(".")) == ["a", "b"]
+
+
+def test_functions_run_once_per_row(spark, tmp_path):
+    (tmp_path / "count_calls.py").write_text(
+        f"def g(x):\n    with open({str(tmp_path / 'calls')!r}, 'a') as f:\n        f.write('x')\n    return x\n")
+    rows = spark.createDataFrame([(str(i),) for i in range(10)], "v string")
+    script = str(tmp_path / "count_calls.py")
+    assert failsafe_udf(rows, "v", script, "g").where("outcome = 'ok' and result <> '3'").count() == 9
+    assert text_udf(rows, "v", script, "g").where("v > '4'").count() == 5
+    assert (tmp_path / "calls").read_text() == "x" * 20
+
+
+def test_printed_line_separators_stay_in_their_line(spark, tmp_path):
+    (tmp_path / "echo.py").write_text(
+        "import json, sys\nsys.stdout.reconfigure(encoding='utf-8')\nfor line in sys.stdin:\n    r = json.loads(line)\n"
+        "    print(json.dumps({'id': r['id'], 'out': r['line']}, ensure_ascii=False))\n")
+    rows = spark.createDataFrame([("1", "a\u2028b\u0085c")], "id string, v string")
+    assert [r.line for r in script_flat_map(rows, "v", str(tmp_path / "echo.py"), "id").collect()] == ["a\u2028b\u0085c"]
+
+
+def test_instants_in_a_repeated_hour_survive_export_and_import(spark):
+    root = session.scratch_path(spark, "autumn")
+    spec = TableSpec("t", (ColumnSpec("k", "INT64"), ColumnSpec("at", "TIMESTAMP")), (("k", False),))
+    rows = spark.range(4).selectExpr("id AS k", "timestamp_seconds(1762057800 + id * 1800) AS at")  # clocks go back at 06:00 UTC
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for mode in ("string", "micros"):
+            export_database(spark, {"t": rows}, {"t": spec}, f"{root}/{mode}", timestamp_mode=mode)
+            target = FolderDatabase(spark, f"{root}/db-{mode}")
+            import_database(spark, f"{root}/{mode}", target)
+            got = {r.k: r.s for r in target.read("t").selectExpr("k", "unix_seconds(at) AS s").collect()}
+            assert got == {i: 1762057800 + i * 1800 for i in range(4)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_replayed_inserts_are_not_rejected(spark):
+    root = session.scratch_path(spark, "replay")
+    target = ParquetTable(spark, f"{root}/t", PERSON_SCHEMA)
+    at = dt.datetime(2026, 2, 1)
+    spark.createDataFrame([("1", at, "7,Ann"), ("2", at, "7,Bob"), ("3", at, "x")], "message_id string, publish_time timestamp, payload string"
+                          ).write.parquet(f"{root}/in")
+    for state in ("first", "replay"):  # a new checkpoint delivers the same batch again
+        stream_text_to_table(spark, f"{root}/in", target, f"{root}/dead", f"{root}/{state}", available_now=True).awaitTermination()
+        assert [tuple(r) for r in target.read().collect()] == [(7, "Ann")]
+        assert sorted((r.message_id, r.error) for r in spark.read.parquet(f"{root}/dead").collect()) == [
+            ("2", "id already inserted"), ("3", "fewer than two fields")]
