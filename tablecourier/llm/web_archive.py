@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecourier import session
+from tablecourier.llm.membership import mark_keys, with_possible
 
 END = "\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -52,8 +53,11 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
         _base32(F.sha1(html.cast("binary"))).alias("digest"), F.octet_length(html).alias("size"),
         F.expr("uuid()").alias("id")), "captures")
     order = F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "id")
-    firsts = session.materialize(rows.groupBy("digest").agg(F.min(order)["id"].alias("first_id")), "payloads")
-    rows = rows.join(firsts, "digest")
+    repeated = session.materialize(rows.groupBy("digest").agg(F.min(order)["id"].alias("first_id"), F.count("*").alias("n")).where(
+        "n > 1").drop("n"), "repeated-payloads")
+    marked = with_possible(rows, mark_keys(repeated, ["digest"]), ["digest"])  # all others stay where they are
+    rows = marked.where("not possible").select(*rows.columns, F.col("id").alias("first_id")).union(
+        marked.where("possible").join(repeated, "digest", "left").select(*rows.columns, F.coalesce("first_id", "id")))
 
     urn = lambda c: F.concat(F.lit("<urn:uuid:"), c, F.lit(">"))
     header = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
