@@ -22,6 +22,7 @@ from tablecourier.llm.words import slices, split_words, sum_by_text
 
 ORDER, BITS = 5, 12
 EDGE, OTHER, FIRST_BLOCK = 1, 2, 3584
+SLICE = 4 << 20  # bytes of text worked on at once; each takes some fifty bytes on the way
 UNKNOWN, TEXT = "und", "__text"
 
 
@@ -125,7 +126,7 @@ class LanguageModels:
 def count_grams(docs: DataFrame) -> DataFrame:
     """Add up packed grams by ``lang`` over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             offsets, codes, words = split_words(batch["text"])
             langs = batch["lang"].dictionary_encode()
             lang = np.repeat(langs.indices.to_numpy(), np.diff(offsets))
@@ -187,7 +188,7 @@ def fit_languages(docs: DataFrame) -> LanguageModels:
         return models
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             loss, n, _ = models.describe(batch["text"])
             own = np.array([models.languages.index(x) if x in fitted else 0 for x in batch["lang"].to_pylist()])
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(loss[np.arange(len(own)), own]), pa.array(n)],
@@ -222,7 +223,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, columns: list[str
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = known.value
-        for batch in slices(batches, TEXT):
+        for batch in slices(batches, TEXT, SLICE):
             if models.languages:
                 lang, score, rejected = models.predict(batch[TEXT], slack, strictness)
             else:
@@ -237,8 +238,14 @@ def identify_language(docs: DataFrame, models: LanguageModels, columns: list[str
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Drop texts in no language that ``lang`` teaches, with the columns of ``docs``."""
-    return identify_language(docs, fit_languages(docs), docs.columns).where("not rejected").select(*docs.columns)
+    """Drop texts in no language that ``lang`` teaches, with the columns of ``docs``.
+
+    Where no text has a language, nothing can be told apart, and all of them stay.
+    """
+    models = fit_languages(docs)
+    if not models.languages:
+        return docs
+    return identify_language(docs, models, docs.columns).where("not rejected").select(*docs.columns)
 
 
 def held_out(doc_id: Column) -> Column:

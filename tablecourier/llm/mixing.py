@@ -64,7 +64,8 @@ def mix_blocks(docs: DataFrame, size: Column, block_words: int = 256, shards: in
     cells = session.materialize(rows.groupBy(F.col("row.source").alias("source"), "bucket")
                                 .agg(F.sum("size").alias("cell_size")), "mix-cells")
     targets = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")), **rule)
-    side = F.ceil(F.sqrt(F.col("source_size") / block_words))
+    # small sources have shorter blocks, so that whole blocks still come near their target
+    side = F.greatest(F.ceil(F.sqrt(F.col("source_size") / block_words)), F.least(F.lit(16), F.floor(F.sqrt("source_size"))))
     targets = (targets.withColumn("side", side).withColumn("blocks", F.col("side") * F.col("side"))
                .withColumn("slots", F.when(F.col("source_size") > 0, F.round(
                    F.col("target") * F.col("blocks") / F.col("source_size"))).otherwise(0).cast("long")))

@@ -3,22 +3,29 @@
 Bins stand in the order of their free space. A piece looks from the tightest bin that
 holds it upwards and takes the first without a conflict: each bin carries one bitmap of
 its sources and one of its duplicate clusters. Large sets of documents are packed in
-groups drawn at random, each small enough for one task.
+groups drawn at random, each small enough for one task. Near copies can only meet within a
+group, so they are found there, by short sketches that travel in place of the texts.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecourier import session
-from tablecourier.llm.membership import mark_keys, with_possible
-from tablecourier.llm.similar_texts import group_similar
+from tablecourier.llm.similar_texts import shingle_sets
 from tablecourier.llm.text import word_count
+from tablecourier.llm.words import slices
+
+SKETCH, MARKS = 128, 8  # hashes kept of each text, and those by which near copies meet
+ALIKE, SAME = 0.65, 0.85  # asked of sketches, so that few pairs with 0.8 or more are missed
 
 SEQUENCES = ("sequence_id long, n_words long, pieces array<struct<doc_id:long,first_word:long,n_words:long>>, "
              "text string")
@@ -68,26 +75,91 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     return bins
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The least hashes of a set, enough to tell how similar two sets are; all of a small set."""
+    return np.unique(shingles >> np.uint64(32))[:SKETCH].astype(np.int64)
+
+
+def similarity(a: frozenset[int], b: frozenset[int]) -> float:
+    """The Jaccard similarity of two sets as their sketches show it."""
+    least = sorted(a | b)[:SKETCH]
+    return sum(x in a and x in b for x in least) / max(len(least), 1)
+
+
+def near_copies(sketches: list[np.ndarray]) -> list[int]:
+    """A number for each text, equal for texts that a chain of near copies joins.
+
+    A text is compared with earlier ones that share one of its least hashes, unless they
+    are in its cluster already. One that hardly differs from an earlier text is not compared
+    with again: what is near to it is near to the earlier one too, within the margin between
+    ``ALIKE`` and the similarity asked for. So large groups of copies cost little.
+    """
+    cluster, sets, by_mark = list(range(len(sketches))), {}, {}
+
+    def top(i: int) -> int:
+        while cluster[i] != i:
+            cluster[i] = i = cluster[cluster[i]]
+        return i
+
+    for i, own in enumerate(sketches):
+        marks, own, closest = own[:MARKS].tolist(), frozenset(own.tolist()), 0.0
+        for j in sorted({j for m in marks for j in by_mark.get(m, ())}):
+            if closest < SAME and (top(j) != top(i) or not closest):
+                found = similarity(own, sets[j])
+                if found >= ALIKE:
+                    cluster[top(i)] = top(j)
+                    closest = max(closest, found)
+        if closest < SAME:
+            sets[i] = own
+            for m in marks:
+                by_mark.setdefault(m, []).append(i)
+    return [top(i) for i in range(len(sketches))]
+
+
+def describe_texts(docs: DataFrame, with_text: bool) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` in words and the sketch of each text's five-word shingles."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=4 << 20):
+            sketches = [sketch(s) for s in shingle_sets(batch["text"], 5)]
+            offsets = np.cumsum([0, *map(len, sketches)]).astype(np.int32)
+            sizes = [len((t or "").encode("utf-8", "surrogatepass").split()) for t in batch["text"].to_pylist()]
+            text = [batch["text"]] if with_text else []
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["source"], batch["tag"], pa.array(sizes, pa.int64()),
+                 pa.ListArray.from_arrays(offsets, np.concatenate(sketches).astype(np.uint32).view(np.int32)), *text],
+                ["doc_id", "source", "tag", "size", "sketch", *(["text"] if with_text else [])])
+
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in ("doc_id", "source"))
+    return docs.select("doc_id", "source", F.xxhash64("text").alias("tag"), "text").mapInArrow(
+        describe, f"{kinds}, tag long, size long, sketch array<int>" + ", text string" * with_text)
+
+
 def pack_documents(docs: DataFrame, capacity: int = 2048, group_words: int = 2_000_000,
                    cluster: str | None = None, with_text: bool = True) -> DataFrame:
     """Return one row per sequence of at most ``capacity`` words.
 
     Longer documents are cut: each full piece is a sequence of its own, the rest is
-    packed. No sequence holds two pieces of one duplicate cluster (``cluster`` names its
-    column; where that is null, and by default, equal texts are one) or too many of one
-    source. Null text and texts without a word are in no sequence. Rows that share a
-    ``doc_id`` are packed each.
+    packed. No sequence holds two pieces of one duplicate cluster or too many of one
+    source. ``cluster`` names the column with the clusters; where it is null, equal texts are
+    one. Without it, near copies are: texts that share 80 percent of their five-word
+    shingles, as far as sketches of their least 128 hashes show it. Null text and texts without a
+    word are in no sequence. Rows that share a ``doc_id`` are packed each.
     ``text`` joins the pieces with blank lines, or is null without ``with_text``.
     """
     session.ship_package(docs.sparkSession)
-    tag = F.xxhash64("text")
-    own = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(tag) if cluster else tag
-    rows = docs.select("doc_id", "source", own.alias("cluster"), tag.alias("tag"),
-                       word_count(F.col("text")).alias("size"),
-                       (F.col("text") if with_text else F.lit(None).cast("string")).alias("text")).where("size > 0")
-    total = docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
+    none, text = F.lit(None), F.col("text") if with_text else F.lit(None).cast("string")
+    if cluster:
+        tag = F.xxhash64("text")
+        rows = docs.select("doc_id", "source", tag.alias("tag"), word_count(F.col("text")).alias("size"), text.alias("text"),
+                           F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(tag).alias("cluster"),
+                           none.cast("array<int>").alias("sketch"))
+        total = docs.agg(F.sum(word_count(F.col("text")))).first()[0] or 0
+    else:
+        rows = session.materialize(describe_texts(docs, with_text), "text-sketches")
+        total = rows.agg(F.sum("size")).first()[0] or 0
+        rows = rows.select("doc_id", "source", "tag", "size", text.alias("text"), none.cast("long").alias("cluster"), "sketch")
     groups = -(-total // group_words) or 1
-    rows = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "tag"), F.lit(groups)))
+    rows = rows.where("size > 0").withColumn("group", F.pmod(F.xxhash64("doc_id", "tag"), F.lit(groups)))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "tag"]).reset_index(drop=True)
@@ -103,7 +175,8 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, group_words: int = 2_0
                     rest.append(piece)
         sizes, owners = [n for *_, n in rest], [i for i, *_ in rest]
         sources = source_bits([rows["source"].iat[i] for i in owners], sizes, capacity)
-        clusters = cluster_bits([rows["cluster"].iat[i] for i in owners])
+        own = rows["cluster"] if cluster else near_copies([np.asarray(s).view(np.uint32) for s in rows["sketch"]])
+        clusters = cluster_bits([own[i] for i in owners])
         out += [[rest[p] for p in b] for b in best_fit(sizes, sources, clusters, capacity)]
         return pd.DataFrame({
             "sequence_id": [group + k for k in range(len(out))],
@@ -129,26 +202,8 @@ def _cut(text: str, capacity: int) -> list[str]:
     return out
 
 
-def with_clusters(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``cluster``, equal for texts that share most of their five-word shingles, null for all others.
-
-    Texts are told apart by ``doc_id`` and content, so rows with a null or repeated
-    ``doc_id`` have clusters of their own.
-    """
-    row = F.xxhash64("doc_id", "text")
-    texts = docs.where("text is not null").select(row.alias("doc_id"), "text")
-    groups = session.materialize(group_similar(texts).distinct(), "text-groups")
-    shared = groups.groupBy("component_id").count().where("count > 1").drop("count")
-    clusters = session.materialize(groups.join(shared, "component_id").select(
-        F.col("doc_id").alias("__row"), F.col("component_id").alias("cluster")), "text-clusters")
-    docs = docs.drop("cluster")
-    marked = with_possible(docs.withColumn("__row", row), mark_keys(clusters, ["__row"]), ["__row"])
-    alone = marked.where("not possible").select(*docs.columns, F.lit(None).cast("long").alias("cluster"))
-    return alone.union(marked.where("possible").join(clusters, "__row", "left").select(*docs.columns, "cluster"))
-
-
 def sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of 2,048 words: who is in which, and where each piece begins."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
-    return pack_documents(with_clusters(docs), cluster="cluster", with_text=False).select(
+    return pack_documents(docs, with_text=False).select(
         "sequence_id", "n_words", F.col("pieces.doc_id").alias("doc_ids"), "pieces")

@@ -252,10 +252,21 @@ def _compare(members: DataFrame, profiles: DataFrame, docs: DataFrame, words: in
 
 
 def keep_one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the least ``doc_id`` of each group, with the columns of ``docs``."""
-    groups = group_similar(docs, words, percent)
-    gone = session.materialize(groups.where("doc_id <> component_id").select("doc_id").distinct(), "similar-texts")
-    return drop_matches(docs, gone, ["doc_id"])
+    """Keep the document with the least ``doc_id`` of each group, with the columns of ``docs``.
+
+    Documents are told apart by ``doc_id`` and text, so a text that is similar to none stays
+    even if it shares its ``doc_id``. A null ``doc_id`` comes last. Rows equal in both stay or
+    go together.
+    """
+    row = F.xxhash64("doc_id", "text")
+    groups = group_similar(docs.select(row.alias("doc_id"), "text"), words, percent).select("doc_id", "component_id").distinct()
+    shared = groups.groupBy("component_id").count().where("count > 1").drop("count")
+    groups = session.materialize(groups.join(shared, "component_id").withColumnRenamed("doc_id", "row"), "similar-texts")
+    known = with_possible(docs.select("doc_id", row.alias("row")), mark_keys(groups, ["row"]), ["row"]).where("possible").join(groups, "row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = known.groupBy("component_id").agg(F.min_by("row", order).alias("kept"))
+    gone = session.materialize(groups.join(kept, "component_id").where("row <> kept").select(F.col("row").alias("__row")), "gone-texts")
+    return drop_matches(docs.withColumn("__row", row), gone, ["__row"]).drop("__row")
 
 
 def similar_texts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -289,3 +289,32 @@ def test_pseudonyms_beside_other_numbers(spark):
         assert phone not in text and len(text) == len(old), (phone, text)
     assert digits[0][2:] == digits[1][1:] and digits[2][1:] == digits[3][2:] == digits[9][1:] and digits[4][1:] == digits[5]
     assert new[18:] == plain and [out[i].n_values for i in (0, 5, 7, 8, 18)] == [1, 2, 2, 1, 0]
+
+
+def test_unlabelled_corpus_stays(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert language_id.keep_known_languages(docs).count() == 2
+
+
+def test_unique_text_stays_beside_a_near_copy_with_its_id(spark):
+    text = " ".join(WORDS)
+    rows = [(1, text), (2, f"{text} end"), (2, " ".join(reversed(WORDS))), (None, f"{text} stop"), (3, None)]
+    kept = similar_texts.keep_one_of_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[0], rows[2], rows[4]}
+
+
+def test_small_sources_come_near_their_target(spark):
+    rows = [(i, " ".join("w" for _ in range(n)), s) for i, (n, s) in enumerate([(60, "a"), (40, "a"), (100, "b"), (7, None)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = {r.source: r.n for r in mixing.mix_documents(docs).groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("n")).collect()}
+    sizes = spark.createDataFrame([("a", 100), ("b", 100), (None, 7)], "source string, source_size long")
+    for r in mixing.source_targets(sizes).collect():
+        assert abs(mixed[r.source] - r.target) <= 1
+
+
+def test_sketches_find_near_copies():
+    rng = random.Random(4)
+    sets = [np.array([rng.getrandbits(64) for _ in range(500)], np.uint64) for _ in range(30)]
+    near = [np.concatenate([s[25:], np.array([rng.getrandbits(64) for _ in range(25)], np.uint64)]) for s in sets for _ in range(5)]
+    found = packing.near_copies([packing.sketch(s) for s in sets + near])
+    assert found[30:] == [i for i in found[:30] for _ in range(5)] and len(set(found)) == 30
