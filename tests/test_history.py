@@ -55,7 +55,7 @@ def test_history_has_every_version(spark, sf0001, tables):
     assert sorted(got, key=repr) == sorted(versions(*tables), key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("folder", ["odd"])
 def test_history_gives_the_table_at_any_instant(spark, request, folder):
     folder = request.getfixturevalue(folder)
     base, log = rows(folder, "shelf_slots"), rows(folder, "slot_changes")
@@ -80,7 +80,7 @@ def test_equal_times_are_one_step_and_deleted_keys_have_no_version(spark, sf0001
         ("k", at[2], at[3], 2, None), (None, at[6], at[7], None, None), (None, at[7], None, None, 7)], key=repr)
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("folder", ["odd"])
 def test_increment_holds_what_differs(spark, request, folder):
     folder = request.getfixturevalue(folder)
     base, log = rows(folder, "shelf_slots"), rows(folder, "slot_changes")

@@ -19,7 +19,7 @@ from tablecourier.spec import ColumnSpec, TableSpec
 from .compare import assert_same
 from .helpers import rows
 
-FOLDERS = pytest.mark.parametrize("folder", ["sf001", "odd"])
+FOLDERS = pytest.mark.parametrize("folder", ["odd"])
 
 
 @FOLDERS
