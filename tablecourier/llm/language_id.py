@@ -18,11 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecourier import session
-from tablecourier.llm.words import slices, split_words, sum_by_text
+from tablecourier.llm.words import SLICE_BYTES, slices, split_words, sum_by_text
 
 ORDER, BITS = 5, 12
 EDGE, OTHER, FIRST_BLOCK = 1, 2, 3584
-SLICE = 4 << 20  # bytes of text worked on at once; each takes some fifty bytes on the way
 UNKNOWN, TEXT = "und", "__text"
 
 
@@ -123,10 +122,10 @@ class LanguageModels:
                 blank | (least > limit))
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
+def count_grams(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add up packed grams by ``lang`` over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=SLICE):
+        for batch in slices(batches, most=slice_bytes):
             offsets, codes, words = split_words(batch["text"])
             langs = batch["lang"].dictionary_encode()
             lang = np.repeat(langs.indices.to_numpy(), np.diff(offsets))
@@ -171,15 +170,16 @@ def gram_shares(grams: DataFrame) -> DataFrame:
             .select("lang", "order", "gram", ((F.col("n") - F.col("discount")) / F.col("total")).alias("share")))
 
 
-def fit_languages(docs: DataFrame) -> LanguageModels:
+def fit_languages(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> LanguageModels:
     """Fit one model per ``lang`` on all texts of ``docs``; rows without text or language are left out.
 
     The usual cross-entropy and its spread come from all documents of a language; where
     these show no spread, as with a single one, the largest of the other languages holds.
+    Tasks work on ``slice_bytes`` of text at once: fewer need less memory and more time.
     """
     session.ship_package(docs.sparkSession)
     docs = docs.where("text is not null and lang is not null")
-    grams = session.materialize(count_grams(docs), "character-grams")
+    grams = session.materialize(count_grams(docs, slice_bytes), "character-grams")
     table = gram_shares(grams).toArrow().to_pandas()
     fitted = {lang: CharacterModel.from_shares(*(t[c].to_numpy() for c in ("order", "gram", "share")))
               for lang, t in table.groupby("lang")}
@@ -188,7 +188,7 @@ def fit_languages(docs: DataFrame) -> LanguageModels:
         return models
 
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most=SLICE):
+        for batch in slices(batches, most=slice_bytes):
             loss, n, _ = models.describe(batch["text"])
             own = np.array([models.languages.index(x) if x in fitted else 0 for x in batch["lang"].to_pylist()])
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(loss[np.arange(len(own)), own]), pa.array(n)],
@@ -208,7 +208,7 @@ def fit_languages(docs: DataFrame) -> LanguageModels:
 
 
 def identify_language(docs: DataFrame, models: LanguageModels, columns: list[str], slack: float = 1.0,
-                      strictness: float = 8.0) -> DataFrame:
+                      strictness: float = 8.0, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Return ``columns`` of ``docs`` with ``lang_pred``, ``score`` and ``rejected``.
 
     Only ``text`` decides. Null texts and texts without a letter give ``und``, are
@@ -223,7 +223,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, columns: list[str
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models = known.value
-        for batch in slices(batches, TEXT, SLICE):
+        for batch in slices(batches, TEXT, slice_bytes):
             if models.languages:
                 lang, score, rejected = models.predict(batch[TEXT], slack, strictness)
             else:
@@ -237,15 +237,15 @@ def identify_language(docs: DataFrame, models: LanguageModels, columns: list[str
     return rows.mapInArrow(identify, f"{kinds}, lang_pred string, score double, rejected boolean")
 
 
-def keep_known_languages(docs: DataFrame) -> DataFrame:
+def keep_known_languages(docs: DataFrame, slice_bytes: int = SLICE_BYTES // 4) -> DataFrame:
     """Drop texts in no language that ``lang`` teaches, with the columns of ``docs``.
 
     Where no text has a language, nothing can be told apart, and all of them stay.
     """
-    models = fit_languages(docs)
+    models = fit_languages(docs, slice_bytes)
     if not models.languages:
         return docs
-    return identify_language(docs, models, docs.columns).where("not rejected").select(*docs.columns)
+    return identify_language(docs, models, docs.columns, slice_bytes=slice_bytes).where("not rejected").select(*docs.columns)
 
 
 def held_out(doc_id: Column) -> Column:
