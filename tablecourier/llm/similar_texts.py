@@ -30,6 +30,8 @@ from tablecourier.llm.words import slices, split_words
 CELLS, BAND = 2, 1.5
 SPARE = 4  # one spare cell for this many differences
 PROFILE = 128
+CROWD = 32  # larger groups are searched by their rare shingles
+RARE = 8  # a shingle of at most as many documents is rare
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -145,7 +147,8 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     Equal sets are compared once. Within a group that shares a signature, members are
     compared with a few hubs at a time, and only as long as the group spans several
-    components, so a large group of near copies costs one comparison per member.
+    components, so a large group of near copies costs one comparison per member. Members
+    edited too far to link with the others are told by their rare shingles.
     """
     session.ship_package(docs.sparkSession)
     described = session.materialize(describe_sets(docs, words, percent), "shingle-sets")
@@ -204,33 +207,88 @@ def _only(rows: DataFrame, ids: DataFrame) -> DataFrame:
         ids, "doc_id", "left_semi")
 
 
+def _rare_shingles(ids: DataFrame, docs: DataFrame, words: int) -> tuple[DataFrame, DataFrame]:
+    """How many rare shingles each document has, and the pairs ``a``, ``b`` that share one.
+
+    Rare means in few of the given documents. Each document is counted in one of a few
+    shares of a shingle, and a share keeps two of its documents, so common shingles cost no
+    more than others; a shingle with a fuller share counts as common.
+    """
+    sets = session.materialize(read_sets(_only(docs, ids), words), "crowded-sets")
+    shares = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy(
+        "shingle", F.pmod(F.xxhash64("doc_id"), F.lit(RARE)).alias("share")).agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    held = F.flatten(F.collect_list(F.when(F.col("n") == 1, F.array("low")).otherwise(F.array("low", "high"))))
+    rare = session.materialize(
+        shares.groupBy("shingle").agg(F.sum("n").alias("total"), F.max("n").alias("fullest"), held.alias("held"))
+        .where(f"total <= {RARE} and fullest <= 2").select("held"), "rare-shingles")
+    # the texts of a shared doc_id have shingles of their own: count none as rare
+    single = sets.groupBy("doc_id").count().where("count = 1").select("doc_id")
+    counts = rare.select(F.explode("held").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("rare")).join(single, "doc_id")
+    sharing = rare.where(F.size("held") > 1).select(F.explode("held").alias("a"), "held").select(
+        "a", F.explode("held").alias("b")).where("a > b").distinct()
+    return session.materialize(counts, "rare-counts"), session.materialize(sharing, "rare-pairs")
+
+
+def _with_partners(placed: DataFrame) -> DataFrame:
+    """The members that may link with one of their group in another component.
+
+    Members are compared with the sizes in their group, of which there are no more than
+    the largest text has shingles.
+    """
+    placed = session.materialize(placed, "placed")
+    sizes = placed.groupBy("signature", "n").agg(
+        F.max("largest").alias("largest"), F.min("component").alias("low"), F.max("component").alias("high"))
+    sizes = sizes.groupBy("signature").agg(F.collect_list(F.struct("n", "largest", "low", "high")).alias("sizes"))
+    return session.materialize(placed.join(sizes, "signature").where(F.exists("sizes", lambda s: (
+        (s["n"] <= F.col("largest")) & (F.col("n") <= s["largest"])
+        & ((s["low"] != F.col("component")) | (s["high"] != F.col("component")))))).drop("sizes"), "members")
+
+
 def _compare(members: DataFrame, profiles: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Components (``node``, ``component``) among groups of ``signature``, ``doc_id``.
 
     Each round takes some members of every open group as hubs, at first one and then up
     to eight times as many as before, and compares them with the members outside their
-    component. Then those hubs leave. A group closes when its rest lies in one component.
+    component. Then those hubs leave, and so do members without a possible partner.
+
+    In large groups, pairs that share a rare shingle are compared first. For all others,
+    rare shingles are differences: a set of n shingles, r of them rare, has no partner
+    with more than (100 n - (100 + percent) r) / percent shingles. Hubs have the fewest.
     """
-    spark, hubs_each, first = members.sparkSession, 1, True
+    spark, hubs_each, turn = members.sparkSession, 1, 0
     tested = spark.range(0).selectExpr("id as a", "id as b", "true as linked")
     found = spark.range(0).selectExpr("id as node", "id as component")
+    largest = F.expr(f"(100 * n - {100 + percent} * rare) div {percent}")
+    members = members.withColumn("rare", F.lit(0).cast("long"))
     while True:
         placed = members.join(found, F.col("doc_id") == F.col("node"), "left").select(
-            "signature", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-        still_open = (placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                      .where("low < high").select("signature"))
-        placed = session.materialize(placed.join(session.materialize(still_open, "open-groups"), "signature"), "members")
-        if placed.isEmpty():
+            "signature", "doc_id", "n", "rare", F.coalesce("component", "doc_id").alias("component"))
+        placed = _with_partners(placed.withColumn("largest", largest))
+        sharing = None
+        if turn == 1:
+            crowded = session.materialize(placed.groupBy("signature").count().where(f"count > {CROWD}").select(
+                "signature", F.lit(True).alias("crowded")), "crowded-groups")
+            if not crowded.isEmpty():
+                ids = session.materialize(placed.join(crowded, "signature").select("doc_id").distinct(), "crowded")
+                rare, sharing = _rare_shingles(ids, docs, words)
+                placed = placed.drop("rare").join(crowded, "signature", "left").join(rare, "doc_id", "left").select(
+                    "signature", "doc_id", "n", F.when(F.col("crowded"), F.col("rare")).alias("rare"), "component")
+                placed = _with_partners(placed.fillna(0, ["rare"]).withColumn("largest", largest))
+        if placed.isEmpty() and sharing is None:
             return found
         hubs = session.materialize(
             placed.groupBy("signature", F.pmod(F.xxhash64("doc_id"), F.lit(hubs_each)).alias("share"))
-            .agg(F.min(F.struct("doc_id", "component", "n")).alias("hub"))
-            .select("signature", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.component").alias("hub_component")), "hubs")
-        near = F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent
+            .agg(F.min(F.struct("rare", "doc_id", "component", "n", "largest")).alias("hub"))
+            .select("signature", F.col("hub.doc_id").alias("hub"), F.col("hub.n").alias("hub_n"),
+                    F.col("hub.largest").alias("hub_largest"), F.col("hub.component").alias("hub_component")), "hubs")
+        near = (F.col("n") <= F.col("hub_largest")) & (F.col("hub_n") <= F.col("largest"))
         pairs = (placed.join(hubs, "signature").where((F.col("component") != F.col("hub_component")) & near)
-                 .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
-                 .join(tested, ["a", "b"], "left_anti"))
-        if first:  # one comparison per document joins most groups of near copies before all hubs have their turn
+                 .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")))
+        if sharing is not None:
+            pairs = pairs.union(sharing)
+        pairs = pairs.distinct().join(tested, ["a", "b"], "left_anti")
+        if turn == 0:  # one comparison per document joins most groups of near copies before all hubs have their turn
             pairs = pairs.groupBy("a").agg(F.min("b").alias("b"))
         pairs = session.materialize(_far_apart(pairs, profiles, percent), "pairs")
         near = pairs.where("not far")
@@ -244,11 +302,11 @@ def _compare(members: DataFrame, profiles: DataFrame, docs: DataFrame, words: in
         tested = tested.union(new)
         if not new.where("linked").isEmpty():
             found = session.materialize(connected_components(tested.where("linked")), "components")
-        if first:
-            first = False
-            continue
-        gone = hubs.select("signature", F.col("hub").alias("doc_id"))
-        members, hubs_each = placed.select("signature", "doc_id", "n").join(gone, ["signature", "doc_id"], "left_anti"), 8 * hubs_each
+        members = placed.select("signature", "doc_id", "n", "rare")
+        if turn:
+            gone = hubs.select("signature", F.col("hub").alias("doc_id"))
+            members, hubs_each = members.join(gone, ["signature", "doc_id"], "left_anti"), 8 * hubs_each
+        turn += 1
 
 
 def keep_one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -74,6 +74,30 @@ def test_similar_texts(docs, words, percent):
     assert got == similar_by_pairs(texts_of(known), words, percent)
 
 
+def test_large_families_of_edited_texts(spark):
+    rng = random.Random(8)
+    families = [[rng.choice(WORDS) + rng.choice(WORDS) for _ in range(n)] for n in (120, 60)]
+    rows = []
+    for i in range(260):
+        text = list(families[i % 2])
+        for _ in range(rng.choice([0, 1, 1, 2, 3, 5])):
+            at = rng.randrange(len(text))
+            new = [rng.choice(WORDS), f"new{i}"][: rng.choice([0, 1, 1, 2])]  # left out, replaced or put in
+            text[at : at + 1] = new
+        rows.append((rng.randrange(10**6) if i % 40 else 7, " ".join(text)))  # some share an id
+    got = similar_texts.group_similar(spark.createDataFrame(rows[1:], "doc_id long, text string"), 4, 85).collect()
+    once = [row for row in rows[1:] if row[0] != 7]
+    expected = similar_by_pairs([(-i if d == 7 else d, t) for i, (d, t) in enumerate(rows[1:])], 4, 85)
+    joined = {top for d, (_, top) in expected.items() if d < 0}
+    joined |= {expected[d][1] for d in expected if d < 0}
+    least = min([7] + [d for d, (_, top) in expected.items() if top in joined and d >= 0])
+    assert len(got) == len(rows) - 1 and len({top for _, top in expected.values()}) > 20
+    components = {r.doc_id: r.component_id for r in got}
+    assert components[7] == least
+    assert {d: components[d] for d, _ in once} == {
+        d: least if expected[d][1] in joined else expected[d][1] for d, _ in once}
+
+
 def cut_by_position(rows, length=100):
     seen, out = set(), {}
     for i, text in sorted(set(rows)):
