@@ -31,6 +31,7 @@ CELLS, BAND = 2, 1.5
 SPARE = 4  # one spare cell for this many differences
 PROFILE = 128
 CROWD = 32  # larger groups are searched by their rare shingles
+SLICE_BYTES = 4 << 20  # of text at a time; its shingles take several times as much
 RARE = 8  # a shingle of at most as many documents is rare
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,7 +101,7 @@ def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     The profile counts the shingles in each of a few classes, up to 127.
     """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             sets = list(shingle_sets(batch["text"], words))
             profiles = [np.bincount((s >> np.uint64(50)).astype(np.int64) % PROFILE, minlength=PROFILE) for s in sets]
             profile = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * PROFILE,
@@ -128,7 +129,7 @@ def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def read_sets(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id`` and its shingle set."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             sets = list(shingle_sets(batch["text"], words))
             offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
