@@ -65,18 +65,25 @@ def _iso_millis(text):
     return F.when(ok, F.unix_millis(F.try_to_timestamp(text)))
 
 
+def _metadata(obj: Column) -> Column:
+    """The members of an event's ``_metadata`` object."""
+    meta = member(obj, "_metadata")
+    return F.when(kind(meta) == "object", F.try_variant_get(meta, "$", "map<string,variant>"))
+
+
+def _event_millis(obj: Column, meta: Column) -> Column:
+    return F.coalesce(_iso_millis(member_string(meta, "time")), _iso_millis(member_string(obj, "timestamp")))
+
+
 def log_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Log-collector events: the object without ``_metadata``, plus time, host, source,
     index and fields lifted out of ``_metadata``. Bad JSON or a bad time is no error:
     the event is then the payload text and the other members are null."""
     m = distinct_messages(messages).select("message_id", F.col(payload).alias("_p"),
                                            one_object(F.col(payload)).alias("_o"))
-    meta = F.when(kind(member(F.col("_o"), "_metadata")) == "object",
-                  F.try_variant_get(member(F.col("_o"), "_metadata"), "$", "map<string,variant>"))
-    m = m.withColumn("_m", meta)
+    m = m.withColumn("_m", _metadata(F.col("_o")))
     fields = member(F.col("_m"), "fields")
-    time_ms = F.coalesce(_iso_millis(member_string(F.col("_m"), "time")),
-                         _iso_millis(member_string(F.col("_o"), "timestamp")))
+    time_ms = _event_millis(F.col("_o"), F.col("_m"))
     is_obj = F.col("_o").isNotNull()
     return m.select(
         "message_id",
@@ -150,24 +157,43 @@ def json_to_rows(messages: DataFrame, schema: T.StructType = EVENT_ROW_SCHEMA,
     any other value rejects the row, which is returned as JSON with the failing columns.
     Each payload is parsed once into one struct holding every typed value.
     """
+    typed, parse_fail = _typed_rows(messages, schema, payload)
+    names = [f.name for f in schema.fields]
+    rows = typed.where(F.size("_bad") == 0).select(*[F.col(f"_r.{n}.v").alias(n) for n in names])
+    rejected = typed.where(F.size("_bad") > 0).select(
+        "message_id", F.col("payload").alias("row_json"),
+        F.concat(F.lit("value does not fit column: "), F.array_join("_bad", ", ")).alias("error"))
+    return rows, parse_fail, rejected
+
+
+def timed_rows(messages: DataFrame, schema: T.StructType = EVENT_ROW_SCHEMA, payload: str = "payload") -> DataFrame:
+    """The rows of ``json_to_rows`` with ``message_id``, ``publish_time`` and ``seen_at``.
+
+    ``seen_at`` is the event's own time as its log event has it, or else the publish time.
+    """
+    typed, _ = _typed_rows(messages, schema, payload)
+    return typed.where(F.size("_bad") == 0).select(
+        "message_id", "publish_time", F.coalesce(F.timestamp_millis("_r._millis"), "publish_time").alias("seen_at"),
+        *[F.col(f"_r.{f.name}.v").alias(f.name) for f in schema.fields])
+
+
+def _typed_rows(messages: DataFrame, schema: T.StructType, payload: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct object messages with typed values ``_r`` and misfitting columns ``_bad``, and parse failures."""
     attrs = ["attributes"] if "attributes" in messages.columns else []
     names = [f.name for f in schema.fields]
 
     def convert(obj: Column) -> Column:
         parts = [_typed_member(obj, f).alias(f.name) for f in schema.fields]
-        return F.when(obj.isNotNull(), F.struct(*parts))
+        millis = let(_metadata(obj), lambda meta: _event_millis(obj, meta))
+        return F.when(obj.isNotNull(), F.struct(*parts, millis.alias("_millis")))
 
     m = distinct_messages(messages, {"_r": let(one_object(F.col(payload)), convert)}).select(
         "message_id", "publish_time", F.col(payload).alias("payload"), *attrs, "_r")
     parse_fail = m.where(F.col("_r").isNull()).select(
         "message_id", "publish_time", "payload", *attrs, json_failure(F.col("payload")).alias("error"))
     bad = F.array_compact(F.array(*[F.when(F.col(f"_r.{n}.bad"), F.lit(n)) for n in names]))
-    typed = m.where(F.col("_r").isNotNull()).select("message_id", "payload", "_r", bad.alias("_bad"))
-    rows = typed.where(F.size("_bad") == 0).select(*[F.col(f"_r.{n}.v").alias(n) for n in names])
-    rejected = typed.where(F.size("_bad") > 0).select(
-        "message_id", F.col("payload").alias("row_json"),
-        F.concat(F.lit("value does not fit column: "), F.array_join("_bad", ", ")).alias("error"))
-    return rows, parse_fail, rejected
+    typed = m.where(F.col("_r").isNotNull()).select("message_id", "publish_time", "payload", "_r", bad.alias("_bad"))
+    return typed, parse_fail
 
 
 def json_schema_signatures(messages: DataFrame, payload: str = "payload") -> DataFrame:

@@ -66,6 +66,37 @@ def valid_at(history: DataFrame, instant: Column) -> DataFrame:
     return history.where(valid).drop("valid_from", "valid_to")
 
 
+def rows_as_of(events: DataFrame, history: DataFrame, key: str, at: str, columns: list[str], bucket_seconds: int = 600) -> DataFrame:
+    """``events`` with ``row``, the named ``columns`` of the row that ``key`` had at the event's time ``at``.
+
+    ``row`` is null where the key had no row then, and where the key or the time is null.
+    Events and versions are never paired by key: one ordered scan per key and time bucket
+    finds the latest version before each event, and a version per bucket is carried on. So a
+    key with very many events and versions costs no more than others.
+    """
+    keyed = F.col(key).isNotNull() & F.col(at).isNotNull()
+    version = F.struct("valid_to", F.struct(*columns).alias("row"))
+    versions = history.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), F.col("valid_from").alias("_at"), F.lit(None).alias("_event"), version.alias("_version"))
+    asked = events.where(keyed).select(
+        F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*events.columns).alias("_event"), F.lit(None).alias("_version"))
+    steps = session.materialize(versions.unionByName(asked).withColumn(
+        "_bucket", F.floor(F.unix_seconds("_at") / bucket_seconds)), "versions-and-events")
+
+    in_order = Window.partitionBy("_key", "_bucket").orderBy(F.col("_at").asc_nulls_first(), F.col("_event").isNotNull())
+    found = steps.select("_key", "_bucket", "_at", "_event", F.last("_version", ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("_version")).where("_event is not null")
+    latest = steps.groupBy("_key", "_bucket").agg(
+        F.max_by("_version", F.when(F.col("_version").isNotNull(), F.struct("_at"))).alias("_version"))
+    carried = latest.select("_key", "_bucket", F.last("_version", ignorenulls=True).over(
+        Window.partitionBy("_key").orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    found = found.join(carried.where("_carried is not null"), ["_key", "_bucket"], "left").select(
+        "_event.*", "_at", F.coalesce("_version", "_carried").alias("_found"))
+    row = F.when(F.col("_found.valid_to").isNull() | (F.col("_found.valid_to") > F.col("_at")), F.col("_found.row"))
+    found = found.select(*events.columns, row.alias("row"))
+    return found.union(events.where(~keyed).withColumn("row", F.lit(None).cast(found.schema["row"].dataType)))
+
+
 def two_states(base: DataFrame, changes: DataFrame, earlier: str, later: str | None, spec: ChangeLogSpec = SHELF_CHANGES
                ) -> tuple[DataFrame, DataFrame]:
     """The table as of ``earlier``, and its difference to the state as of ``later`` (no instant: the latest).

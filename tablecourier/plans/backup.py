@@ -1,4 +1,4 @@
-"""History and backup jobs of the shelf table: versions of every row, and full and incremental backups."""
+"""History and backup jobs of the shelf table: versions of every row, events checked against them, and full and incremental backups."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ import json
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecourier import session
-from tablecourier.operators.history import apply_differences, row_history, two_states
+from tablecourier.operators.history import apply_differences, row_history, rows_as_of, two_states
+from tablecourier.operators.events import timed_rows
 from tablecourier.plans.change_log import SNAPSHOT_INSTANT
 from tablecourier.plans.database import FolderDatabase
 from tablecourier.plans.export import export_database
@@ -29,6 +31,25 @@ def slot_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return session.materialize(history.select(SHELF_KEY, "valid_from", "valid_to", *SHELF_COLUMNS[1:]), "slot-history")
 
 
+def event_places(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Compare each event's item with the one that its location held when the event happened.
+
+    ``events`` has ``message_id``, ``seen_at``, ``ail_loc_cd`` and ``upc``; ``history`` is that
+    of the shelf table. ``status`` is ``no_slot`` without a shelf row, ``match`` if both items
+    are known and equal, else ``other_item``.
+    """
+    asked = events.select("message_id", "seen_at", SHELF_KEY, "upc")
+    placed = rows_as_of(asked, history, SHELF_KEY, "seen_at", ["con_upc_no_y"]).withColumn("placed_upc", F.col("row.con_upc_no_y"))
+    status = F.when(F.col("row").isNull(), "no_slot").when(F.col("upc") == F.col("placed_upc"), "match").otherwise("other_item")
+    return placed.select(*asked.columns, "placed_upc", status.alias("status"))
+
+
+def check_event_places_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Was each event's item placed where the event happened, by the shelf table of that moment?"""
+    history = row_history(spark.read.parquet(f"{folder}/shelf_slots.parquet"), spark.read.parquet(f"{folder}/slot_changes.parquet"))
+    return event_places(timed_rows(spark.read.parquet(f"{folder}/json_messages.parquet")), history)
+
+
 def back_up(spark: SparkSession, table: DataFrame, log: DataFrame, output_dir: str, full_at: str, until: str | None = None) -> None:
     """Write ``full``, the table as of ``full_at``, and ``increment``, what differs as of ``until`` (default: the latest state).
 

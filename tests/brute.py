@@ -223,3 +223,31 @@ def log_event(p):
     s = lambda k: meta.get(k) if meta and isinstance(meta.get(k), str) else None
     f = json.dumps(meta["fields"]) if meta and isinstance(meta.get("fields"), dict) else None
     return (ev, t, s("host"), s("source"), s("index"), f)
+
+
+def event_row(p):
+    """Typed values of an event, or None where it is no object or a value does not fit."""
+    o = one_object(p)
+    if o is None:
+        return None
+    row = {n: o.get(n) for n in ("event_id", "type", "store_no", "ail_loc_cd", "upc", "qty", "price")}
+    for name, v in row.items():
+        if name in ("store_no", "upc", "qty"):
+            fits = type(v) is int and -2**63 <= v < 2**63
+        elif name == "price":
+            fits = type(v) in (int, float)
+            row[name] = float(v) if fits else v
+        else:
+            fits = isinstance(v, str)
+        if v is not None and not fits:
+            return None
+    return row
+
+
+def timed_events(messages):
+    """(message, its typed values, when it happened) of each distinct message that is an event."""
+    for m in distinct(messages):
+        row = event_row(m["payload"])
+        if row is not None:
+            ms, at = log_event(m["payload"])[1], m["publish_time"].replace(tzinfo=None)
+            yield m, row, at if ms is None else dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
