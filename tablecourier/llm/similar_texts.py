@@ -31,7 +31,7 @@ CELLS, BAND = 2, 1.5
 SPARE = 4  # one spare cell for this many differences
 PROFILE = 128
 CROWD = 32  # larger groups are searched by their rare shingles
-SLICE_BYTES = 4 << 20  # of text at a time; its shingles take several times as much
+SLICE_BYTES = 2 << 20  # of text at a time; its shingles take several times as much
 RARE = 8  # a shingle of at most as many documents is rare
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,6 +138,12 @@ def read_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id long, shingles array<long>")
 
 
+def _store_sets(sets: DataFrame, name: str) -> DataFrame:
+    """Materialize what is made of texts, moving no more text to Python at once than is worked on."""
+    with session.arrow_batches(sets.sparkSession, SLICE_BYTES):
+        return session.materialize(sets, name)
+
+
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Return ``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -152,7 +158,7 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     edited too far to link with the others are told by their rare shingles.
     """
     session.ship_package(docs.sparkSession)
-    described = session.materialize(describe_sets(docs, words, percent), "shingle-sets")
+    described = _store_sets(describe_sets(docs, words, percent), "shingle-sets")
     linkable = described.where("n > 0 and doc_id is not null").select("doc_id", "n", "one", "two")
     distinct = session.materialize(linkable.groupBy("n", "one", "two").agg(F.min("doc_id").alias("first")), "distinct-sets")
     copies = session.materialize(linkable.join(distinct, ["n", "one", "two"]).where("doc_id <> first")
@@ -215,7 +221,7 @@ def _rare_shingles(ids: DataFrame, docs: DataFrame, words: int) -> tuple[DataFra
     shares of a shingle, and a share keeps two of its documents, so common shingles cost no
     more than others; a shingle with a fuller share counts as common.
     """
-    sets = session.materialize(read_sets(_only(docs, ids), words), "crowded-sets")
+    sets = _store_sets(read_sets(_only(docs, ids), words), "crowded-sets")
     shares = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy(
         "shingle", F.pmod(F.xxhash64("doc_id"), F.lit(RARE)).alias("share")).agg(
         F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -294,7 +300,7 @@ def _compare(members: DataFrame, profiles: DataFrame, docs: DataFrame, words: in
         pairs = session.materialize(_far_apart(pairs, profiles, percent), "pairs")
         near = pairs.where("not far")
         ids = session.materialize(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-        needed = session.materialize(read_sets(_only(docs, ids), words), "compared-sets")
+        needed = _store_sets(read_sets(_only(docs, ids), words), "compared-sets")
         one, two = (needed.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
         both = F.size(F.array_intersect("set_a", "set_b"))
         new = near.join(one, "a").join(two, "b").select(

@@ -98,6 +98,18 @@ def test_large_families_of_edited_texts(spark):
         d: least if expected[d][1] in joined else expected[d][1] for d, _ in once}
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def bounded(batches):
+        for batch in batches:
+            assert batch.nbytes < 8 << 20, f"{batch.nbytes} bytes at once"
+            yield batch
+
+    docs = spark.range(0, 300, numPartitions=1).selectExpr("id as doc_id", "concat(id, repeat(' word', 20000)) as text")
+    docs = docs.mapInArrow(bounded, "doc_id long, text string")  # 30 MB of text in one task
+    got = similar_texts.group_similar(docs).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, 2, i) for i in range(300)}
+
+
 def cut_by_position(rows, length=100):
     seen, out = set(), {}
     for i, text in sorted(set(rows)):
