@@ -65,6 +65,20 @@ def test_file_stream_resumes_without_reapplying(spark):
     assert {r.ail_loc_cd for r in store.read("shelf_slots", SHELF_KEY).collect()} == {"K0", "K1", "K2"}
 
 
+def test_base_is_read_once_until_it_holds_changes(spark):
+    store = KeyedStore(spark, session.scratch_path(spark, "t-fold"))
+    old = [(k, 1, None, None, None, "old", "1", 1, 1, "L", 1, T0) for k in ("a", "a", "b", "b", None, None)]
+    store.create("slots", spark.createDataFrame(old, SHELF_SCHEMA))
+    new = [(k, n, None, None, None, "new", "1", 1, 1, "L", 1, T0, n) for k, n in (("a", 2), (None, 3), ("c", 4))]
+    store.append("slots", 0, spark.createDataFrame(new, T.StructType([*SHELF_SCHEMA, T.StructField("_seq", T.LongType())])))
+    read = store.read("slots", SHELF_KEY)
+    want = [(None, 3), ("a", 2), ("b", 1), ("b", 1), ("c", 4)]
+    assert sorted(((r.ail_loc_cd, r.store_no) for r in read.collect()), key=str) == sorted(want, key=str)
+    assert "LeftSemi" not in read._jdf.queryExecution().optimizedPlan().toString()
+    store.compact("slots", SHELF_KEY)
+    assert sorted(((r.ail_loc_cd, r.store_no) for r in store.read("slots", SHELF_KEY).collect()), key=str) == sorted(want, key=str)
+
+
 MSG = T.StructType([T.StructField("message_id", T.StringType()), T.StructField("publish_time", T.TimestampType()),
                     T.StructField("payload", T.BinaryType()),
                     T.StructField("attributes", T.MapType(T.StringType(), T.StringType()))])
