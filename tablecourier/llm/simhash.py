@@ -8,7 +8,7 @@ fingerprints meet at a common value.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,20 @@ def _within(bits: str, distance: int):
     return values
 
 
+def with_possible_partners(prints: DataFrame, radius: int) -> DataFrame:
+    """The distinct ``bits`` that may have another within ``radius``; most fingerprints have none.
+
+    In ``radius + 3`` blocks of bits, near fingerprints differ in at most ``radius`` blocks, so
+    they agree in some three. Those that share no choice of three blocks with others are left out.
+    """
+    edges = [BITS * i // (radius + 3) for i in range(radius + 4)]
+    blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    masks = [sum(kept) for kept in combinations(blocks, 3)]
+    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+    parts = prints.select("bits", F.explode(F.array(*[F.col("bits").bitwiseAND(F.lit(m)) for m in signed])).alias("part"))
+    return parts.withColumn("sharing", F.count("*").over(Window.partitionBy("part"))).where("sharing > 1").select("bits").distinct()
+
+
 def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     """Links ``a``, ``b`` that join all distinct ``bits`` within ``radius`` of each other.
 
@@ -65,6 +79,7 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     with the least of them. At an odd radius one side goes a step further, and a
     link is kept only if it holds.
     """
+    prints = with_possible_partners(prints, radius)
     near = prints.select("bits", F.explode(_within("bits", radius // 2)).alias("value"))
     if radius % 2:
         far = prints.select(F.col("bits").alias("other"), F.explode(_within("bits", radius // 2 + 1)).alias("value"))

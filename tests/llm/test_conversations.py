@@ -144,6 +144,17 @@ def test_near_fingerprints(spark, radius):
     assert len(found) == len(rows) and next(r for r in found if r.doc_id is None).component_id == 0
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+def test_lone_fingerprints_are_left_out_early(spark, radius):
+    rng = random.Random(7)
+    alone = [rng.getrandbits(64) for _ in range(500)]
+    near = [(x, x ^ sum(1 << b for b in rng.sample(range(64), radius))) for x in (rng.getrandbits(64) for _ in range(50))]
+    near = {x for pair in near for x in pair} if radius else set()
+    rows = [(x - (1 << 64) if x >> 63 else x,) for x in [*alone, *near]]
+    kept = {r.bits % (1 << 64) for r in simhash.with_possible_partners(spark.createDataFrame(rows, "bits long"), radius).collect()}
+    assert near <= kept and len(kept - near) < 10
+
+
 def test_near_copies_job(spark, sf0001):
     got = simhash.near_copies_job(spark, sf0001).collect()
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
